@@ -23,3 +23,40 @@ def local_session(cores: int = 8, app_name: str = "riskharbor") -> SparkSession:
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    Grouped pandas functions are pickled by reference to their module, so
+    executors need the package.  When it is not installed there, a zip of it
+    is added to the session once (the zip is written to a fresh temporary
+    folder made here).
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    try:
+        key = spark.sparkContext.applicationId
+    except Exception:
+        key = str(id(spark))
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="riskharbor-pkg-")
+    archive = os.path.join(folder, "riskharbor.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    path = os.path.join(root, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    try:
+        spark.sparkContext.addPyFile(archive)
+    except Exception:
+        spark.addArtifacts(archive, pyfile=True)
+    _SHIPPED.add(key)
