@@ -120,7 +120,9 @@ def fit_boosted_trees(x: np.ndarray, y: np.ndarray, settings: BoostingSettings |
     x = np.asarray(x, dtype=float)
     y = np.asarray(y, dtype=float)
     n, k = x.shape
-    model = BoostedTrees(base=float(y.mean()) if n else 0.0, learning_rate=s.learning_rate)
+    if n == 0:
+        raise ValueError("no training rows")
+    model = BoostedTrees(base=float(y.mean()), learning_rate=s.learning_rate)
     pred = np.full(n, model.base)
     n_rows = max(1, int(round(s.row_sample * n)))
     n_cols = max(1, int(s.column_sample * k))

@@ -55,8 +55,8 @@ def detect_anomalies(spark: SparkSession, data_dir: str, run_date: dt.date | Non
     forest, psi = anomaly.fit_isolation_forest(z, Z_COLUMNS)
     flagged = anomaly.flag_anomalies(anomaly.isolation_scores(z, forest, Z_COLUMNS, psi))
     rows = anomaly.anomaly_rows(flagged, profiles, run_date)
-    stored = ws.warehouse.overwrite_partitions(rows, "anomaly_scores", "detection_date")
-    return stored.filter(F.col("detection_date") == F.lit(run_date)).select(
+    ws.warehouse.overwrite_partitions(rows, "anomaly_scores", "detection_date")
+    return ws.warehouse.read("anomaly_scores").filter(F.col("detection_date") == F.lit(run_date)).select(
         "supplier_id", "anomaly_score", "is_anomaly", "risk_score", "detection_date", "features_used"
     )
 

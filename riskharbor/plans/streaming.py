@@ -71,13 +71,13 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_demand_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand signals written by the stream consumer, one per valid message."""
     wh = _consume(Workspace.of(spark, data_dir), "stream")
-    return wh.read(consumer.DEMAND).select("offset", *ingest.DEMAND_COLUMNS)
+    return consumer.read_table(wh, consumer.DEMAND).select("offset", *ingest.DEMAND_COLUMNS)
 
 
 def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dead-letter table of the stream consumer."""
     wh = _consume(Workspace.of(spark, data_dir), "stream")
-    return wh.read(consumer.REJECTS).select("offset", "msg_key", "msg_value", "reason")
+    return consumer.read_table(wh, consumer.REJECTS).select("offset", "msg_key", "msg_value", "reason")
 
 
 def stream_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +116,7 @@ def stream_score_events(spark: SparkSession, data_dir: str) -> DataFrame:
     model = trained_model(ws).model
     wh = _consume(ws, "scored_stream", scorer=shipment_scorer(ws, model))
     final = consumer.final_shipments(wh).select("shipment_id", "offset")
-    scores = wh.read(consumer.SCORES).drop("batch_id")
+    scores = consumer.read_table(wh, consumer.SCORES).drop("batch_id")
     return final.join(scores, on=["shipment_id", "offset"], how="inner").select(
         "shipment_id", "late_probability", "predicted_late", "risk_score", "risk_label"
     )

@@ -43,14 +43,19 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
+        """True when the table's folder exists (it may hold no rows)."""
         try:
-            self.spark.read.parquet(self.path(name)).schema
+            self.spark.read.schema("_probe int").parquet(self.path(name))
             return True
         except Exception:
             return False
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, schema: str | T.StructType | None = None) -> DataFrame:
+        """The stored rows; with ``schema`` an empty table reads as no rows."""
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(self.path(name))
 
     def ensure(self, name: str, schema: T.StructType) -> DataFrame:
         """Create an empty table with ``schema`` when it does not exist yet."""
@@ -66,7 +71,7 @@ class Warehouse:
         w.parquet(self.path(name))
         return self.read(name)
 
-    def overwrite_partitions(self, df: DataFrame, name: str, partition_by: str) -> DataFrame:
+    def overwrite_partitions(self, df: DataFrame, name: str, partition_by: str) -> None:
         """Replace only the partitions present in ``df``; other partitions stay."""
         (
             df.write.mode("overwrite")
@@ -74,7 +79,6 @@ class Warehouse:
             .partitionBy(partition_by)
             .parquet(self.path(name))
         )
-        return self.read(name)
 
     def append(self, df: DataFrame, name: str) -> DataFrame:
         df.write.mode("append").parquet(self.path(name))

@@ -39,6 +39,21 @@ SHIPMENTS = "stream_shipments"
 DEMAND = "stream_demand_signals"
 REJECTS = "stream_rejects"
 SCORES = "stream_scores"
+SCHEMAS = {
+    DEMAND: "offset bigint, product_category string, region string, demand_quantity int, signal_date date, "
+    "batch_id bigint",
+    SHIPMENTS: "offset bigint, shipment_id string, supplier_id string, origin_country string, "
+    "destination_country string, product_category string, quantity int, scheduled_date date, "
+    "actual_date date, delay_days int, status string, transport_mode string, batch_id bigint",
+    REJECTS: "offset bigint, msg_key string, msg_value string, reason string, batch_id bigint",
+    SCORES: "shipment_id string, offset bigint, late_probability double, predicted_late boolean, "
+    "risk_score double, risk_label string, batch_id bigint",
+}
+
+
+def read_table(warehouse: Warehouse, name: str) -> DataFrame:
+    """A consumer table with its fixed schema (empty before the first batch)."""
+    return warehouse.read(name, SCHEMAS[name])
 
 
 def land_messages(messages: DataFrame, folder: str, files: int = 4) -> list[str]:
@@ -110,7 +125,7 @@ class StreamTables:
             first = ingest.first_per_key(valid, "shipment_id", "offset", ("offset",) + ingest.SHIPMENT_COLUMNS)
             if wh.exists(SHIPMENTS):
                 earlier = (
-                    wh.read(SHIPMENTS)
+                    read_table(wh, SHIPMENTS)
                     .filter(F.col("batch_id") < batch_id)
                     .groupBy("shipment_id")
                     .agg(F.min("offset").alias("_stored"))
@@ -119,7 +134,8 @@ class StreamTables:
                     F.col("_stored").isNull() | (F.col("offset") < F.col("_stored"))
                 ).drop("_stored")
             new = first.select("offset", *ingest.SHIPMENT_COLUMNS, F.lit(batch_id).cast("long").alias("batch_id"))
-            stored = wh.overwrite_partitions(new, SHIPMENTS, "batch_id")
+            wh.overwrite_partitions(new, SHIPMENTS, "batch_id")
+            stored = read_table(wh, SHIPMENTS)
 
             rejects = checked.filter(~F.col("valid")).select(
                 "offset", "msg_key", "msg_value", "reason", F.lit(batch_id).cast("long").alias("batch_id")
@@ -136,15 +152,9 @@ class StreamTables:
     def ensure(self) -> None:
         """Create the output tables empty, so readers find them before any batch."""
         spark = self.suppliers.sparkSession
-        schemas = {
-            DEMAND: "offset bigint, product_category string, region string, demand_quantity int, "
-            "signal_date date, batch_id bigint",
-            SHIPMENTS: "offset bigint, shipment_id string, supplier_id string, origin_country string, "
-            "destination_country string, product_category string, quantity int, scheduled_date date, "
-            "actual_date date, delay_days int, status string, transport_mode string, batch_id bigint",
-            REJECTS: "offset bigint, msg_key string, msg_value string, reason string, batch_id bigint",
-        }
-        for name, ddl in schemas.items():
+        names = [DEMAND, SHIPMENTS, REJECTS] + ([SCORES] if self.scorer is not None else [])
+        for name in names:
+            ddl = SCHEMAS[name]
             if not self.warehouse.exists(name):
                 spark.createDataFrame([], ddl).write.mode("ignore").partitionBy("batch_id").parquet(
                     self.warehouse.path(name)
@@ -165,15 +175,15 @@ def run_consumer(stream: DataFrame, tables: StreamTables, checkpoint: str, avail
 
 def final_shipments(warehouse: Warehouse) -> DataFrame:
     """One row per shipment id: the stored row with the smallest offset."""
-    stored = warehouse.read(SHIPMENTS).drop("batch_id")
+    stored = read_table(warehouse, SHIPMENTS).drop("batch_id")
     return ingest.first_per_key(stored, "shipment_id", "offset", ("offset",) + ingest.SHIPMENT_COLUMNS)
 
 
 def ingest_counts(warehouse: Warehouse) -> DataFrame:
     """Processed (valid), inserted, duplicate and failed message counts."""
-    processed = warehouse.read(DEMAND).agg(F.count(F.lit(1)).alias("processed")).withColumn("_k", F.lit(1))
+    processed = read_table(warehouse, DEMAND).agg(F.count(F.lit(1)).alias("processed")).withColumn("_k", F.lit(1))
     inserted = final_shipments(warehouse).agg(F.count(F.lit(1)).alias("shipments_inserted")).withColumn("_k", F.lit(1))
-    failed = warehouse.read(REJECTS).agg(F.count(F.lit(1)).alias("failed")).withColumn("_k", F.lit(1))
+    failed = read_table(warehouse, REJECTS).agg(F.count(F.lit(1)).alias("failed")).withColumn("_k", F.lit(1))
     joined = processed.join(inserted, "_k").join(failed, "_k")
     return joined.select(
         "processed",
