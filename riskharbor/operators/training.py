@@ -3,10 +3,10 @@ cross-validation, importances, persistence and scoring.
 
 Training uses ``GBTClassifier`` on the 19 model inputs.  MLlib stops early
 only after a single round without enough gain, so early stopping with a
-patience is done the Spark way: fit the full number of rounds, read the
+patience is done with public MLlib calls: fit a number of rounds, read the
 validation loss after every round with ``evaluateEachIteration`` (one pass),
-keep the best round and refit to that size (MLlib seeds tree m with
-``seed + m``, so the refit reproduces the same first trees).
+and once the best round is settled refit to that size (MLlib seeds tree m
+with ``seed + m``, so a refit reproduces the same first trees).
 
 Training input is repartitioned to about ``ROWS_PER_PARTITION`` rows per
 partition: small inputs then run as a few tasks per tree level instead of
@@ -97,6 +97,16 @@ def best_round(losses: list[float], patience: int) -> int:
     return best_i + 1
 
 
+def round_schedule(trees: int, first: int = 150) -> list[int]:
+    """Growing numbers of rounds to try before the full ``trees``: each try
+    can settle early stopping without fitting every round."""
+    sizes, n = [], min(first, trees)
+    while n < trees:
+        sizes.append(n)
+        n *= 2
+    return sizes + [trees]
+
+
 def fit_classifier(
     train: DataFrame,
     validation: DataFrame | None = None,
@@ -105,21 +115,32 @@ def fit_classifier(
     weighted: bool = True,
 ) -> tuple[PipelineModel, int]:
     """Fit the boosted-tree pipeline; with ``validation`` rows, keep the best
-    round by validation log loss (patience ``settings.patience``).  Returns
-    the fitted pipeline and the number of trees kept."""
+    round by validation log loss (patience ``settings.patience``).
+
+    MLlib cannot continue a fitted ensemble, so rounds are tried in a
+    growing schedule (150, 300, ... up to ``settings.trees``): as soon as the
+    validation losses of a fit show ``patience`` rounds without gain, the
+    search stops, and the model is refitted to the best round.  Returns the
+    fitted pipeline and the number of trees kept."""
     s = settings or ClassifierSettings()
     weight = s.positive_weight if weighted else None
     data = _prepared(train, label, weight)
     try:
-        model = _pipeline(s, s.trees, weighted).fit(data)
-        kept = s.trees
-        if validation is not None:
-            valid = model.stages[0].transform(_prepared(validation, label, weight))
-            losses = model.stages[-1].evaluateEachIteration(valid)
-            kept = min(s.trees, best_round(list(losses), s.patience))
-            valid.unpersist()
-            if kept < s.trees:
-                model = _pipeline(s, kept, weighted).fit(data)
+        if validation is None:
+            return _pipeline(s, s.trees, weighted).fit(data), s.trees
+        valid_rows = _prepared(validation, label, weight)
+        try:
+            for size in round_schedule(s.trees):
+                model = _pipeline(s, size, weighted).fit(data)
+                losses = list(model.stages[-1].evaluateEachIteration(model.stages[0].transform(valid_rows)))
+                kept = best_round(losses, s.patience)
+                settled = len(losses) - kept >= s.patience
+                if settled or size == s.trees:
+                    break
+        finally:
+            valid_rows.unpersist()
+        if kept < size:
+            model = _pipeline(s, kept, weighted).fit(data)
         return model, kept
     finally:
         data.unpersist()

@@ -68,31 +68,26 @@ def _load(spark: SparkSession, path: str) -> TrainedModel | None:
         return None
 
 
-def _train(ws: Workspace, settings: training.ClassifierSettings, path: str) -> TrainedModel:
-    """Split, cross-validate, fit with early stopping, evaluate on the test
-    part, and save the model, its metadata and its metrics."""
-    spark = ws.spark
+def _splits(ws: Workspace) -> DataFrame:
     matrix = ws.training_matrix()
     splits = scoring_jobs.split_rows(ws).select("shipment_id", "split")
-    rows = matrix.join(splits, on="shipment_id", how="inner")
+    return matrix.join(splits, on="shipment_id", how="inner")
+
+
+def _train(ws: Workspace, settings: training.ClassifierSettings, path: str) -> TrainedModel:
+    """Fit on the training part with early stopping on the validation part,
+    evaluate on the test part, and save the model with its metadata."""
+    spark = ws.spark
+    rows = _splits(ws)
     train = rows.filter(F.col("split") == "train")
     valid = rows.filter(F.col("split") == "validation")
     test = rows.filter(F.col("split") == "test")
 
-    folds = sampling.stratified_folds(
-        rows.filter(F.col("split") != "test"), "is_late", "shipment_id", k=5, seed=settings.seed
-    )
-    cv = training.summarise_folds(training.fold_metrics(folds, settings))
-
     model, kept = training.fit_classifier(train, valid, settings)
     scored = training.late_probability(model, test, dp=None)
     test_metrics = evaluation.classification_metrics(scored, "late_probability", "is_late").first().asDict()
     counts = {r["split"]: r["n"] for r in rows.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
-
     metrics = [("test", m, test_metrics[m]) for m in training.METRICS]
-    for r in cv:
-        if r["fold"] in ("mean", "std"):
-            metrics += [(f"cv_{r['fold']}", m, r[m]) for m in training.METRICS]
     metrics += [("rows", s, float(counts.get(s, 0))) for s in ("train", "validation", "test")]
 
     imps = training.feature_importance(model)
@@ -103,16 +98,38 @@ def _train(ws: Workspace, settings: training.ClassifierSettings, path: str) -> T
         "settings": json.loads(training.settings_json(settings, kept)),
         "trees_kept": kept,
         "metrics": [list(m) for m in metrics],
-        "cross_validation": cv,
     }
     model.write().overwrite().save(f"{path}/model")
     spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
-    spark.createDataFrame(metrics, "stage string, metric string, value double").write.mode("overwrite").parquet(
-        f"{path}/metrics"
-    )
     return TrainedModel(model, meta)
 
 
+def cross_validation(ws: Workspace, settings: training.ClassifierSettings | None = None) -> list[dict]:
+    """Five-fold cross-validation on the non-test rows, stored next to the
+    model (computed once per data and settings)."""
+    s = settings or training.ClassifierSettings()
+    path = _store_path(ws.spark, _fingerprint(ws.data_dir, s)) + "/cross_validation"
+    with _TRAIN_LOCK:
+        key = ("cv", path)
+        if key in ws._values:
+            return ws._values[key]
+        try:
+            found = [json.loads(r[0]) for r in ws.spark.read.text(path).collect()]
+        except Exception:
+            found = None
+        if not found:
+            rows = _splits(ws).filter(F.col("split") != "test")
+            folds = sampling.stratified_folds(rows, "is_late", "shipment_id", k=5, seed=s.seed)
+            found = training.summarise_folds(training.fold_metrics(folds, s))
+            ws.spark.createDataFrame([(json.dumps(r),) for r in found], "row string").coalesce(1).write.mode(
+                "overwrite"
+            ).text(path)
+        order = {str(i): i for i in range(5)} | {"mean": 5, "std": 6}
+        found = sorted(found, key=lambda r: order.get(r["fold"], 99))
+        ws._values[key] = found
+        return found
+
+
 def trained_model(ws: Workspace, settings: training.ClassifierSettings | None = None) -> TrainedModel:
     """The model for this workspace's data and settings: from memory, from
     the model store, or trained now and saved."""
@@ -130,15 +147,20 @@ def trained_model(ws: Workspace, settings: training.ClassifierSettings | None =
 
 def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, cross-validate and evaluate the classifier; one row per
-    (stage, metric), also stored as the model's metrics table."""
-    tm = trained_model(Workspace.of(spark, data_dir))
-    return spark.createDataFrame([tuple(m) for m in tm.meta["metrics"]], "stage string, metric string, value double")
+    (stage, metric), also written as the model's metrics table."""
+    ws = Workspace.of(spark, data_dir)
+    tm = trained_model(ws)
+    metrics = [tuple(m) for m in tm.meta["metrics"]]
+    for r in cross_validation(ws):
+        if r["fold"] in ("mean", "std"):
+            metrics += [(f"cv_{r['fold']}", m, r[m]) for m in training.METRICS]
+    out = spark.createDataFrame(metrics, "stage string, metric string, value double")
+    return ws.warehouse.overwrite(out, "model_metrics")
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold cross-validation metrics of the classifier, with mean and std."""
-    tm = trained_model(Workspace.of(spark, data_dir))
-    rows = [(r["fold"], *[r[m] for m in training.METRICS]) for r in tm.meta["cross_validation"]]
+    rows = [(r["fold"], *[r[m] for m in training.METRICS]) for r in cross_validation(Workspace.of(spark, data_dir))]
     return spark.createDataFrame(
         rows, "fold string, accuracy double, precision double, recall double, f1 double, roc_auc double"
     )
