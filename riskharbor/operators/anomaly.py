@@ -204,7 +204,9 @@ def fit_isolation_forest(
             columns=["tree_id", "node_id", "feature", "threshold", "left", "right", "size"],
         )
 
-    forest = samples.select("tree_id", key, *cols).groupBy("tree_id").applyInPandas(grow, NODE_SCHEMA)
+    # one partition per tree, so trees grow in parallel rather than in a few coalesced tasks
+    per_tree = samples.select("tree_id", key, *cols).repartition(trees, "tree_id")
+    forest = per_tree.groupBy("tree_id").applyInPandas(grow, NODE_SCHEMA)
     return forest, psi
 
 

@@ -36,6 +36,7 @@ class BoostedTrees:
     trees: list = field(default_factory=list)
 
     def predict(self, x: np.ndarray) -> np.ndarray:
+        x = np.asarray(x, dtype=float)
         out = np.full(x.shape[0], self.base, dtype=float)
         for nodes in self.trees:
             out += self.learning_rate * _predict_tree(nodes, x)
@@ -50,45 +51,50 @@ class BoostedTrees:
         return cls(base=d["base"], learning_rate=d["learning_rate"], trees=d["trees"])
 
 
+def _as_arrays(nodes: list) -> tuple:
+    a = np.asarray(nodes, dtype=float)
+    return a[:, 0].astype(int), a[:, 1], a[:, 2].astype(int), a[:, 3].astype(int), a[:, 4]
+
+
 def _predict_tree(nodes: list, x: np.ndarray) -> np.ndarray:
+    feat, thr, left, right, value = _as_arrays(nodes)
     idx = np.zeros(x.shape[0], dtype=int)
+    rows = np.arange(x.shape[0])
     for _ in range(64):
-        feat = np.array([nodes[i][0] for i in idx])
-        active = feat >= 0
-        if not active.any():
+        f = feat[idx]
+        inner = f >= 0
+        if not inner.any():
             break
-        rows = np.nonzero(active)[0]
-        thr = np.array([nodes[i][1] for i in idx[rows]])
-        go_left = x[rows, feat[rows]] < thr
-        left = np.array([nodes[i][2] for i in idx[rows]])
-        right = np.array([nodes[i][3] for i in idx[rows]])
-        idx[rows] = np.where(go_left, left, right)
-    return np.array([nodes[i][4] for i in idx], dtype=float)
+        go_left = x[rows, np.where(inner, f, 0)] < thr[idx]
+        idx = np.where(inner, np.where(go_left, left[idx], right[idx]), idx)
+    return value[idx]
 
 
 def _best_split(x: np.ndarray, g: np.ndarray, features: np.ndarray, s: BoostingSettings):
-    """Best (gain, feature, threshold) over the candidate features, or None."""
+    """Best (gain, feature, threshold) over the candidate features, or None.
+
+    All candidate features are scanned at once: sort each column, take
+    running gradient sums, and score every boundary between distinct values.
+    """
     n = x.shape[0]
+    xf = x[:, features]
+    order = np.argsort(xf, axis=0, kind="mergesort")
+    xs = np.take_along_axis(xf, order, axis=0)
+    gl = np.cumsum(g[order], axis=0)[:-1]
     g_total = g.sum()
     h_total = float(n)
+    hl = np.arange(1, n, dtype=float)[:, None]
+    ok = (xs[1:] > xs[:-1]) & (hl >= s.min_child_weight) & ((h_total - hl) >= s.min_child_weight)
+    if not ok.any():
+        return None
+    gr = g_total - gl
     parent = g_total * g_total / (h_total + s.l2)
-    best = None
-    for f in features:
-        order = np.argsort(x[:, f], kind="mergesort")
-        xs = x[order, f]
-        gl = np.cumsum(g[order])[:-1]
-        hl = np.arange(1, n, dtype=float)
-        distinct = xs[1:] > xs[:-1]
-        ok = distinct & (hl >= s.min_child_weight) & ((h_total - hl) >= s.min_child_weight)
-        if not ok.any():
-            continue
-        gr = g_total - gl
-        gain = gl * gl / (hl + s.l2) + gr * gr / (h_total - hl + s.l2) - parent
-        gain = np.where(ok, gain, -np.inf)
-        i = int(np.argmax(gain))
-        if gain[i] > 1e-12 and (best is None or gain[i] > best[0]):
-            best = (float(gain[i]), int(f), float((xs[i] + xs[i + 1]) / 2.0))
-    return best
+    gain = gl * gl / (hl + s.l2) + gr * gr / (h_total - hl + s.l2) - parent
+    gain = np.where(ok, gain, -np.inf)
+    i, j = np.unravel_index(int(np.argmax(gain)), gain.shape)
+    if not gain[i, j] > 1e-12:
+        return None
+    return float(gain[i, j]), int(features[j]), float((xs[i, j] + xs[i + 1, j]) / 2.0)
 
 
 def _grow(x: np.ndarray, g: np.ndarray, features: np.ndarray, s: BoostingSettings) -> list:

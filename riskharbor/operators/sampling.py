@@ -17,13 +17,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-RANK_BUCKET_BITS = 12
+ROWS_PER_BUCKET = 500_000
+MIN_BUCKET_BITS = 8
+MAX_BUCKET_BITS = 20
 
 
-def stratified_rank(df: DataFrame, label: str, key: str, seed: int, salt: str = "") -> DataFrame:
-    """Add ``_rank`` (0-based position within the row's class in hash order)."""
+def bucket_bits(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Hash-prefix bits so a (class, bucket) holds about ``rows_per_bucket`` rows."""
+    need = max(1, math.ceil(rows / rows_per_bucket))
+    return min(MAX_BUCKET_BITS, max(MIN_BUCKET_BITS, math.ceil(math.log2(need))))
+
+
+def stratified_rank(df: DataFrame, label: str, key: str, seed: int, salt: str = "", rows: int | None = None) -> DataFrame:
+    """Add ``_rank`` (0-based position within the row's class in hash order).
+
+    ``rows`` (the input size, when known) sets how many hash buckets split
+    each class, so a numbering window never holds more than about
+    ``ROWS_PER_BUCKET`` rows."""
+    bits = bucket_bits(rows if rows is not None else 0)
     h = F.xxhash64(F.lit(int(seed)), F.lit(salt), F.col(key))
-    ranked = df.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), 64 - RANK_BUCKET_BITS))
+    ranked = df.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), 64 - bits))
     counts = ranked.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_bn"))
     starts = counts.select(
         label,
@@ -68,7 +81,7 @@ def stratified_split(
     test = allocate(math.ceil(test_fraction * n), sizes, test_fraction)
     rest = {c: sizes[c] - test[c] for c in sizes}
     val = allocate(math.ceil(validation_fraction * sum(rest.values())), rest, validation_fraction)
-    ranked = stratified_rank(df, label, key, seed)
+    ranked = stratified_rank(df, label, key, seed, rows=n)
     t_col = F.lit(0)
     v_col = F.lit(0)
     for c in sizes:
@@ -85,5 +98,5 @@ def stratified_split(
 def stratified_folds(df: DataFrame, label: str, key: str, k: int = 5, seed: int = 42) -> DataFrame:
     """Add ``fold`` 0..k-1: rows of each class dealt round-robin in hash
     order, so a class's fold sizes differ by at most one."""
-    ranked = stratified_rank(df, label, key, seed, salt="fold")
+    ranked = stratified_rank(df, label, key, seed, salt="fold", rows=df.count())
     return ranked.withColumn("fold", F.pmod(F.col("_rank"), F.lit(k)).cast("int")).drop("_rank")

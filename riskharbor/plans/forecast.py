@@ -80,7 +80,10 @@ def forecast_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     ok = runs.filter(F.col("status") == "ok")
     errors = ok.select("product_category", "residual_std").distinct()
     bands = fc.forecast_intervals(ok.select("product_category", "forecast_date", "predicted_qty"), errors)
-    ws.warehouse.overwrite(fc.fit_series_models(feats).drop("model"), "forecast_metrics")
+    ws.warehouse.overwrite(
+        runs.groupBy("product_category", "status").agg(F.max("mae").alias("mae"), F.max("rmse").alias("rmse")),
+        "forecast_metrics",
+    )
     if not bands.isEmpty():
         ws.warehouse.overwrite(bands, "demand_forecasts")
     elif not ws.warehouse.exists("demand_forecasts"):
