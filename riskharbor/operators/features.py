@@ -113,6 +113,12 @@ def enrich_shipments(shipments: DataFrame, suppliers: DataFrame) -> DataFrame:
     )
 
 
+def with_shipment_details(store: DataFrame, shipments: DataFrame, columns=("product_category", "scheduled_date")) -> DataFrame:
+    """Stored feature rows with shipment details the store omits (by shipment id)."""
+    details = shipments.select("shipment_id", *columns)
+    return store.join(details, on="shipment_id", how="left")
+
+
 def late_label_columns() -> dict:
     delay = F.col("delay_days")
     bucket = (

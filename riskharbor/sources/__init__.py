@@ -7,6 +7,8 @@ from riskharbor.sources.tables import (
     read_order_lines,
     read_raw_orders,
     read_raw_orders_csv,
+    read_export_csv,
+    BASE_TABLE_SCHEMAS,
 )
 from riskharbor.sources.warehouse import Warehouse
 
@@ -17,5 +19,7 @@ __all__ = [
     "read_order_lines",
     "read_raw_orders",
     "read_raw_orders_csv",
+    "read_export_csv",
+    "BASE_TABLE_SCHEMAS",
     "Warehouse",
 ]

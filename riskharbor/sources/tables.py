@@ -128,3 +128,69 @@ def read_raw_orders_csv(
     ]
     numbered = raw.select((F.monotonically_increasing_id() + 1).alias("line_no"), *cols)
     return first_lines(numbered, max_rows)
+
+
+# Column order and types of the base tables, as in their database exports.
+BASE_TABLE_SCHEMAS = {
+    "suppliers": T.StructType(
+        [
+            T.StructField("supplier_id", T.StringType()),
+            T.StructField("supplier_name", T.StringType()),
+            T.StructField("country", T.StringType()),
+            T.StructField("region", T.StringType()),
+            T.StructField("category", T.StringType()),
+            T.StructField("reliability_score", T.DoubleType()),
+            T.StructField("created_at", T.TimestampType()),
+        ]
+    ),
+    "shipments": T.StructType(
+        [
+            T.StructField("shipment_id", T.StringType()),
+            T.StructField("supplier_id", T.StringType()),
+            T.StructField("origin_country", T.StringType()),
+            T.StructField("destination_country", T.StringType()),
+            T.StructField("product_category", T.StringType()),
+            T.StructField("quantity", T.IntegerType()),
+            T.StructField("scheduled_date", T.DateType()),
+            T.StructField("actual_date", T.DateType()),
+            T.StructField("delay_days", T.IntegerType()),
+            T.StructField("status", T.StringType()),
+            T.StructField("transport_mode", T.StringType()),
+            T.StructField("created_at", T.TimestampType()),
+        ]
+    ),
+    "demand_signals": T.StructType(
+        [
+            T.StructField("signal_id", T.LongType()),
+            T.StructField("product_category", T.StringType()),
+            T.StructField("region", T.StringType()),
+            T.StructField("demand_quantity", T.IntegerType()),
+            T.StructField("signal_date", T.DateType()),
+            T.StructField("created_at", T.TimestampType()),
+        ]
+    ),
+    "supplier_risk_scores": T.StructType(
+        [
+            T.StructField("score_id", T.LongType()),
+            T.StructField("supplier_id", T.StringType()),
+            T.StructField("risk_score", T.DoubleType()),
+            T.StructField("risk_label", T.StringType()),
+            T.StructField("scored_at", T.TimestampType()),
+        ]
+    ),
+}
+
+
+def read_export_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A UTF-8 CSV export of a base table, read by column position with the
+    table's fixed schema: the header line is skipped, an empty field is null,
+    and a malformed line fails the read rather than being dropped."""
+    return (
+        spark.read.schema(BASE_TABLE_SCHEMAS[table])
+        .option("header", True)
+        .option("encoding", "UTF-8")
+        .option("nullValue", "")
+        .option("mode", "FAILFAST")
+        .option("enforceSchema", True)
+        .csv(path)
+    )

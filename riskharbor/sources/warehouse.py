@@ -95,5 +95,10 @@ class Warehouse:
             new = new.join(stored_keys, on=key, how="left_anti")
         return self.append(new, name)
 
+    def ensure_base_tables(self, schemas: dict[str, T.StructType]) -> None:
+        """Create every missing base table empty, with its fixed schema."""
+        for name, schema in schemas.items():
+            self.ensure(name, schema)
+
     def count_rows(self, name: str) -> DataFrame:
         return self.read(name).agg(F.count(F.lit(1)).alias("row_count"))
