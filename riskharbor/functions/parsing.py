@@ -29,12 +29,18 @@ def text_or(c, default: str) -> Column:
     return F.when(is_missing(c), F.lit(default)).otherwise(c)
 
 
+# White space stripped from both ends of a cell: space, tab, line feed,
+# carriage return, form feed and vertical tab.
+_WHITE_SPACE = " \t\n\r\f\x0b"
+
+
 def trim_ws(c) -> Column:
     """Strip leading and trailing spaces, tabs and line breaks.
 
-    Spark's ``trim`` only removes spaces, so a regular expression is used.
+    Spark's one-argument ``trim`` only removes spaces; ``btrim`` with the
+    white-space characters does it without a regular expression.
     """
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(_WHITE_SPACE))
 
 
 def decimal_number(c) -> Column:
@@ -43,6 +49,13 @@ def decimal_number(c) -> Column:
     return F.when(t.rlike(_DECIMAL_PATTERN), t.try_cast("double"))
 
 
+def int_from_number(d: Column, default: int = 0) -> Column:
+    """A parsed number (double or null) truncated toward zero to an integer;
+    ``default`` when null or outside the 32-bit range."""
+    in_range = (d > F.lit(_INT_MIN_EXCLUSIVE)) & (d < F.lit(_INT_MAX_EXCLUSIVE))
+    return F.coalesce(F.when(in_range, d.cast("int")), F.lit(default).cast("int"))
+
+
 def safe_int(c, default: int = 0) -> Column:
     """Integer truncated toward zero; ``default`` when missing, unparseable or
     outside the 32-bit range."""

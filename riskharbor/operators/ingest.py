@@ -18,12 +18,12 @@ from riskharbor.functions import (
     is_missing,
     parse_order_date,
     round_even,
-    safe_float,
     safe_int,
     supplier_key,
     text_or,
     trim_ws,
 )
+from riskharbor.functions.parsing import decimal_number, int_from_number
 
 # Event fields that keep the cell text, with '' when the cell is missing.
 ID_AND_DATE_FIELDS = ("order_id", "order_item_id", "customer_id", "order_date", "shipping_date")
@@ -42,6 +42,7 @@ LABEL_FIELDS = (
     "order_status",
 )
 UNKNOWN = "Unknown"
+RAW_TEXT_FIELDS = ID_AND_DATE_FIELDS + LABEL_FIELDS
 
 # Event field order (the 24 fields of a cleaned event besides line_no).
 EVENT_FIELDS = (
@@ -102,31 +103,43 @@ SHIPMENT_TEXT_LIMITS = {
 DEMAND_TEXT_LIMITS = {"region": 100}
 
 
+# Numeric cells of the export and the event fields read from them.
+INT_CELLS = {
+    "days_scheduled": "days_for_shipment_scheduled",
+    "days_actual": "days_for_shipping_real",
+    "late_delivery_risk": "late_delivery_risk",
+    "order_quantity": "order_item_quantity",
+}
+DOUBLE_CELLS = {
+    "sales": "sales",
+    "order_profit": "order_profit_per_order",
+    "benefit_per_order": "benefit_per_order",
+}
+
+
 def clean_events(raw: DataFrame) -> DataFrame:
     """Raw order lines (all text) to typed events, one per line.
 
     Missing cells (null, empty or ``nan``) take defaults: '' for ids and
     dates, 'Unknown' for labels, 0 for numbers.  Numbers are read as decimal
-    text and truncated toward zero for integer fields.
+    text and truncated toward zero for integer fields.  Each numeric cell is
+    parsed once, in a first projection, and the typed fields are derived
+    from the parsed values.
     """
-    days_scheduled = safe_int("days_for_shipment_scheduled")
-    days_actual = safe_int("days_for_shipping_real")
+    parsed = raw.select(
+        "line_no",
+        *[c for c in RAW_TEXT_FIELDS],
+        *[decimal_number(cell).alias(f"_n_{field}") for field, cell in {**INT_CELLS, **DOUBLE_CELLS}.items()],
+    )
+    ints = {field: int_from_number(F.col(f"_n_{field}")) for field in INT_CELLS}
     fields = {
-        **{c: text_or(c, "") for c in ("order_id", "order_item_id", "customer_id")},
-        **{c: text_or(c, UNKNOWN) for c in LABEL_FIELDS if c not in ("order_status",)},
-        "days_scheduled": days_scheduled,
-        "days_actual": days_actual,
-        "delay_days": (days_actual - days_scheduled).cast("int"),
-        "late_delivery_risk": safe_int("late_delivery_risk"),
-        "sales": safe_float("sales"),
-        "order_quantity": safe_int("order_item_quantity"),
-        "order_profit": safe_float("order_profit_per_order"),
-        "benefit_per_order": safe_float("benefit_per_order"),
-        "order_date": text_or("order_date", ""),
-        "shipping_date": text_or("shipping_date", ""),
-        "order_status": text_or("order_status", UNKNOWN),
+        **{c: text_or(c, "") for c in ID_AND_DATE_FIELDS},
+        **{c: text_or(c, UNKNOWN) for c in LABEL_FIELDS},
+        **ints,
+        "delay_days": (ints["days_actual"] - ints["days_scheduled"]).cast("int"),
+        **{field: F.coalesce(F.col(f"_n_{field}"), F.lit(0.0)) for field in DOUBLE_CELLS},
     }
-    return raw.select("line_no", *[fields[c].alias(c) for c in EVENT_FIELDS])
+    return parsed.select("line_no", *[fields[c].alias(c) for c in EVENT_FIELDS])
 
 
 def shipment_columns(events: DataFrame) -> list[Column]:
