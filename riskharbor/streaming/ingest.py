@@ -124,9 +124,12 @@ class StreamTables:
 
             first = ingest.first_per_key(valid, "shipment_id", "offset", ("offset",) + ingest.SHIPMENT_COLUMNS)
             if wh.exists(SHIPMENTS):
+                # only stored rows of ids in this batch matter: the semi-join keeps the
+                # lookup proportional to the batch, not to the whole stored history
                 earlier = (
                     read_table(wh, SHIPMENTS)
                     .filter(F.col("batch_id") < batch_id)
+                    .join(first.select("shipment_id"), on="shipment_id", how="left_semi")
                     .groupBy("shipment_id")
                     .agg(F.min("offset").alias("_stored"))
                 )
