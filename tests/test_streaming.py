@@ -126,3 +126,21 @@ def test_retried_batch_adds_nothing(spark):
     tables.process_batch(later, 1)
     assert consumer.final_shipments(wh).count() == 2
     assert consumer.ingest_counts(wh).first()["duplicate_shipments"] == 1
+
+
+def test_published_events_decode_to_the_same_values(spark):
+    from riskharbor.operators import ingest
+    from tests.rows import raw_lines
+
+    raw = raw_lines(spark, [(1, {"sales": "1.2e3", "order_item_quantity": "3.7"}), (2, {"market": None}), (2, {"market": None})])
+    evs = ingest.clean_events(raw)
+    published = events.encode_events(evs)
+    assert published.count() == 3
+    msgs = published.select(
+        F.monotonically_increasing_id().alias("offset"), F.lit(0).alias("partition"), F.lit("t").alias("topic"),
+        F.col("key").alias("msg_key"), F.col("value").alias("msg_value"), F.current_timestamp().alias("broker_ts"))
+    back = events.decode_messages(msgs)
+    fields = [c for c in ingest.EVENT_FIELDS]
+    assert sorted(tuple(r) for r in back.select(*fields).collect()) == sorted(tuple(r) for r in evs.select(*fields).collect())
+    assert all(r["decoded"] and r["event_timestamp"] for r in back.collect())
+    assert {r["msg_key"] for r in back.collect()} == {"1"}

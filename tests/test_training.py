@@ -53,3 +53,23 @@ def test_fold_summary_mean_and_population_std():
     mean = next(r for r in out if r["fold"] == "mean")
     std = next(r for r in out if r["fold"] == "std")
     assert mean["f1"] == 0.6 and std["f1"] == round((0.02 / 5) ** 0.5, 4)
+
+
+def test_scores_agree_with_their_probability(spark):
+    from riskharbor.functions import risk_label
+    from riskharbor.operators import scoring
+
+    data = planted(spark, n=300)
+    model, _ = training.fit_classifier(data, None, training.ClassifierSettings(trees=5, depth=2), weighted=False)
+    twice = data.unionByName(data.withColumn("shipment_id", F.concat(F.col("shipment_id"), F.lit("b"))))
+    scored = training.late_probability(model, twice).withColumn("label", risk_label("late_probability"))
+    rows = scored.collect()
+    by_features = {}
+    for r in rows:
+        key = tuple(r[f] for f in MODEL_FEATURES)
+        by_features.setdefault(key, set()).add(r["late_probability"])
+        assert 0.0 <= r["late_probability"] <= 1.0
+    assert all(len(v) == 1 for v in by_features.values())
+    banded = scoring.risk_bands(scored).collect()
+    for r in banded:
+        assert r["risk_score"] == round(r["late_probability"] * 100, 2)
