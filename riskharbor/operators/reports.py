@@ -266,3 +266,34 @@ def alert_counts(feed: DataFrame) -> DataFrame:
         F.count_if(F.col("risk_score") >= 75).alias("critical_count"),
         F.count_if(F.col("risk_score") >= 55).alias("high_count"),
     )
+
+
+def supplier_scorecard(summary: DataFrame, shipments: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """One row per ranked supplier: its risk-table figures, risk band and the
+    share of its loaded shipments delivered after the scheduled days.
+
+    The delay share is one aggregate over the shipments, joined to the small
+    ranked summary by supplier id.
+    """
+    delays = shipments.groupBy("supplier_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("delay_days") > 0).alias("_delayed")
+    )
+    order = [F.col("avg_risk_score").desc_nulls_first(), F.col("supplier_id")]
+    ranked = summary.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    countries = suppliers.select("supplier_id", "country")
+    return (
+        ranked.join(countries, on="supplier_id", how="left")
+        .join(delays, on="supplier_id", how="left")
+        .select(
+            "rank",
+            "supplier_id",
+            "supplier_name",
+            "country",
+            "total_shipments",
+            "late_rate_pct",
+            "avg_risk_score",
+            risk_band("avg_risk_score").alias("risk_band"),
+            "dominant_transport",
+            round_half_up_ratio(F.col("_delayed"), F.col("_n"), 1, scale=100).alias("delayed_pct"),
+        )
+    )

@@ -79,3 +79,9 @@ def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Critical and high counts of the alert feed."""
     return reports.alert_counts(alert_feed(spark, data_dir))
+
+
+def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked suppliers with their risk band and share of delayed shipments."""
+    ws = Workspace.of(spark, data_dir)
+    return reports.supplier_scorecard(supplier_risk_summary(spark, data_dir), ws.shipments(), ws.suppliers())
