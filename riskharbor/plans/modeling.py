@@ -14,6 +14,7 @@ import hashlib
 import json
 import os
 import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,8 @@ from riskharbor.plans import scoring as scoring_jobs
 from riskharbor.plans.workspace import Workspace
 from riskharbor.sources.warehouse import shared_folder
 
-_TRAIN_LOCK = threading.Lock()
+_MODEL_LOCK = threading.Lock()
+_CV_LOCK = threading.Lock()
 MODEL_FACTOR_SCHEMA = "array<struct<feature:string,value:double,importance:double,contribution:double>>"
 
 
@@ -109,7 +111,7 @@ def cross_validation(ws: Workspace, settings: training.ClassifierSettings | None
     model (computed once per data and settings)."""
     s = settings or training.ClassifierSettings()
     path = _store_path(ws.spark, _fingerprint(ws.data_dir, s)) + "/cross_validation"
-    with _TRAIN_LOCK:
+    with _CV_LOCK:
         key = ("cv", path)
         if key in ws._values:
             return ws._values[key]
@@ -135,7 +137,7 @@ def trained_model(ws: Workspace, settings: training.ClassifierSettings | None =
     the model store, or trained now and saved."""
     s = settings or training.ClassifierSettings()
     fp = _fingerprint(ws.data_dir, s)
-    with _TRAIN_LOCK:
+    with _MODEL_LOCK:
         cached = ws._values.get(("model", fp))
         if cached is not None:
             return cached
@@ -149,9 +151,15 @@ def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, cross-validate and evaluate the classifier; one row per
     (stage, metric), also written as the model's metrics table."""
     ws = Workspace.of(spark, data_dir)
-    tm = trained_model(ws)
+    scoring_jobs.split_rows(ws)
+    # the final fit and the cross-validation fits are independent Spark jobs,
+    # so they run concurrently
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        model_future = pool.submit(trained_model, ws)
+        cv_future = pool.submit(cross_validation, ws)
+        tm, folds = model_future.result(), cv_future.result()
     metrics = [tuple(m) for m in tm.meta["metrics"]]
-    for r in cross_validation(ws):
+    for r in folds:
         if r["fold"] in ("mean", "std"):
             metrics += [(f"cv_{r['fold']}", m, r[m]) for m in training.METRICS]
     out = spark.createDataFrame(metrics, "stage string, metric string, value double")
