@@ -19,7 +19,7 @@ def _profiles(ws: Workspace) -> DataFrame:
     def build():
         ws.warehouse.overwrite(anomaly.supplier_profiles(ws.feature_store(), ws.suppliers()), "supplier_profiles")
 
-    return ws._table_once("supplier_profiles", build)
+    return ws.table_once("supplier_profiles", build)
 
 
 def supplier_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def _stand_in_history(ws: Workspace) -> DataFrame:
         rows = anomaly.anomaly_rows(flagged, profiles, STAND_IN_RUN_DATE)
         ws.warehouse.overwrite_partitions(rows, "stand_in_anomaly_scores", "detection_date")
 
-    return ws._table_once("stand_in_anomaly_scores", build)
+    return ws.table_once("stand_in_anomaly_scores", build)
 
 
 def anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

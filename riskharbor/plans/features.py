@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskharbor.operators import features as feat
 from riskharbor.plans.workspace import Workspace

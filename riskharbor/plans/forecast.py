@@ -15,7 +15,7 @@ def _series_features(ws: Workspace) -> DataFrame:
         weekly = fc.weekly_demand(ws.demand_signals())
         ws.warehouse.overwrite(fc.time_split(fc.series_features(weekly)), "series_features")
 
-    return ws._table_once("series_features", build)
+    return ws.table_once("series_features", build)
 
 
 def weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,6 @@ from riskharbor.sources.warehouse import shared_folder
 
 _MODEL_LOCK = threading.Lock()
 _CV_LOCK = threading.Lock()
-MODEL_FACTOR_SCHEMA = "array<struct<feature:string,value:double,importance:double,contribution:double>>"
 
 
 def _fingerprint(data_dir: str, settings: training.ClassifierSettings) -> str:
@@ -113,8 +112,8 @@ def cross_validation(ws: Workspace, settings: training.ClassifierSettings | None
     path = _store_path(ws.spark, _fingerprint(ws.data_dir, s)) + "/cross_validation"
     with _CV_LOCK:
         key = ("cv", path)
-        if key in ws._values:
-            return ws._values[key]
+        if ws.recall(key) is not None:
+            return ws.recall(key)
         try:
             found = [json.loads(r[0]) for r in ws.spark.read.text(path).collect()]
         except Exception:
@@ -128,7 +127,7 @@ def cross_validation(ws: Workspace, settings: training.ClassifierSettings | None
             ).text(path)
         order = {str(i): i for i in range(5)} | {"mean": 5, "std": 6}
         found = sorted(found, key=lambda r: order.get(r["fold"], 99))
-        ws._values[key] = found
+        ws.remember(key, found)
         return found
 
 
@@ -138,12 +137,12 @@ def trained_model(ws: Workspace, settings: training.ClassifierSettings | None =
     s = settings or training.ClassifierSettings()
     fp = _fingerprint(ws.data_dir, s)
     with _MODEL_LOCK:
-        cached = ws._values.get(("model", fp))
+        cached = ws.recall(("model", fp))
         if cached is not None:
             return cached
         path = _store_path(ws.spark, fp)
         found = _load(ws.spark, path) or _train(ws, s, path)
-        ws._values[("model", fp)] = found
+        ws.remember(("model", fp), found)
         return found
 
 

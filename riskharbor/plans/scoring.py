@@ -33,7 +33,7 @@ def checked_requests(ws: Workspace) -> DataFrame:
         stored = ws.warehouse.overwrite(checked, "checked_requests")
         ws.warehouse.overwrite(stored.filter(~F.col("valid")).select("request_id", "reasons"), "invalid_requests")
 
-    return ws._table_once("checked_requests", build)
+    return ws.table_once("checked_requests", build)
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def split_rows(ws: Workspace) -> DataFrame:
         split = sampling.stratified_split(rows, "is_late", "shipment_id", seed=42)
         ws.warehouse.overwrite(split.select("shipment_id", "is_late", "split"), "model_splits")
 
-    return ws._table_once("model_splits", build)
+    return ws.table_once("model_splits", build)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

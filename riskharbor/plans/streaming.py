@@ -56,10 +56,10 @@ def _consume(ws: Workspace, name: str, scorer=None) -> Warehouse:
         tables = consumer.StreamTables(warehouse=wh, suppliers=ws.suppliers(), scorer=scorer)
         stream = consumer.message_stream(ws.spark, folder)
         consumer.run_consumer(stream, tables, wh.path("_checkpoint"))
-        ws._values[name] = wh
+        ws.remember(name, wh)
 
-    ws._once(name, build)
-    return ws._values[name]
+    ws.once(name, build)
+    return ws.recall(name)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

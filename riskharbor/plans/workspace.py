@@ -24,6 +24,13 @@ _LOCK = threading.RLock()
 _WORKSPACES: dict[tuple[str, str], "Workspace"] = {}
 
 
+def _application_id(spark: SparkSession) -> str:
+    try:
+        return spark.sparkContext.applicationId
+    except Exception:
+        return spark.conf.get("spark.app.id", str(id(spark)))
+
+
 class Workspace:
     def __init__(self, spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None):
         self.spark = spark
@@ -35,7 +42,7 @@ class Workspace:
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> "Workspace":
         """The workspace of ``data_dir`` in this Spark application (built once)."""
-        key = (spark.sparkContext.applicationId, data_dir)
+        key = (_application_id(spark), data_dir)
         with _LOCK:
             ws = _WORKSPACES.get(key)
             if ws is None or ws.spark is not spark:
@@ -53,21 +60,22 @@ class Workspace:
     def table(self, name: str) -> DataFrame:
         return tables.read_table(self.spark, self.data_dir, name)
 
-    def _once(self, step: str, build) -> None:
+    def once(self, step: str, build) -> None:
         with _LOCK:
             if step not in self._built:
                 build()
                 self._built.add(step)
 
-    def _table_once(self, name: str, build) -> DataFrame:
-        self._once(name, build)
-        return self.warehouse.read(name)
+    def recall(self, key):
+        """A value remembered by an earlier job of this workspace, or None."""
+        return self._values.get(key)
 
-    def value(self, name: str, compute):
-        with _LOCK:
-            if name not in self._values:
-                self._values[name] = compute()
-            return self._values[name]
+    def remember(self, key, value) -> None:
+        self._values[key] = value
+
+    def table_once(self, name: str, build) -> DataFrame:
+        self.once(name, build)
+        return self.warehouse.read(name)
 
     # -- raw input ----------------------------------------------------------------
     def raw(self) -> DataFrame:
@@ -84,7 +92,7 @@ class Workspace:
             new = ingest.build_suppliers(self.raw()).withColumn("created_at", F.current_timestamp())
             self.warehouse.insert_if_absent(new, "suppliers", "supplier_id")
 
-        return self._table_once("suppliers", build)
+        return self.table_once("suppliers", build)
 
     def load(self) -> ingest.LoadResult:
         """Bulk load: reload shipments and demand signals, write rejects."""
@@ -102,7 +110,7 @@ class Workspace:
             self.warehouse.overwrite(demand, "demand_signals")
             self.warehouse.overwrite(result.rejects, "load_rejects")
 
-        self._once("bulk_load", build)
+        self.once("bulk_load", build)
         return ingest.LoadResult(
             shipments=self.warehouse.read("shipments"),
             demand_signals=self.warehouse.read("demand_signals"),
@@ -129,7 +137,7 @@ class Workspace:
             self.warehouse.overwrite(fitted.category_codes, "category_codes")
             self._values["bulk_threshold"] = fitted.bulk_threshold
 
-        self._once("lookups", build)
+        self.once("lookups", build)
         if "bulk_threshold" not in self._values:
             self._values["bulk_threshold"] = feat.bulk_threshold(self.shipments())
         return feat.FeatureLookups(
@@ -145,7 +153,7 @@ class Workspace:
             wide = feat.shipment_features(self.enriched(), self.lookups())
             self.warehouse.overwrite(wide, "shipment_features")
 
-        return self._table_once("shipment_features", build)
+        return self.table_once("shipment_features", build)
 
     def feature_store(self) -> DataFrame:
         """The stored 28-column feature store (replaced on each build)."""
@@ -153,7 +161,7 @@ class Workspace:
         def build():
             self.warehouse.overwrite(feat.feature_store(self.features()), "feature_store")
 
-        return self._table_once("feature_store", build)
+        return self.table_once("feature_store", build)
 
     def training_matrix(self) -> DataFrame:
         return feat.training_matrix(self.feature_store())

@@ -28,7 +28,10 @@ def shared_folder(spark: SparkSession) -> str:
             folder = None
     if not folder:
         folder = tempfile.mkdtemp(prefix="riskharbor-")
-        spark.sparkContext.setCheckpointDir(folder)
+        try:
+            spark.sparkContext.setCheckpointDir(folder)
+        except Exception:
+            spark.conf.set("spark.checkpoint.dir", folder)
     return folder.rstrip("/")
 
 
@@ -45,7 +48,7 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         """True when the table's folder exists (it may hold no rows)."""
         try:
-            self.spark.read.schema("_probe int").parquet(self.path(name))
+            self.spark.read.schema("_probe int").parquet(self.path(name)).columns
             return True
         except Exception:
             return False
