@@ -48,3 +48,23 @@ def test_tree_samples_are_bounded(spark):
     samples = anomaly.tree_samples(z, "supplier_id", trees=10, sample_size=16, seed=1)
     per_tree = {r["tree_id"]: r["n"] for r in samples.groupBy("tree_id").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert set(per_tree) == set(range(10)) and set(per_tree.values()) == {16}
+
+
+def test_one_set_of_rows_per_run_date(spark):
+    import datetime as dt
+    import tempfile
+
+    from riskharbor.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="anomaly-test-") + "/wh")
+    flagged = spark.createDataFrame([("S1", 0.5, 1), ("S2", 0.0, 0)], "supplier_id string, anomaly_score double, is_anomaly int")
+    profiles = spark.createDataFrame([("S1", 0.7), ("S2", 0.4)], "supplier_id string, avg_composite_risk double")
+    day1, day2 = dt.date(2018, 2, 1), dt.date(2018, 2, 2)
+    for day in (day1, day1, day2):
+        wh.overwrite_partitions(anomaly.anomaly_rows(flagged, profiles, day), "anomaly_scores", "detection_date")
+    counts = {r["detection_date"]: r["n"] for r in
+              wh.read("anomaly_scores").groupBy("detection_date").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert counts == {day1: 2, day2: 2}
+    alerts = anomaly.anomaly_alerts(wh.read("anomaly_scores"), spark.createDataFrame([("S1", "One")], "supplier_id string, supplier_name string"))
+    assert [(r["supplier_id"], r["detection_date"]) for r in alerts.collect()] == [("S1", day1), ("S1", day2)]
+    assert anomaly.anomaly_summary(alerts).first()["flagged"] == 2
