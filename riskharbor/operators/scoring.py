@@ -74,17 +74,26 @@ def _kind(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def _number(value: Column) -> Column:
-    kind = _kind(value)
-    numeric = kind.isin(*_INTEGER_KINDS, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-    return F.when(numeric, F.try_variant_get(value, "$", "double"))
+def _feature_values(parsed: DataFrame) -> DataFrame:
+    """Each feature's raw value, kind and numeric value as columns, so the
+    checks and the alignment read them without re-parsing."""
+    cols = []
+    for f in MODEL_FEATURES:
+        value = _value(f)
+        cols += [value.alias(f"_v_{f}")]
+    with_values = parsed.select("*", *cols)
+    kinds = []
+    for f in MODEL_FEATURES:
+        v = F.col(f"_v_{f}")
+        kinds += [_kind(v).alias(f"_k_{f}"), F.try_variant_get(v, "$", "double").alias(f"_d_{f}")]
+    return with_values.select("*", *kinds)
 
 
 def _problem(feature: str, display: str) -> Column:
     """The first problem code of one feature, or null."""
-    value = _value(feature)
-    kind = _kind(value)
-    num = _number(value)
+    value, kind, raw = F.col(f"_v_{feature}"), F.col(f"_k_{feature}"), F.col(f"_d_{feature}")
+    numeric = kind.isin(*_INTEGER_KINDS, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+    num = F.when(numeric, raw)
     integral = num.isNotNull() & (num == F.floor(num))
     if feature in FLAG_FEATURES:
         typed = (kind == "BOOLEAN") | (integral & num.isin(0.0, 1.0))
@@ -118,7 +127,7 @@ def validate_requests(requests: DataFrame, feature_names: dict[str, str] | None
 def align_features(requests: DataFrame) -> DataFrame:
     """Request features in model order and types: either flag spelling,
     booleans as 1/0, absent or null values as 0, integers truncated."""
-    p = parsed_requests(requests).filter(F.col("_f").isNotNull())
+    p = _feature_values(parsed_requests(requests).filter(F.col("_f").isNotNull()))
     return p.select("request_id", *_aligned_columns())
 
 
@@ -248,29 +257,35 @@ def what_if_features(scenarios: DataFrame) -> DataFrame:
 def _aligned_columns() -> list[Column]:
     cols = []
     for f in MODEL_FEATURES:
-        value = _value(f)
-        as_bool = F.when(_kind(value) == "BOOLEAN", F.try_variant_get(value, "$", "boolean").cast("double"))
-        num = F.coalesce(as_bool, F.try_variant_get(value, "$", "double"), F.lit(0.0))
+        value, kind, raw = F.col(f"_v_{f}"), F.col(f"_k_{f}"), F.col(f"_d_{f}")
+        as_bool = F.when(kind == "BOOLEAN", F.try_variant_get(value, "$", "boolean").cast("double"))
+        num = F.coalesce(as_bool, raw, F.lit(0.0))
         cols.append((num.cast("int") if f in INT_FEATURES else num).alias(f))
     return cols
 
 
 def checked_requests(requests: DataFrame, feature_names: dict[str, str] | None = None) -> DataFrame:
     """Validation and aligned features of each request in one pass:
-    ``request_id``, ``shipment_id``, ``valid``, ``reasons`` and the 19 inputs."""
+    ``request_id``, ``shipment_id``, ``valid``, ``reasons`` and the 19 inputs.
+
+    The body is parsed once, each feature's value and kind are extracted once
+    (in their own projection), and the checks and aligned values read those."""
     names = feature_names or {f: f for f in MODEL_FEATURES}
-    p = parsed_requests(requests)
+    p = _feature_values(parsed_requests(requests))
     per_feature = F.array_compact(F.array(*[_problem(f, names.get(f, f)) for f in MODEL_FEATURES]))
     reasons = (
         F.when(F.col("body").isNull(), F.array(F.lit("body_null")))
         .when(F.col("_f").isNull(), F.array(F.lit("malformed")))
         .otherwise(per_feature)
     )
-    return p.select(
+    checked = p.select(
         "request_id",
         F.try_variant_get(F.col("_v"), "$.shipment_id", "string").alias("shipment_id"),
-        (F.size(reasons) == 0).alias("valid"),
         reasons.alias("reasons"),
         F.col("_f").isNotNull().alias("has_features"),
         *_aligned_columns(),
     )
+    return checked.select(
+        "request_id", "shipment_id", (F.size("reasons") == 0).alias("valid"), "reasons", "has_features",
+        *MODEL_FEATURES,
+    )
