@@ -36,6 +36,13 @@ def decode_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select(*consumer_columns(), "decoded", *events.EVENT_FIELDS)
 
 
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per broker arrival day, how many messages arrived over an hour after
+    they were produced, and the largest lag."""
+    messages = Workspace.of(spark, data_dir).table("order_messages")
+    return events.arrival_lateness(events.decode_messages(messages))
+
+
 def consumer_columns() -> tuple[str, ...]:
     return ("offset", "partition", "msg_key", "broker_ts")
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskharbor.functions import parse_order_date, supplier_key, trim_ws
+from riskharbor.functions import parse_order_date, round_even, supplier_key, trim_ws
 from riskharbor.operators import ingest
 
 TEXT_FIELDS = (
@@ -179,3 +179,39 @@ def first_deliveries(decoded: DataFrame) -> DataFrame:
         F.max("offset").alias("last_offset"),
         F.count(F.lit(1)).alias("deliveries"),
     )
+
+
+LATE_AFTER_HOURS = 1.0
+
+
+def arrival_lateness(decoded: DataFrame, late_after_hours: float = LATE_AFTER_HOURS) -> DataFrame:
+    """Per broker arrival day (UTC): messages, decodable messages, messages
+    that reached the broker more than ``late_after_hours`` after their
+    production time, and the largest such lag in hours (2 decimals).
+
+    Times are compared as microseconds since the epoch, so the session time
+    zone plays no part; production times without a zone are UTC.
+    """
+    produced = F.col("event_timestamp")
+    zoned = F.when(produced.rlike(r"(Z|[+-][0-9]{2}:[0-9]{2})$"), produced).otherwise(F.concat(produced, F.lit("Z")))
+    produced_us = F.unix_micros(zoned.try_cast("timestamp"))
+    broker_us = F.unix_micros(F.col("broker_ts"))
+    lag_hours = (broker_us - produced_us) / F.lit(3_600_000_000.0)
+    day = F.date_from_unix_date(F.floor(broker_us / F.lit(86_400_000_000)).cast("int"))
+    return (
+        decoded.select(day.alias("arrival_date"), "decoded", lag_hours.alias("lag_hours"))
+        .groupBy("arrival_date")
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.count_if(F.col("decoded")).alias("decoded"),
+            F.count_if(F.col("lag_hours") > late_after_hours).alias("late_messages"),
+            F.max("lag_hours").alias("_max_lag"),
+        )
+        .select(
+            "arrival_date",
+            "messages",
+            "decoded",
+            "late_messages",
+            round_even(F.col("_max_lag"), 2).alias("max_lag_hours"),
+        )
+    )
