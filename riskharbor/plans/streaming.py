@@ -33,7 +33,7 @@ def decode_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw stream messages decoded into typed events."""
     messages = Workspace.of(spark, data_dir).table("order_messages")
     decoded = events.decode_messages(messages)
-    return decoded.select(*consumer_columns(), "decoded", *events.EVENT_FIELDS)
+    return decoded.select(*events.MESSAGE_COLUMNS, "decoded", *events.EVENT_FIELDS)
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,10 +43,6 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.arrival_lateness(events.decode_messages(messages))
 
 
-def consumer_columns() -> tuple[str, ...]:
-    return ("offset", "partition", "msg_key", "broker_ts")
-
-
 def dedupe_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last delivery of each order item on the stream."""
     messages = Workspace.of(spark, data_dir).table("order_messages")
