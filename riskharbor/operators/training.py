@@ -169,6 +169,24 @@ def importance_table(spark, model: PipelineModel, top: int = 10) -> DataFrame:
     return spark.createDataFrame(rows, "rank int, feature string, importance double")
 
 
+def _size_gb(text: str) -> float:
+    units = {"k": 1 / 1024**2, "m": 1 / 1024, "g": 1.0, "t": 1024.0}
+    text = text.strip().lower().rstrip("b")
+    if text and text[-1] in units:
+        return float(text[:-1]) * units[text[-1]]
+    return float(text) / 1024**3
+
+
+def concurrent_fits(spark, wanted: int, gb_per_fit: float = 2.0) -> int:
+    """How many boosted-tree fits may run at once: fitted ensembles live on
+    the driver, so concurrency is bounded by the driver's memory."""
+    try:
+        memory = _size_gb(spark.conf.get("spark.driver.memory", "1g"))
+    except Exception:
+        memory = 1.0
+    return max(1, min(wanted, int(memory // gb_per_fit)))
+
+
 def fold_metrics(
     rows: DataFrame, settings: ClassifierSettings | None = None, k: int = 5, label: str = "is_late", parallelism: int = 5
 ) -> list[dict]:
@@ -185,7 +203,8 @@ def fold_metrics(
         return {"fold": str(fold), **{name: m[name] for name in METRICS}}
 
     try:
-        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, k))) as pool:
+        workers = concurrent_fits(rows.sparkSession, min(parallelism, k))
+        with ThreadPoolExecutor(max_workers=workers) as pool:
             return list(pool.map(one, range(k)))
     finally:
         data.unpersist()

@@ -152,8 +152,8 @@ def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace.of(spark, data_dir)
     scoring_jobs.split_rows(ws)
     # the final fit and the cross-validation fits are independent Spark jobs,
-    # so they run concurrently
-    with ThreadPoolExecutor(max_workers=2) as pool:
+    # so they run concurrently when the driver has memory for both
+    with ThreadPoolExecutor(max_workers=2 if training.concurrent_fits(spark, 6) >= 6 else 1) as pool:
         model_future = pool.submit(trained_model, ws)
         cv_future = pool.submit(cross_validation, ws)
         tm, folds = model_future.result(), cv_future.result()
