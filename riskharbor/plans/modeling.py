@@ -157,7 +157,7 @@ def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
         model_future = pool.submit(trained_model, ws)
         cv_future = pool.submit(cross_validation, ws)
         tm, folds = model_future.result(), cv_future.result()
-    metrics = [tuple(m) for m in tm.meta["metrics"]]
+    metrics = [tuple(m) for m in tm.meta["metrics"] if m[0] in ("test", "rows")]
     for r in folds:
         if r["fold"] in ("mean", "std"):
             metrics += [(f"cv_{r['fold']}", m, r[m]) for m in training.METRICS]
