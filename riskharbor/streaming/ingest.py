@@ -56,23 +56,21 @@ def read_table(warehouse: Warehouse, name: str) -> DataFrame:
     return warehouse.read(name, SCHEMAS[name])
 
 
-def land_messages(messages: DataFrame, folder: str, files: int = 4) -> list[str]:
-    """Write messages as ``files`` Parquet files in offset order, one folder
-    per offset range, as a file-based stand-in for the topic.  Returns the
-    folders in offset order."""
-    bounds = messages.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).first()
-    if bounds["lo"] is None:
-        return []
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    step = max(1, (hi - lo + files) // files)
-    paths = []
-    for i in range(files):
-        start, stop = lo + i * step, lo + (i + 1) * step
-        part = messages.filter((F.col("offset") >= start) & (F.col("offset") < stop))
-        path = f"{folder}/range={i:05d}"
-        part.select(*[f.name for f in MESSAGE_SCHEMA.fields]).coalesce(1).write.mode("overwrite").parquet(path)
-        paths.append(path)
-    return paths
+def land_messages(messages: DataFrame, folder: str, files: int = 4) -> str:
+    """Write messages as about ``files`` Parquet files, each holding a range
+    of offsets in offset order, as a file-based stand-in for the topic; one
+    range-partitioned write, so the messages are scanned once.  The
+    consumer's result does not depend on the order the files are read in.
+    Returns the folder."""
+    cols = [f.name for f in MESSAGE_SCHEMA.fields]
+    (
+        messages.select(*cols)
+        .repartitionByRange(files, "offset")
+        .sortWithinPartitions("offset")
+        .write.mode("overwrite")
+        .parquet(folder)
+    )
+    return folder
 
 
 def message_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1,
@@ -123,22 +121,20 @@ class StreamTables:
             wh.overwrite_partitions(demand, DEMAND, "batch_id")
 
             first = ingest.first_per_key(valid, "shipment_id", "offset", ("offset",) + ingest.SHIPMENT_COLUMNS)
-            if wh.exists(SHIPMENTS):
-                # only stored rows of ids in this batch matter: the semi-join keeps the
-                # lookup proportional to the batch, not to the whole stored history
-                earlier = (
-                    read_table(wh, SHIPMENTS)
-                    .filter(F.col("batch_id") < batch_id)
-                    .join(first.select("shipment_id"), on="shipment_id", how="left_semi")
-                    .groupBy("shipment_id")
-                    .agg(F.min("offset").alias("_stored"))
-                )
-                first = first.join(earlier, on="shipment_id", how="left").filter(
-                    F.col("_stored").isNull() | (F.col("offset") < F.col("_stored"))
-                ).drop("_stored")
+            # only stored rows of ids in this batch matter: the semi-join keeps the
+            # lookup proportional to the batch, not to the whole stored history
+            earlier = (
+                read_table(wh, SHIPMENTS)
+                .filter(F.col("batch_id") < batch_id)
+                .join(first.select("shipment_id"), on="shipment_id", how="left_semi")
+                .groupBy("shipment_id")
+                .agg(F.min("offset").alias("_stored"))
+            )
+            first = first.join(earlier, on="shipment_id", how="left").filter(
+                F.col("_stored").isNull() | (F.col("offset") < F.col("_stored"))
+            ).drop("_stored")
             new = first.select("offset", *ingest.SHIPMENT_COLUMNS, F.lit(batch_id).cast("long").alias("batch_id"))
             wh.overwrite_partitions(new, SHIPMENTS, "batch_id")
-            stored = read_table(wh, SHIPMENTS)
 
             rejects = checked.filter(~F.col("valid")).select(
                 "offset", "msg_key", "msg_value", "reason", F.lit(batch_id).cast("long").alias("batch_id")
@@ -146,7 +142,7 @@ class StreamTables:
             wh.overwrite_partitions(rejects, REJECTS, "batch_id")
 
             if self.scorer is not None:
-                inserted = stored.filter(F.col("batch_id") == batch_id).drop("batch_id")
+                inserted = read_table(wh, SHIPMENTS).filter(F.col("batch_id") == batch_id).drop("batch_id")
                 scored = self.scorer(inserted).withColumn("batch_id", F.lit(batch_id).cast("long"))
                 wh.overwrite_partitions(scored, SCORES, "batch_id")
         finally:
