@@ -260,9 +260,12 @@ def anomaly_rows(flagged: DataFrame, profiles: DataFrame, run_date, cols=PROFILE
     )
 
 
-def anomaly_alerts(history: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Flagged rows from all run dates with supplier names, most unusual first."""
+def anomaly_alerts(history: DataFrame, suppliers: DataFrame, run_date=None) -> DataFrame:
+    """Flagged rows with supplier names, most unusual first: from all run
+    dates (a supplier then repeats once per date), or from ``run_date`` only."""
     names = suppliers.select("supplier_id", "supplier_name")
+    if run_date is not None:
+        history = history.filter(F.col("detection_date") == F.lit(run_date).cast("date"))
     return (
         history.filter(F.col("is_anomaly") == 1)
         .join(names, on="supplier_id", how="left")

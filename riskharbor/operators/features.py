@@ -21,6 +21,7 @@ from pyspark.sql.window import Window
 from riskharbor.functions import (
     MODES,
     PRIOR_LATE_RATE,
+    SMOOTHING_WEIGHT,
     calendar_parts,
     mode_flag,
     round_even,
@@ -241,8 +242,15 @@ def bulk_threshold(shipments: DataFrame, quantile: float = BULK_QUANTILE) -> flo
     return None if row is None else row["t"]
 
 
-def fit_feature_lookups(labelled: DataFrame) -> FeatureLookups:
-    """Learn group risks, category codes and the bulk threshold from labelled shipments."""
+def fit_feature_lookups(
+    labelled: DataFrame, prior: float | None = PRIOR_LATE_RATE, weight: float = SMOOTHING_WEIGHT
+) -> FeatureLookups:
+    """Learn group risks, category codes and the bulk threshold from labelled
+    shipments.  Fitting on a subset (for example training rows only) and
+    applying to all rows keeps the label of other rows out of the lookups.
+    ``prior=None`` smooths toward the fitted rows' own late rate."""
+    if prior is None:
+        prior = labelled.agg(F.avg("is_late")).first()[0] or 0.0
     stats = group_statistics(labelled)
     groups = stats.select(
         "kind",
@@ -250,7 +258,7 @@ def fit_feature_lookups(labelled: DataFrame) -> FeatureLookups:
         "n",
         "late",
         (F.col("late") / F.col("n")).alias("late_rate"),
-        smoothed_rate("n", "late").alias("smoothed_risk"),
+        smoothed_rate("n", "late", weight, prior).alias("smoothed_risk"),
         "first_shipment_id",
     )
     codes = category_codes(

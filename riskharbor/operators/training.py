@@ -188,16 +188,21 @@ def concurrent_fits(spark, wanted: int, gb_per_fit: float = 2.0) -> int:
 
 
 def fold_metrics(
-    rows: DataFrame, settings: ClassifierSettings | None = None, k: int = 5, label: str = "is_late", parallelism: int = 5
+    rows: DataFrame,
+    settings: ClassifierSettings | None = None,
+    k: int = 5,
+    label: str = "is_late",
+    parallelism: int = 5,
+    weighted: bool = False,
 ) -> list[dict]:
-    """Cross-validation: for each fold, fit on the other folds (no class
-    weight, no early stopping) and score the fold.  Fold fits run
-    concurrently, as independent Spark jobs."""
+    """Cross-validation: for each fold, fit on the other folds (by default
+    without the class weight, and always without early stopping) and score
+    the fold.  Fold fits run concurrently, as independent Spark jobs."""
     s = settings or ClassifierSettings()
     data = rows.persist(StorageLevel.MEMORY_AND_DISK)
 
     def one(fold: int) -> dict:
-        model, _ = fit_classifier(data.filter(F.col("fold") != fold), None, s, label, weighted=False)
+        model, _ = fit_classifier(data.filter(F.col("fold") != fold), None, s, label, weighted=weighted)
         scored = late_probability(model, data.filter(F.col("fold") == fold), dp=None)
         m = evaluation.classification_metrics(scored, "late_probability", label).first()
         return {"fold": str(fold), **{name: m[name] for name in METRICS}}

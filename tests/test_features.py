@@ -104,3 +104,14 @@ def test_null_supplier_gets_null_statistics(spark):
     assert got["S000"]["country_risk_score"] is None
     assert got["S000"]["supplier_composite_risk"] is None
     assert got["S001"]["supplier_late_rate"] == 0.0
+
+
+def test_lookups_fitted_on_a_subset_and_a_data_prior(spark):
+    ships = shipments(spark, [{"status": "Late delivery"}] * 3 + [{}] * 1)
+    sups = suppliers(spark, [("SUP_A", "A Supply Node", "A", "Global", "Mixed", 0.5)])
+    labelled = feat.label_shipments(feat.enrich_shipments(ships, sups))
+    own = feat.fit_feature_lookups(labelled, prior=None)
+    risk = own.kind("supplier").first()["smoothed_risk"]
+    assert risk == 0.75  # 4 rows, 3 late, smoothed toward their own rate 0.75
+    part = feat.fit_feature_lookups(labelled.filter(labelled.shipment_id != "S000"))
+    assert part.kind("supplier").first()["n"] == 3
