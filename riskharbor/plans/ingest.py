@@ -103,5 +103,9 @@ def fast_load_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     shipments = wh.overwrite(
         checked.filter(F.size("reasons") == 0).select(*ingest.SHIPMENT_COLUMNS, "created_at"), "shipments"
     )
+    counts = ingest.table_counts(
+        {"suppliers": suppliers, "shipments": shipments, "shipment_export_rejects": wh.read("shipment_export_rejects")}
+    )
+    wh.overwrite(counts, "load_counts")
     return shipments
 

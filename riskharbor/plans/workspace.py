@@ -109,6 +109,10 @@ class Workspace:
             )
             self.warehouse.overwrite(demand, "demand_signals")
             self.warehouse.overwrite(result.rejects, "load_rejects")
+            counts = ingest.table_counts(
+                {name: self.warehouse.read(name) for name in ("suppliers", "shipments", "demand_signals", "load_rejects")}
+            )
+            self.warehouse.overwrite(counts, "load_counts")
 
         self.once("bulk_load", build)
         return ingest.LoadResult(
