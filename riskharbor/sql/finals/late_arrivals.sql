@@ -5,7 +5,7 @@ SELECT arrival_date, count(*) AS messages, count(*) FILTER (WHERE decoded) AS de
 FROM (
   SELECT (broker_tz AT TIME ZONE 'UTC')::DATE AS arrival_date, decoded,
     (epoch_us(broker_tz) - epoch_us(TRY_CAST(event_timestamp AS TIMESTAMP))) / 3600000000.0 AS lag_hours
-  FROM (SELECT d.*, m.broker_ts AS broker_tz FROM (SELECT "offset", "partition", msg_key, broker_ts::TIMESTAMP AS broker_ts, decoded,
+  FROM (SELECT d.*, m.broker_ts AS broker_tz FROM (SELECT "offset", "partition", msg_key, (broker_ts AT TIME ZONE 'UTC') AS broker_ts, decoded,
   CASE WHEN json_type(v, '$."order_id"') = 'VARCHAR' THEN json_extract_string(v, '$."order_id"') END AS order_id,
   CASE WHEN json_type(v, '$."order_item_id"') = 'VARCHAR' THEN json_extract_string(v, '$."order_item_id"') END AS order_item_id,
   CASE WHEN json_type(v, '$."customer_id"') = 'VARCHAR' THEN json_extract_string(v, '$."customer_id"') END AS customer_id,
