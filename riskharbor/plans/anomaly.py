@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskharbor.operators import anomaly
+from riskharbor.plans import reports as report_jobs
 from riskharbor.plans.workspace import Workspace
 
 STAND_IN_RUN_DATE = dt.date(2018, 2, 1)
@@ -80,3 +81,23 @@ def anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of flagged rows and the highest anomaly score."""
     return anomaly.anomaly_summary(anomaly_alerts(spark, data_dir))
+
+
+def supplier_anomaly_view(spark: SparkSession, data_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """The supplier scorecard with each supplier's anomaly score and flag of
+    the run date, so the risk ranking and the anomaly view read one table."""
+    scorecard = report_jobs.supplier_scorecard(spark, data_dir)
+    flags = detect_anomalies(spark, data_dir, run_date).select(
+        "supplier_id", "anomaly_score", "is_anomaly", "detection_date"
+    )
+    return scorecard.join(flags, on="supplier_id", how="left").select(
+        "rank",
+        "supplier_id",
+        "supplier_name",
+        "avg_risk_score",
+        "risk_band",
+        "delayed_pct",
+        "anomaly_score",
+        "is_anomaly",
+        "detection_date",
+    )
