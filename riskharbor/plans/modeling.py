@@ -31,8 +31,13 @@ _MODEL_LOCK = threading.Lock()
 _CV_LOCK = threading.Lock()
 
 
+# Version of how models are split, trained and described; a change makes
+# stored models of earlier versions unused.
+MODEL_STORE_VERSION = "2"
+
+
 def _fingerprint(data_dir: str, settings: training.ClassifierSettings) -> str:
-    parts = [os.path.abspath(data_dir), json.dumps(training.asdict(settings), sort_keys=True)]
+    parts = [MODEL_STORE_VERSION, os.path.abspath(data_dir), json.dumps(training.asdict(settings), sort_keys=True)]
     path = os.path.join(data_dir, "order_lines.parquet")
     if os.path.exists(path):
         for root, _, files in os.walk(path) if os.path.isdir(path) else [("", [], [path])]:
