@@ -125,7 +125,7 @@ def average_path(n: float) -> float:
     return 2.0 * (math.log(n - 1.0) + EULER_GAMMA) - 2.0 * (n - 1.0) / n
 
 
-def tree_samples(z: DataFrame, key: str, trees: int, sample_size: int, seed: int) -> DataFrame:
+def tree_samples(z: DataFrame, key: str, trees: int, sample_size: int, seed: int, n: int | None = None) -> DataFrame:
     """(tree_id, row) pairs: for each tree the ``sample_size`` rows with the
     smallest hash of (seed, tree, key), or all rows when there are fewer.
 
@@ -133,7 +133,7 @@ def tree_samples(z: DataFrame, key: str, trees: int, sample_size: int, seed: int
     about three times its sample, then is paired only with the trees whose
     own hash admits it; so the pairs stay near trees x 3 x sample_size.
     """
-    n = z.count()
+    n = z.count() if n is None else n
     keep = min(1.0, 3.0 * sample_size / max(n, 1))
     pre = min(1.0, keep * trees)
     unit = (F.xxhash64(F.lit(seed), F.lit(-1), F.col(key)).cast("double") + F.lit(2.0**63)) / F.lit(2.0**64)
@@ -188,8 +188,8 @@ def fit_isolation_forest(
     """Grow ``trees`` isolation trees, each on min(sample_size, n) rows, to depth
     ceil(log2(sample)).  Returns the node table and the per-tree sample size."""
     ship_package(z.sparkSession)
-    samples = tree_samples(z, key, trees, sample_size, seed)
     n = z.count()
+    samples = tree_samples(z, key, trees, sample_size, seed, n)
     psi = max(1, min(sample_size, n))
     depth_limit = max(1, math.ceil(math.log2(psi))) if psi > 1 else 1
     cols = list(feature_cols)
