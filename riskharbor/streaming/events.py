@@ -82,46 +82,39 @@ def _field(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$['{name}']", "variant")
 
 
-def _text(v: Column, name: str) -> Column:
-    x = _field(v, name)
-    return F.when(F.schema_of_variant(x) == "STRING", F.try_variant_get(x, "$", "string"))
-
-
-def _integer(v: Column, name: str) -> Column:
-    x = _field(v, name)
-    kind = F.schema_of_variant(x)
-    as_text = F.try_variant_get(x, "$", "string")
-    from_text = F.when(as_text.rlike(r"^[+-]?[0-9]+$"), as_text.try_cast("int"))
-    return (
-        F.when(kind.isin(*_INTEGER_KINDS), F.try_variant_get(x, "$", "int"))
-        .when(kind == "STRING", from_text)
-        .cast("int")
-    )
-
-
-def _double(v: Column, name: str) -> Column:
-    x = _field(v, name)
-    kind = F.schema_of_variant(x)
-    numeric = kind.isin(*_INTEGER_KINDS, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-    return F.when(numeric, F.try_variant_get(x, "$", "double"))
+def _typed(name: str) -> Column:
+    """An event field from its extracted value ``_x_<name>`` and kind ``_k_<name>``."""
+    x, kind = F.col(f"_x_{name}"), F.col(f"_k_{name}")
+    if name in INT_FIELDS:
+        as_text = F.try_variant_get(x, "$", "string")
+        from_text = F.when(as_text.rlike(r"^[+-]?[0-9]+$"), as_text.try_cast("int"))
+        return (
+            F.when(kind.isin(*_INTEGER_KINDS), F.try_variant_get(x, "$", "int"))
+            .when(kind == "STRING", from_text)
+            .cast("int")
+        )
+    if name in DOUBLE_FIELDS:
+        numeric = kind.isin(*_INTEGER_KINDS, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+        return F.when(numeric, F.try_variant_get(x, "$", "double"))
+    return F.when(kind == "STRING", F.try_variant_get(x, "$", "string"))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """One row per message: its position, ``decoded`` (the value is a JSON
-    object) and the 25 event fields read by name and kind."""
+    object) and the 25 event fields read by name and kind.
+
+    The value is parsed once; each field's value and kind are extracted once,
+    in their own projection, and the typed fields are read from them."""
     v = F.try_parse_json(F.col("msg_value"))
     decoded = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    parsed = messages.withColumns({"_v": F.when(decoded, v), "decoded": decoded})
-    cols = []
-    for name in EVENT_FIELDS:
-        if name in INT_FIELDS:
-            cols.append(_integer(F.col("_v"), name).alias(name))
-        elif name in DOUBLE_FIELDS:
-            cols.append(_double(F.col("_v"), name).alias(name))
-        else:
-            cols.append(_text(F.col("_v"), name).alias(name))
     keep = [c for c in messages.columns if c not in ("_v", "decoded")]
-    return parsed.select(*keep, "decoded", *cols)
+    parsed = messages.select(*keep, F.when(decoded, v).alias("_v"), decoded.alias("decoded"))
+    values = parsed.select(*keep, "decoded", *[_field(F.col("_v"), n).alias(f"_x_{n}") for n in EVENT_FIELDS])
+    kinds = values.select(
+        *keep, "decoded", *[F.col(f"_x_{n}") for n in EVENT_FIELDS],
+        *[F.schema_of_variant(F.col(f"_x_{n}")).alias(f"_k_{n}") for n in EVENT_FIELDS],
+    )
+    return kinds.select(*keep, "decoded", *[_typed(n).alias(n) for n in EVENT_FIELDS])
 
 
 def with_defaults(decoded: DataFrame) -> DataFrame:
