@@ -130,6 +130,7 @@ def _meet(queries: DataFrame, candidates: DataFrame, blocks: tuple[int, int], wo
     of_candidate = F.pmod(F.xxhash64("vec_id"), F.lit(blocks[1]))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
     left = queries.withColumn("i", of_query).withColumn("j", every(blocks[1]))
+    candidates = candidates.toDF(*candidates.columns)  # queries may be rows of the same table
     right = candidates.withColumn("j", of_candidate).withColumn("i", every(blocks[0]))
     return left.groupBy("i", "j").cogroup(right.groupBy("i", "j")).applyInArrow(work, schema)
 
