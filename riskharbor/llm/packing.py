@@ -31,8 +31,8 @@ from riskharbor.session import ship_package
 
 CAPACITY = 4096
 END_ID = 1
-#: Words whose ids a task remembers.
-REMEMBERED = 500_000
+#: Words whose ids a task remembers, and documents that it encodes at a time.
+REMEMBERED, AT_ONCE = 150_000, 400
 
 
 class WordEncoder:
@@ -71,7 +71,7 @@ class WordEncoder:
 def _cut(tokenizer_file: str, capacity: int, end_id: int, keep_ids: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer_file)
-        for batch in batches:
+        for batch in (whole.slice(i, AT_ONCE) for whole in batches for i in range(0, whole.num_rows, AT_ONCE)):
             rows, pieces = [], []
             for row, ids in enumerate(encoder.encode(text_array(batch["text"]))):
                 ids = np.append(ids, np.uint32(end_id))
