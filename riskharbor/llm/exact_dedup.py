@@ -67,13 +67,16 @@ def find_copies(documents: DataFrame, digest: Digest = chunk_digest) -> DataFram
     groups = recipes.groupBy("recipe").agg(
         F.max(F.struct("doc_id", "row")).alias("keep"), F.count(F.lit(1)).alias("group_size")
     )
-    return recipes.join(groups, "recipe").select(
+    # stored, so that the join can split a recipe that very many documents share
+    groups = stored(groups.filter("group_size > 1"), "copies")
+    alone = F.col("keep").isNull()
+    return recipes.join(groups, "recipe", "left").select(
         "doc_id",
         "text_key",
         "text_sha256",
-        F.col("keep.doc_id").alias("keep_id"),
-        "group_size",
-        (F.col("row") == F.col("keep.row")).alias("kept"),
+        F.when(alone, F.col("doc_id")).otherwise(F.col("keep.doc_id")).alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+        (alone | (F.col("row") == F.col("keep.row"))).alias("kept"),
     )
 
 
