@@ -211,7 +211,10 @@ def find_near_copies(documents: DataFrame, percent: int = 85) -> DataFrame:
     rooted = rows.join(roots, rows["set_id"] == roots["node"], "left").select(
         "doc_id", "text_key", "n_shingles", F.coalesce("root", "set_id").alias("root")
     )
-    smallest = rooted.filter("root is not null").groupBy("root").agg(F.min(F.struct("doc_id")).alias("first"))
+    groups = rooted.filter("root is not null").groupBy("root")
+    smallest = groups.agg(F.min(F.struct("doc_id")).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    # stored, so that the join can split a group with very many documents
+    smallest = stored(smallest.drop("n"), "groups")
     component = F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id"))
     return rooted.join(smallest, "root", "left").select(
         "doc_id",
