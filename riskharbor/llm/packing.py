@@ -32,40 +32,72 @@ from riskharbor.session import ship_package
 CAPACITY = 4096
 END_ID = 1
 #: Words whose ids a task remembers, and documents that it encodes at a time.
-REMEMBERED, AT_ONCE = 150_000, 400
+REMEMBERED, AT_ONCE = 500_000, 1000
 
 
 class WordEncoder:
     """Token ids of texts, made word by word.
 
-    The tokenizer never joins characters across white space, so the ids of a
-    text are those of its words one after the other, and each distinct word is
-    encoded once.
+    The tokenizer never joins characters across white space, nor letters with
+    the marks after them, so the ids of a text are those of its words and of
+    their closing marks one after the other.  Each distinct part is encoded
+    once.  Words of letters alone are encoded many at a time: the last token
+    of each is known by its ending.
     """
 
+    MARKS, ENDING = ".,;:!?", "</w>"
+
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[str, list[int]] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[number for token, number in vocabulary.items() if token.endswith(self.ENDING)]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = {"": 0}
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _learn(self, parts: list[str]) -> None:
+        def plain(part: str) -> bool:
+            return part.isalpha() and part.lower().isalpha()
+
+        letters = [p for p in parts if plain(p)]
+        others = [p for p in parts if not plain(p)]
+        together = [" ".join(letters[i : i + 200]) for i in range(0, len(letters), 200)]
+        encoded = self.tokenizer.encode_batch_fast(together, add_special_tokens=False)
+        ids = np.array([i for e in encoded for i in e.ids], np.uint32)
+        ends = np.flatnonzero(self.closes[ids]) + 1
+        if len(ends) != len(letters):
+            raise ValueError("the tokenizer does not end every word of letters with one closing token")
+        alone = [e.ids for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
+        ends = np.concatenate((ends, len(ids) + np.cumsum([len(a) for a in alone], dtype=np.int64)))
+        self.known.update(zip(letters + others, range(len(self.known), len(self.known) + len(parts))))
+        self.ends = np.concatenate((self.ends, len(self.ids) + ends))
+        self.ids = np.concatenate((self.ids, ids, np.array([i for a in alone for i in a], np.uint32)))
+
+    def _divided(self, word: str) -> tuple[str, str]:
+        """The word and its closing marks, in lower case where that is beyond doubt."""
+        word = word.lower() if word.isascii() else word
+        stem = word.rstrip(self.MARKS)
+        return (stem, word[len(stem) :]) if stem and stem[-1].isalpha() else (word, "")
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         offsets, codes, words = split_words(texts)
-        names = words.to_pylist()
+        parts = [part for word in words.to_pylist() for part in self._divided(word)]
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [w for w in names if w not in self.known]
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = encoded.ids
-        by_word = [self.known[w] for w in names]
-        lengths = np.fromiter(map(len, by_word), np.int64, len(by_word))
-        flat = np.fromiter((i for ids in by_word for i in ids), np.uint32, int(lengths.sum()))
-        starts = np.cumsum(lengths) - lengths
-        counts = lengths[codes]
-        ends = np.concatenate(([0], np.cumsum(counts)))
-        ids = flat[np.repeat(starts[codes] - ends[:-1], counts) + np.arange(ends[-1])]
-        return [ids[a:b] for a, b in zip(ends[offsets[:-1]], ends[offsets[1:]])]
+            self._forget()
+        new = [p for p in dict.fromkeys(parts) if p not in self.known]
+        if new:
+            self._learn(new)
+        numbers = np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts)).reshape(-1, 2)[codes].ravel()
+        lengths = np.diff(self.ends, prepend=0)[numbers]
+        ends = np.concatenate(([0], np.cumsum(lengths)))
+        ids = self.ids[np.repeat(self.ends[numbers] - ends[1:], lengths) + np.arange(ends[-1])]
+        return [ids[a:b] for a, b in zip(ends[2 * offsets[:-1]], ends[2 * offsets[1:]])]
 
 
 def _cut(tokenizer_file: str, capacity: int, end_id: int, keep_ids: bool):
