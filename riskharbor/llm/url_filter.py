@@ -18,7 +18,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Digits are one symbol (0), and so is every character not named here (the last number).
+from riskharbor.llm.storage import stored
+
+#: A character's symbol is its place here, from 1; digits count as 0, and all that is missing is symbol 0.
 ALPHABET = "0abcdefghijklmnopqrstuvwxyz:/.?#=&-_%~+"
 SYMBOLS = len(ALPHABET) + 1
 #: Evidence for which a context's shorter form counts.
@@ -70,18 +72,16 @@ def matching_rule(host: Column, path: Column, rules: tuple[Rule, ...] = RULES) -
     return chosen
 
 
-def _contexts(url: Column) -> Column:
-    """For each character, the number of its symbol with the two before it."""
+def _symbols(url: Column) -> Column:
     plain = F.regexp_replace(F.translate(F.coalesce(url, F.lit("")), _UPPER, _LOWER), "[0-9]", "0")
-    symbols = F.transform(
-        F.filter(F.split(plain, ""), lambda c: c != ""),
-        lambda c: F.when(F.instr(F.lit(ALPHABET), c) > 0, F.instr(F.lit(ALPHABET), c) - 1).otherwise(SYMBOLS - 1),
-    )
-    # texts begin as if after two slashes
-    padded = F.concat(F.array(F.lit(ALPHABET.index("/")), F.lit(ALPHABET.index("/"))), symbols)
-    return F.transform(
-        symbols, lambda c, i: (F.get(padded, i) * SYMBOLS + F.get(padded, i + 1)) * SYMBOLS + c
-    )
+    return F.transform(F.filter(F.split(plain, ""), lambda c: c != ""), lambda c: F.instr(F.lit(ALPHABET), c))
+
+
+def _contexts(symbols: str) -> Column:
+    """For each character, the number of its symbol with the two before it; texts begin as if after two slashes."""
+    slash = F.lit(ALPHABET.index("/") + 1)
+    before = lambda i, n: F.coalesce(F.get(symbols, i - n), slash)
+    return F.transform(symbols, lambda c, i: (before(i, 2) * SYMBOLS + before(i, 1)) * SYMBOLS + c)
 
 
 def _log_ratios(examples: DataFrame) -> DataFrame:
@@ -148,7 +148,10 @@ def judge(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     host, path = host_and_path("url")
     urls = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
     chosen = matching_rule(F.col("host"), F.col("path"), rules)
-    urls = urls.withColumn("chosen", chosen).select("page_id", "url", "host", "path", "chosen.*", _contexts(F.col("url")).alias("contexts"))
+    urls = urls.withColumns({"chosen": chosen, "symbols": _symbols(F.col("url"))})
+    # stored, as the models, the threshold and the verdicts all read them
+    urls = stored(urls.select("page_id", "url", "host", "path", "chosen.*", "symbols"), "urls")
+    urls = urls.withColumn("contexts", _contexts("symbols")).drop("symbols")
     decided = urls.filter("rule is not null").select("contexts", (F.col("verdict") == "allow").alias("accepted"))
     scored = _scored(urls, _log_ratios(decided))
     by_model = F.when(F.col("score") >= _threshold(scored).scalar(), "allow").otherwise("block")
