@@ -7,9 +7,9 @@ text found nowhere else scores low.
 
 Counting and scoring are two joins by hash.  Blocks of documents send the
 counts of their distinct n-grams to the n-grams' partitions.  There the counts
-of all blocks are summed, and each block gets back those that other blocks add
-to its own; most n-grams occur in one block and need no answer.  A frequent
-n-gram is one number for each block, not a row for each use.
+of all blocks are summed, and each block gets back what other blocks add to its
+own, in the order in which it sent its n-grams.  A frequent n-gram is one
+number for each block, not a row for each use.
 """
 
 from __future__ import annotations
@@ -22,14 +22,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskharbor.llm.storage import stored, text_key
+from riskharbor.llm.storage import stored_in_buckets, text_key
 from riskharbor.llm.words import mix, split_words, text_array, word_hashes
 from riskharbor.session import ship_package
 
 #: Longest n-gram, and the discount for each word by which a context is cut.
 ORDER, DISCOUNT = 2, 0.4
 #: Bytes of text in a block of documents, and n-grams in a partition of the counts, roughly.
-BLOCK_BYTES, PARTITION_GRAMS = 24_000_000, 2_000_000
+BLOCK_BYTES, PARTITION_GRAMS = 6_000_000, 1_500_000
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,15 +70,18 @@ class Block:
             total = mix(total + self.hashes[ends - back])
         return ends, total
 
+    def distinct(self, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """All distinct n-grams up to ``order`` in the order of their hashes, and their counts."""
+        return np.unique(np.concatenate([self.grams(n)[1] for n in range(1, order + 1)]), return_counts=True)
 
-def packed_grams(grams: np.ndarray) -> bytes:
-    """Sorted hashes as differences, byte by byte of equal weight, which compresses well."""
-    return np.diff(grams, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
+def packed(values: np.ndarray) -> bytes:
+    """Integers with their bytes grouped by weight, which compresses well."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
-def unpacked_grams(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view("<u8").ravel(), dtype=np.uint64)
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
 def _count(partitions: int, order: int):
@@ -87,14 +90,14 @@ def _count(partitions: int, order: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
             block = Block({name: row[name][0] for name in ("sizes", "codes", "words")})
-            grams, counts = np.unique(np.concatenate([block.grams(n)[1] for n in range(1, order + 1)]), return_counts=True)
+            grams, counts = block.distinct(order)
             cuts = [0, *np.searchsorted(grams, edges).tolist(), len(grams)]
             parts = [(i, a, b) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
             yield pa.RecordBatch.from_pydict({
                 "partition": pa.array([i for i, _, _ in parts], pa.int32()),
                 "block": pa.array([row["block"][0].as_py()] * len(parts), pa.int64()),
-                "grams": pa.array([packed_grams(grams[a:b]) for _, a, b in parts], pa.binary()),
-                "counts": pa.array([counts[a:b].astype("<u4").tobytes() for _, a, b in parts], pa.binary()),
+                "grams": pa.array([packed(np.diff(grams[a:b], prepend=np.uint64(0))) for _, a, b in parts], pa.binary()),
+                "counts": pa.array([packed(counts[a:b]) for _, a, b in parts], pa.binary()),
             })
 
     return count
@@ -102,17 +105,13 @@ def _count(partitions: int, order: int):
 
 def _sum_up(table: pa.Table) -> pa.Table:
     """For each block, what the other blocks add to the counts of its n-grams."""
-    grams = [unpacked_grams(x.as_py()) for x in table["grams"]]
-    counts = np.concatenate([np.frombuffer(x.as_py(), "<u4") for x in table["counts"]])
+    grams = [np.cumsum(unpacked(x.as_py()), dtype=np.uint64) for x in table["grams"]]
+    counts = np.concatenate([unpacked(x.as_py()) for x in table["counts"]]).astype(np.int64)
     _, number = np.unique(np.concatenate(grams), return_inverse=True)
     others = np.bincount(number, counts).astype(np.int64)[number] - counts
-    out, at = [], 0
-    for block, own in zip(table["block"].to_pylist(), grams):
-        more = others[at : at + len(own)]
-        at += len(own)
-        out.append((block, packed_grams(own[more > 0]), more[more > 0].astype("<u8").tobytes()))
-    blocks, found, more = zip(*out)
-    return pa.table({"block": pa.array(blocks, pa.int64()), "grams": pa.array(found, pa.binary()), "others": pa.array(more, pa.binary())})
+    cuts = np.cumsum([len(g) for g in grams])[:-1]
+    answers = pa.array([packed(part) for part in np.split(others, cuts)], pa.binary())
+    return pa.table({"block": table["block"], "partition": table["partition"], "others": answers})
 
 
 def _score(total_words: int, order: int, discount: float):
@@ -124,20 +123,17 @@ def _score(total_words: int, order: int, discount: float):
         _, pair, in_document = np.unique(
             block.document[ends] * len(distinct) + number, return_inverse=True, return_counts=True
         )
-        if len(known):
-            at = np.minimum(np.searchsorted(known, distinct), len(known) - 1)
-            in_block = in_block + np.where(known[at] == distinct, others[at], 0)
+        in_block = in_block + others[np.searchsorted(known, distinct)]
         out = np.zeros(len(block.hashes), np.int64)
         out[ends] = in_block[number] - in_document[pair]
         return out
 
     def score(blocks: pa.Table, answers: pa.Table) -> pa.Table:
-        known = np.concatenate([unpacked_grams(x.as_py()) for x in answers["grams"]] or [np.zeros(0, np.uint64)])
-        others = np.concatenate([np.frombuffer(x.as_py(), "<u8") for x in answers["others"]] or [np.zeros(0, np.uint64)])
-        by_gram = np.argsort(known)
-        known, others = known[by_gram], others[by_gram].astype(np.int64)
         row = {name: blocks[name][0] for name in ("doc_ids", "text_keys", "sizes", "codes", "words")}
         block = Block(row)
+        known, _ = block.distinct(order)
+        answered = [unpacked(x.as_py()) for x in answers.sort_by("partition")["others"]]
+        others = np.concatenate([*answered, np.zeros(0, np.uint64)]).astype(np.int64)
         used = [counts_elsewhere(block, n, known, others) for n in range(1, order + 1)]
         elsewhere = total_words - block.sizes[block.document]
         # a word that no other document has counts as used less than once
@@ -173,13 +169,14 @@ def score_documents(documents: DataFrame, order: int = ORDER, discount: float =
     ship_package(documents.sparkSession)
     rows = documents.select("doc_id", text_key().alias("text_key"), "text")
     schema = "doc_ids array<long>, text_keys array<long>, sizes array<int>, codes array<int>, words array<long>"
-    blocks = stored(rows.mapInArrow(_blocks, schema).withColumn("block", F.monotonically_increasing_id()), "blocks")
+    numbered = rows.mapInArrow(_blocks, schema).withColumn("block", F.monotonically_increasing_id())
+    blocks = stored_in_buckets(numbered, "blocks", "block")  # the answers come to the blocks, which stay where they are
     words = blocks.agg(F.sum(F.size("codes").cast("long"))).first()[0] or 0
     partitions = -(-words * order // PARTITION_GRAMS) or 1
     counts = blocks.select("block", "sizes", "codes", "words").mapInArrow(
         _count(partitions, order), "partition int, block long, grams binary, counts binary"
     )
-    answers = counts.groupBy("partition").applyInArrow(_sum_up, "block long, grams binary, others binary")
+    answers = counts.groupBy("partition").applyInArrow(_sum_up, "block long, partition int, others binary")
     return (
         blocks.groupBy("block")
         .cogroup(answers.groupBy("block"))

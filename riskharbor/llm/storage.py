@@ -23,6 +23,16 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_in_buckets(df: DataFrame, label: str, key: str) -> DataFrame:
+    """As ``stored``, in as many buckets of ``key`` as shuffles have partitions; joins on it need not shuffle these rows."""
+    spark = df.sparkSession
+    name = f"{label}_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = f"{shared_folder(spark)}/riskharbor-llm/{name}"
+    df.write.option("path", path).option("compression", "zstd").bucketBy(buckets, key).saveAsTable(name)
+    return spark.table(name)
+
+
 def text_key(text: str = "text") -> F.Column:
     """64-bit key of a text; together with the document's id it names a row."""
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
