@@ -136,7 +136,8 @@ def clean_events(raw: DataFrame) -> DataFrame:
         **{c: text_or(c, "") for c in ID_AND_DATE_FIELDS},
         **{c: text_or(c, UNKNOWN) for c in LABEL_FIELDS},
         **ints,
-        "delay_days": (ints["days_actual"] - ints["days_scheduled"]).cast("int"),
+        # a difference outside the integer range counts as missing, like such a cell
+        "delay_days": F.coalesce((ints["days_actual"].cast("long") - ints["days_scheduled"]).try_cast("int"), F.lit(0)),
         **{field: F.coalesce(F.col(f"_n_{field}"), F.lit(0.0)) for field in DOUBLE_CELLS},
     }
     return parsed.select("line_no", *[fields[c].alias(c) for c in EVENT_FIELDS])

@@ -102,6 +102,8 @@ def _problem(feature: str, display: str) -> Column:
         typed = integral if feature in INT_FEATURES else num.isNotNull()
         lo, hi = FEATURE_RANGES[feature]
         in_range = F.lit(True)
+        if feature in INT_FEATURES:
+            in_range = F.abs(num) < F.lit(2.0**31)
         if lo is not None:
             in_range = in_range & (num >= F.lit(float(lo)))
         if hi is not None:
@@ -260,7 +262,7 @@ def _aligned_columns() -> list[Column]:
         value, kind, raw = F.col(f"_v_{f}"), F.col(f"_k_{f}"), F.col(f"_d_{f}")
         as_bool = F.when(kind == "BOOLEAN", F.try_variant_get(value, "$", "boolean").cast("double"))
         num = F.coalesce(as_bool, raw, F.lit(0.0))
-        cols.append((num.cast("int") if f in INT_FEATURES else num).alias(f))
+        cols.append((F.coalesce(num.try_cast("int"), F.lit(0)) if f in INT_FEATURES else num).alias(f))
     return cols
 
 

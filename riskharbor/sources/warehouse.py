@@ -27,6 +27,8 @@ def shared_folder(spark: SparkSession) -> str:
         except Exception:
             folder = None
     if not folder:
+        if not spark.conf.get("spark.master", "local").startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="riskharbor-")
         try:
             spark.sparkContext.setCheckpointDir(folder)

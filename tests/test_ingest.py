@@ -100,3 +100,13 @@ def test_first_lines_keeps_repeats(spark):
     got = sorted(r["line_no"] for r in first_lines(raw, 2).collect())
     assert got == [1, 1, 2]
     assert first_lines(raw, None).count() == 5
+
+
+def test_delay_beyond_the_integer_range_counts_as_missing(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from riskharbor.operators import ingest
+
+    raw = spark.read.parquet(f"{sf001}/order_lines.parquet").limit(1)
+    far = raw.withColumns({"days_for_shipping_real": F.lit("2147483647"), "days_for_shipment_scheduled": F.lit("-5")})
+    assert ingest.clean_events(far).first()["delay_days"] == 0

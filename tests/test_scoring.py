@@ -109,3 +109,19 @@ def test_bands_and_summary(spark):
     assert [r["action"] for r in banded][:2] == ["routine monitoring", "watch"]
     s = scoring.batch_risk_summary(scoring.risk_bands(df)).first()
     assert (s["total_shipments"], s["high_risk_count"]) == (5, 3)
+
+
+def test_number_beyond_the_integer_range_fails_only_its_request(spark, sf001):
+    import json
+
+    from pyspark.sql import functions as F
+
+    from riskharbor.operators import scoring
+
+    requests = spark.read.parquet(f"{sf001}/scoring_requests.parquet")
+    good = scoring.validate_requests(requests).filter("valid").select("request_id").first()[0]
+    body = json.loads(requests.filter(F.col("request_id") == good).first()["body"])
+    body["features"]["category_encoded"] = 1e12
+    large = requests.filter(F.col("request_id") == good).withColumn("body", F.lit(json.dumps(body)))
+    row = scoring.checked_requests(large).first()
+    assert not row["valid"] and row["reasons"] == ["range:category_encoded"] and row["category_encoded"] == 0

@@ -144,3 +144,12 @@ def test_published_events_decode_to_the_same_values(spark):
     assert sorted(tuple(r) for r in back.select(*fields).collect()) == sorted(tuple(r) for r in evs.select(*fields).collect())
     assert all(r["decoded"] and r["event_timestamp"] for r in back.collect())
     assert {r["msg_key"] for r in back.collect()} == {"1"}
+
+
+def test_last_value_of_a_repeated_key_counts(spark):
+    from riskharbor.streaming import events
+
+    # a made-up message
+    message = spark.createDataFrame([(1, '{"market": "A", "market": "B"}')], "offset long, msg_value string")
+    row = events.decode_messages(message).first()
+    assert row["decoded"] and row["market"] == "B"
