@@ -1,8 +1,8 @@
 """Classification metrics of late-delivery predictions.
 
-Counts come from one conditional aggregation.  The ROC AUC is the
-Mann-Whitney statistic with ties counting one half, computed from counts per
-distinct score: scores are bucketed by value, cumulative negative counts are
+All metrics come from counts per distinct score, so rows are scored and
+grouped once.  The ROC AUC is the Mann-Whitney statistic with ties counting
+one half: scores are bucketed by value, cumulative negative counts are
 taken over the (small) bucket table and then within each bucket, so no
 window ever holds all rows in one task.
 """
@@ -18,9 +18,9 @@ from riskharbor.functions import round_even
 SCORE_BUCKETS = 1 << 16
 
 
-def roc_auc(scored: DataFrame, score: str, label: str) -> DataFrame:
-    """One row with ``roc_auc``: P(score of a random positive > score of a random
-    negative), ties counting one half; null when a class is empty."""
+def _ranked_scores(scored: DataFrame, score: str, label: str) -> DataFrame:
+    """One row per distinct score ``s``: its positives ``pos`` and negatives
+    ``neg``, and ``neg_below``, the negatives with lower scores."""
     s = F.col(score).cast("double")
     per_score = scored.groupBy(s.alias("s")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")
@@ -35,17 +35,22 @@ def roc_auc(scored: DataFrame, score: str, label: str) -> DataFrame:
         ).alias("neg_before_bucket"),
     )
     within = Window.partitionBy("b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_score.join(before, on="b", how="inner").withColumn(
+    return per_score.join(before, on="b", how="inner").withColumn(
         "neg_below", F.col("neg_before_bucket") + F.coalesce(F.sum("neg").over(within), F.lit(0))
     )
-    agg = ranked.agg(
-        F.sum(F.col("pos") * (F.col("neg_below") + F.lit(0.5) * F.col("neg"))).alias("_wins"),
-        F.sum("pos").alias("_p"),
-        F.sum("neg").alias("_n"),
-    )
-    return agg.select(
-        F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_wins") / (F.col("_p") * F.col("_n"))).alias("roc_auc")
-    )
+
+
+def _auc():
+    """ROC AUC as an aggregate over the rows of ``_ranked_scores``."""
+    wins = F.sum(F.col("pos") * (F.col("neg_below") + F.lit(0.5) * F.col("neg")))
+    pairs = F.sum("pos").cast("double") * F.sum("neg")
+    return F.when(pairs > 0, wins / pairs)
+
+
+def roc_auc(scored: DataFrame, score: str, label: str) -> DataFrame:
+    """One row with ``roc_auc``: P(score of a random positive > score of a random
+    negative), ties counting one half; null when a class is empty."""
+    return _ranked_scores(scored, score, label).agg(_auc().alias("roc_auc"))
 
 
 def confusion_counts(scored: DataFrame, label: str, predicted: str) -> DataFrame:
@@ -68,15 +73,24 @@ def classification_metrics(scored: DataFrame, score: str, label: str, threshold:
 
     Undefined precision, recall or F1 count as 0.
     """
-    pred = scored.withColumn("_pred", (F.col(score) > threshold).cast("int"))
-    c = confusion_counts(pred, label, "_pred").withColumn("_k", F.lit(1))
-    auc = roc_auc(scored, score, label).withColumn("_k", F.lit(1))
-    tp, fp, tn, fn = (F.col(x).cast("double") for x in ("tp", "fp", "tn", "fn"))
+    above = F.col("s") > threshold
+
+    def total_of(count: str, where):
+        return F.coalesce(F.sum(F.when(where, F.col(count))), F.lit(0)).cast("double")
+
+    counts = _ranked_scores(scored, score, label).agg(
+        total_of("pos", above).alias("tp"),
+        total_of("neg", above).alias("fp"),
+        total_of("neg", ~above).alias("tn"),
+        total_of("pos", ~above).alias("fn"),
+        _auc().alias("roc_auc"),
+    )
+    tp, fp, tn, fn = (F.col(x) for x in ("tp", "fp", "tn", "fn"))
     precision = _ratio(tp, tp + fp)
     recall = _ratio(tp, tp + fn)
     f1 = F.when(precision + recall > 0, F.lit(2.0) * precision * recall / (precision + recall)).otherwise(0.0)
     total = tp + fp + tn + fn
-    return c.join(auc, on="_k").select(
+    return counts.select(
         round_even(F.when(total > 0, (tp + tn) / total), dp).alias("accuracy"),
         round_even(precision, dp).alias("precision"),
         round_even(recall, dp).alias("recall"),

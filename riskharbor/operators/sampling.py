@@ -95,6 +95,21 @@ def stratified_split(
     return ranked.withColumn("split", split).drop("_rank")
 
 
+def stratified_sample(df: DataFrame, label: str, key: str, rows: int, seed: int = 42) -> DataFrame:
+    """All rows when there are at most ``rows``, else that many, with each
+    class's share within one row of proportional."""
+    sizes = class_sizes(df, label)
+    n = sum(sizes.values())
+    if n <= rows:
+        return df
+    keep = allocate(rows, sizes, rows / n)
+    ranked = stratified_rank(df, label, key, seed, salt="sample", rows=n)
+    wanted = F.lit(False)
+    for c, size in keep.items():
+        wanted = wanted | (F.col(label).eqNullSafe(F.lit(c)) & (F.col("_rank") < size))
+    return ranked.filter(wanted).drop("_rank")
+
+
 def stratified_folds(df: DataFrame, label: str, key: str, k: int = 5, seed: int = 42) -> DataFrame:
     """Add ``fold`` 0..k-1: rows of each class dealt round-robin in hash
     order, so a class's fold sizes differ by at most one."""

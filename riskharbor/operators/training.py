@@ -1,218 +1,114 @@
-"""Late-delivery classifier: MLlib gradient-boosted trees with early stopping,
-cross-validation, importances, persistence and scoring.
-
-Training uses ``GBTClassifier`` on the 19 model inputs.  MLlib stops early
-only after a single round without enough gain, so early stopping with a
-patience is done with public MLlib calls: fit a number of rounds, read the
-validation loss after every round with ``evaluateEachIteration`` (one pass),
-and once the best round is settled refit to that size (MLlib seeds tree m
-with ``seed + m``, so a refit reproduces the same first trees).
-
-Training input is repartitioned to about ``ROWS_PER_PARTITION`` rows per
-partition: small inputs then run as a few tasks per tree level instead of
-many near-empty ones, and large inputs still spread over the cluster.
+"""Late-delivery classifier: boosted trees with early stopping,
+cross-validation, importances and scoring.
+
+Each model is fitted by one task on at most ``MAX_FIT_ROWS`` labelled rows,
+and the models of a cross-validation are fitted side by side.  Up to that
+bound every labelled row is used; beyond it, a stratified sample that depends
+only on the rows' keys and the seed.  Scoring and metrics cover all rows.
 """
 
 from __future__ import annotations
 
-import json
 import math
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass
-
-from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from functools import reduce
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskharbor.functions import round_even
-from riskharbor.operators import evaluation
+from riskharbor.operators import evaluation, sampling
+from riskharbor.operators.binned_trees import BinnedTrees, TreeSettings, fit_binned_trees
 from riskharbor.operators.features import MODEL_FEATURES
+from riskharbor.session import ship_package
 
-ROWS_PER_PARTITION = 250_000
+MAX_FIT_ROWS = 200_000
 METRICS = ("accuracy", "precision", "recall", "f1", "roc_auc")
 
 
-@dataclass
-class ClassifierSettings:
-    """Boosted-tree settings; the defaults are the deployed model's."""
-
-    trees: int = 500
-    depth: int = 8
-    learning_rate: float = 0.05
-    row_sample: float = 0.8
-    feature_sample: float = 0.8
-    min_child_weight: float = 1.0
-    min_gain: float = 0.0
-    positive_weight: float = 1.5
-    seed: int = 42
-    patience: int = 20
-    max_bins: int = 32
-
-
-def _prepared(df: DataFrame, label: str, weight: float | None) -> DataFrame:
-    rows = df.count()
-    parts = max(1, math.ceil(rows / ROWS_PER_PARTITION))
-    cols = [F.col(c).cast("double").alias(c) for c in MODEL_FEATURES]
-    out = df.select(*cols, F.col(label).cast("double").alias("label"))
-    if weight is not None:
-        out = out.withColumn("weight", F.when(F.col("label") == 1.0, F.lit(float(weight))).otherwise(F.lit(1.0)))
-    return out.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def _pipeline(settings: ClassifierSettings, trees: int, weighted: bool) -> Pipeline:
-    assembler = VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features", handleInvalid="keep")
-    gbt = GBTClassifier(
-        featuresCol="features",
-        labelCol="label",
-        maxIter=trees,
-        maxDepth=settings.depth,
-        stepSize=settings.learning_rate,
-        subsamplingRate=settings.row_sample,
-        featureSubsetStrategy=str(settings.feature_sample),
-        minInstancesPerNode=max(1, int(settings.min_child_weight)),
-        minInfoGain=settings.min_gain,
-        maxBins=settings.max_bins,
-        lossType="logistic",
-        seed=settings.seed,
-        maxMemoryInMB=512,
-    )
-    if weighted:
-        gbt = gbt.setWeightCol("weight")
-    return Pipeline(stages=[assembler, gbt])
-
-
-def best_round(losses: list[float], patience: int) -> int:
-    """Number of rounds to keep: the best validation loss, stopping once
-    ``patience`` rounds pass without improving on it."""
-    best_i, best = 0, math.inf
-    for i, loss in enumerate(losses):
-        if loss < best:
-            best_i, best = i, loss
-        elif i - best_i >= patience:
-            break
-    return best_i + 1
-
-
-def round_schedule(trees: int, first: int = 150) -> list[int]:
-    """Growing numbers of rounds to try before the full ``trees``: each try
-    can settle early stopping without fitting every round."""
-    sizes, n = [], min(first, trees)
-    while n < trees:
-        sizes.append(n)
-        n *= 2
-    return sizes + [trees]
+def deployed_settings() -> TreeSettings:
+    """Settings of the deployed model: late deliveries weigh one and a half."""
+    return TreeSettings(positive_weight=1.5)
+
+
+def _fit_each(rows: DataFrame, fits: int, key: str, settings: TreeSettings) -> list[BinnedTrees]:
+    """Fit one model per value 0..``fits``-1 of ``fit``, each in its own task.
+    Rows with ``held`` only decide when to stop."""
+    ship_package(rows.sparkSession)
+
+    def fit(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values([key, *MODEL_FEATURES], kind="stable")
+        model = fit_binned_trees(
+            group[list(MODEL_FEATURES)].to_numpy(dtype=float), group["label"], group["held"], settings
+        )
+        return pd.DataFrame({"fit": [group["fit"].iloc[0]], "model": [model.to_json()]})
+
+    fitted = rows.repartitionById(fits, F.col("fit")).groupBy("fit").applyInPandas(fit, "fit int, model string")
+    return [BinnedTrees.from_json(r["model"]) for r in sorted(fitted.collect(), key=lambda r: r["fit"])]
+
+
+def _inputs(df: DataFrame, label: str, key: str, *more) -> DataFrame:
+    features = [F.col(c).cast("double").alias(c) for c in MODEL_FEATURES]
+    return df.select(F.col(key), *features, F.col(label).cast("int").alias("label"), *more)
 
 
 def fit_classifier(
-    train: DataFrame,
-    validation: DataFrame | None = None,
-    settings: ClassifierSettings | None = None,
+    rows: DataFrame,
+    validation: str | None = None,
+    settings: TreeSettings | None = None,
     label: str = "is_late",
-    weighted: bool = True,
-) -> tuple[PipelineModel, int]:
-    """Fit the boosted-tree pipeline; with ``validation`` rows, keep the best
-    round by validation log loss (patience ``settings.patience``).
-
-    MLlib cannot continue a fitted ensemble, so rounds are tried in a
-    growing schedule (150, 300, ... up to ``settings.trees``): as soon as the
-    validation losses of a fit show ``patience`` rounds without gain, the
-    search stops, and the model is refitted to the best round.  Returns the
-    fitted pipeline and the number of trees kept."""
-    s = settings or ClassifierSettings()
-    weight = s.positive_weight if weighted else None
-    data = _prepared(train, label, weight)
-    try:
-        if validation is None:
-            return _pipeline(s, s.trees, weighted).fit(data), s.trees
-        valid_rows = _prepared(validation, label, weight)
-        try:
-            for size in round_schedule(s.trees):
-                model = _pipeline(s, size, weighted).fit(data)
-                losses = list(model.stages[-1].evaluateEachIteration(model.stages[0].transform(valid_rows)))
-                kept = best_round(losses, s.patience)
-                settled = len(losses) - kept >= s.patience
-                if settled or size == s.trees:
-                    break
-        finally:
-            valid_rows.unpersist()
-        if kept < size:
-            model = _pipeline(s, kept, weighted).fit(data)
-        return model, kept
-    finally:
-        data.unpersist()
-
-
-def late_probability(model: PipelineModel, df: DataFrame, dp: int | None = 4) -> DataFrame:
+    key: str = "shipment_id",
+    max_rows: int = MAX_FIT_ROWS,
+) -> BinnedTrees:
+    """Fit the classifier; with ``validation``, the name of a boolean column,
+    its true rows stop the fit early and the best number of trees is kept."""
+    s = settings or deployed_settings()
+    held = F.col(validation) if validation else F.lit(False)
+    bounded = sampling.stratified_sample(rows, label, key, max_rows, s.seed)
+    return _fit_each(_inputs(bounded, label, key, held.alias("held"), F.lit(0).alias("fit")), 1, key, s)[0]
+
+
+def late_probability(model: BinnedTrees, df: DataFrame, dp: int | None = 4) -> DataFrame:
     """Add ``late_probability``: the model's probability of the late class."""
-    scored = model.transform(df)
-    p = vector_to_array(F.col("probability"))[1]
-    if dp is not None:
-        p = round_even(p, dp)
-    return scored.select(*df.columns, p.alias("late_probability"))
+    ship_package(df.sparkSession)
 
+    @F.pandas_udf("double")
+    def probability(*columns: pd.Series) -> pd.Series:
+        return pd.Series(model.probability(np.column_stack(columns)))
 
-def feature_importance(model: PipelineModel) -> list[tuple[str, float]]:
-    """Normalised importance of each model feature, in model feature order."""
-    imp = model.stages[-1].featureImportances.toArray().tolist()
-    total = sum(imp)
-    return [(f, (v / total) if total > 0 else 0.0) for f, v in zip(MODEL_FEATURES, imp)]
+    p = probability(*[F.col(c).cast("double") for c in MODEL_FEATURES])
+    return df.withColumn("late_probability", p if dp is None else round_even(p, dp))
 
 
-def importance_table(spark, model: PipelineModel, top: int = 10) -> DataFrame:
+def importance_table(spark, model: BinnedTrees, top: int = 10) -> DataFrame:
     """The ``top`` features by importance, ranked; ties keep feature order."""
-    ranked = sorted(enumerate(feature_importance(model)), key=lambda x: (-x[1][1], x[0]))[:top]
-    rows = [(i + 1, name, float(v)) for i, (_, (name, v)) in enumerate(ranked)]
+    ranked = sorted(zip(MODEL_FEATURES, model.importances), key=lambda x: -x[1])[:top]
+    rows = [(i, name, value) for i, (name, value) in enumerate(ranked, start=1)]
     return spark.createDataFrame(rows, "rank int, feature string, importance double")
 
 
-def _size_gb(text: str) -> float:
-    units = {"k": 1 / 1024**2, "m": 1 / 1024, "g": 1.0, "t": 1024.0}
-    text = text.strip().lower().rstrip("b")
-    if text and text[-1] in units:
-        return float(text[:-1]) * units[text[-1]]
-    return float(text) / 1024**3
-
-
-def concurrent_fits(spark, wanted: int, gb_per_fit: float = 2.0) -> int:
-    """How many boosted-tree fits may run at once: fitted ensembles live on
-    the driver, so concurrency is bounded by the driver's memory."""
-    try:
-        memory = _size_gb(spark.conf.get("spark.driver.memory", "1g"))
-    except Exception:
-        memory = 1.0
-    return max(1, min(wanted, int(memory // gb_per_fit)))
-
-
 def fold_metrics(
     rows: DataFrame,
-    settings: ClassifierSettings | None = None,
+    settings: TreeSettings | None = None,
     k: int = 5,
     label: str = "is_late",
-    parallelism: int = 5,
-    weighted: bool = False,
+    key: str = "shipment_id",
+    max_rows: int = MAX_FIT_ROWS,
 ) -> list[dict]:
-    """Cross-validation: for each fold, fit on the other folds (by default
-    without the class weight, and always without early stopping) and score
-    the fold.  Fold fits run concurrently, as independent Spark jobs."""
-    s = settings or ClassifierSettings()
-    data = rows.persist(StorageLevel.MEMORY_AND_DISK)
-
-    def one(fold: int) -> dict:
-        model, _ = fit_classifier(data.filter(F.col("fold") != fold), None, s, label, weighted=weighted)
-        scored = late_probability(model, data.filter(F.col("fold") == fold), dp=None)
-        m = evaluation.classification_metrics(scored, "late_probability", label).first()
-        return {"fold": str(fold), **{name: m[name] for name in METRICS}}
-
-    try:
-        workers = concurrent_fits(rows.sparkSession, min(parallelism, k))
-        with ThreadPoolExecutor(max_workers=workers) as pool:
-            return list(pool.map(one, range(k)))
-    finally:
-        data.unpersist()
+    """Cross-validation over the column ``fold``: for each fold, fit on the
+    other folds and score all rows of the fold.  ``max_rows`` bounds the rows
+    that the fits share."""
+    s = settings or TreeSettings()
+    others = F.explode(F.filter(F.sequence(F.lit(0), F.lit(k - 1)), lambda f: f != F.col("fold")))
+    bounded = sampling.stratified_sample(rows, label, key, max_rows, s.seed)
+    models = _fit_each(_inputs(bounded, label, key, F.lit(False).alias("held"), others.alias("fit")), k, key, s)
+    scored = [late_probability(m, rows.filter(F.col("fold") == i), dp=None) for i, m in enumerate(models)]
+    metrics = [
+        evaluation.classification_metrics(df, "late_probability", label).withColumn("fold", F.lit(str(i)))
+        for i, df in enumerate(scored)
+    ]
+    return [r.asDict() for r in reduce(DataFrame.unionByName, metrics).collect()]
 
 
 def summarise_folds(per_fold: list[dict]) -> list[dict]:
@@ -230,7 +126,3 @@ def summarise_folds(per_fold: list[dict]) -> list[dict]:
             row[name] = round(value, 4)
         out.append(row)
     return out
-
-
-def settings_json(settings: ClassifierSettings, kept: int) -> str:
-    return json.dumps({**asdict(settings), "trees_kept": kept}, sort_keys=True)

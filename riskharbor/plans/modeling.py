@@ -12,16 +12,17 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
 import threading
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict, replace
 
-from pyspark.ml import PipelineModel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskharbor.functions import risk_label, round_even
 from riskharbor.operators import evaluation, sampling, scoring, training
+from riskharbor.operators.binned_trees import BinnedTrees, TreeSettings
 from riskharbor.operators.features import MODEL_FEATURES
 from riskharbor.plans import scoring as scoring_jobs
 from riskharbor.plans.workspace import Workspace
@@ -33,24 +34,21 @@ _CV_LOCK = threading.Lock()
 
 # Version of how models are split, trained and described; a change makes
 # stored models of earlier versions unused.
-MODEL_STORE_VERSION = "2"
+MODEL_STORE_VERSION = "3"
 
 
-def _fingerprint(data_dir: str, settings: training.ClassifierSettings) -> str:
-    parts = [MODEL_STORE_VERSION, os.path.abspath(data_dir), json.dumps(training.asdict(settings), sort_keys=True)]
-    path = os.path.join(data_dir, "order_lines.parquet")
-    if os.path.exists(path):
-        for root, _, files in os.walk(path) if os.path.isdir(path) else [("", [], [path])]:
-            for name in sorted(files):
-                st = os.stat(os.path.join(root, name))
-                parts.append(f"{name}:{st.st_size}:{int(st.st_mtime)}")
+def _fingerprint(ws: Workspace, settings: TreeSettings) -> str:
+    """Digest of the settings and of the input's files: name, size, change time."""
+    files = ws.table("order_lines").select("_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time")
+    digest = files.distinct().agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first()
+    parts = [MODEL_STORE_VERSION, ws.data_dir, json.dumps(asdict(settings), sort_keys=True), *map(str, digest)]
     return hashlib.sha1("|".join(parts).encode()).hexdigest()
 
 
 class TrainedModel:
-    """A fitted pipeline with its metadata, as saved in the model store."""
+    """A fitted classifier with its metadata, as saved in the model store."""
 
-    def __init__(self, model: PipelineModel, meta: dict):
+    def __init__(self, model: BinnedTrees, meta: dict):
         self.model = model
         self.meta = meta
 
@@ -59,96 +57,83 @@ class TrainedModel:
         return self.meta["model_version"]
 
     def importances(self) -> dict[str, float]:
-        return dict(zip(self.meta["feature_order"], self.meta["importances"]))
+        return dict(zip(self.meta["feature_order"], self.model.importances))
 
 
 def _store_path(spark: SparkSession, fingerprint: str) -> str:
     return f"{shared_folder(spark)}/riskharbor/models/{fingerprint}"
 
 
-def _load(spark: SparkSession, path: str) -> TrainedModel | None:
+def _write_json(spark: SparkSession, rows: list, path: str) -> None:
+    lines = spark.createDataFrame([(json.dumps(r),) for r in rows], "value string")
+    lines.coalesce(1).write.mode("overwrite").text(path)
+
+
+def _read_json(spark: SparkSession, path: str) -> list | None:
+    """The stored values, or None when nothing is stored there."""
     try:
-        meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
-        return TrainedModel(PipelineModel.load(f"{path}/model"), meta)
-    except Exception:
+        return [json.loads(r[0]) for r in spark.read.text(path).collect()] or None
+    except AnalysisException:
         return None
 
 
+def load_model(spark: SparkSession, path: str) -> TrainedModel | None:
+    """The model saved at ``path``, or None when there is none."""
+    found = _read_json(spark, path)
+    return found and TrainedModel(BinnedTrees(**found[0]["model"]), found[0]["meta"])
+
+
 def _splits(ws: Workspace) -> DataFrame:
     matrix = ws.training_matrix()
     splits = scoring_jobs.split_rows(ws).select("shipment_id", "split")
     return matrix.join(splits, on="shipment_id", how="inner")
 
 
-def _train(ws: Workspace, settings: training.ClassifierSettings, path: str) -> TrainedModel:
+def _train(ws: Workspace, settings: TreeSettings, path: str) -> TrainedModel:
     """Fit on the training part with early stopping on the validation part,
     evaluate on the test part, and save the model with its metadata."""
-    spark = ws.spark
     rows = _splits(ws)
-    train = rows.filter(F.col("split") == "train")
-    valid = rows.filter(F.col("split") == "validation")
-    test = rows.filter(F.col("split") == "test")
-
-    model, kept = training.fit_classifier(train, valid, settings)
-    scored = training.late_probability(model, test, dp=None)
-    test_metrics = evaluation.classification_metrics(scored, "late_probability", "is_late").first().asDict()
-    counts = {r["split"]: r["n"] for r in rows.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
+    fit_rows = rows.filter(F.col("split") != "test").withColumn("held", F.col("split") == "validation")
+    model = training.fit_classifier(fit_rows, "held", settings)
+    scored = training.late_probability(model, rows.filter(F.col("split") == "test"), dp=None)
+    test_metrics = evaluation.classification_metrics(scored, "late_probability", "is_late").first()
+    counts = {r["split"]: r["count"] for r in rows.groupBy("split").count().collect()}
     metrics = [("test", m, test_metrics[m]) for m in training.METRICS]
     metrics += [("rows", s, float(counts.get(s, 0))) for s in ("train", "validation", "test")]
-
-    imps = training.feature_importance(model)
     meta = {
-        "model_version": f"late-risk-gbt-{path.rstrip('/').split('/')[-1][:12]}",
+        "model_version": f"late-risk-trees-{path.split('/')[-2][:12]}",
         "feature_order": list(MODEL_FEATURES),
-        "importances": [v for _, v in imps],
-        "settings": json.loads(training.settings_json(settings, kept)),
-        "trees_kept": kept,
-        "metrics": [list(m) for m in metrics],
+        "settings": asdict(settings),
+        "trees_kept": len(model.leaves),
+        "metrics": metrics,
     }
-    model.write().overwrite().save(f"{path}/model")
-    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
+    _write_json(ws.spark, [{"model": asdict(model), "meta": meta}], path)
     return TrainedModel(model, meta)
 
 
-def cross_validation(ws: Workspace, settings: training.ClassifierSettings | None = None) -> list[dict]:
-    """Five-fold cross-validation on the non-test rows, stored next to the
-    model (computed once per data and settings)."""
-    s = settings or training.ClassifierSettings()
-    path = _store_path(ws.spark, _fingerprint(ws.data_dir, s)) + "/cross_validation"
+def cross_validation(ws: Workspace, settings: TreeSettings | None = None) -> list[dict]:
+    """Five-fold cross-validation on the non-test rows, without class weight,
+    stored next to the model (computed once per data and settings)."""
+    s = settings or training.deployed_settings()
     with _CV_LOCK:
-        key = ("cv", path)
-        if ws.recall(key) is not None:
-            return ws.recall(key)
-        try:
-            found = [json.loads(r[0]) for r in ws.spark.read.text(path).collect()]
-        except Exception:
-            found = None
-        if not found:
+        path = _store_path(ws.spark, _fingerprint(ws, s)) + "/cross_validation"
+        found = _read_json(ws.spark, path)
+        if found is None:
             rows = _splits(ws).filter(F.col("split") != "test")
             folds = sampling.stratified_folds(rows, "is_late", "shipment_id", k=5, seed=s.seed)
-            found = training.summarise_folds(training.fold_metrics(folds, s))
-            ws.spark.createDataFrame([(json.dumps(r),) for r in found], "row string").coalesce(1).write.mode(
-                "overwrite"
-            ).text(path)
-        order = {str(i): i for i in range(5)} | {"mean": 5, "std": 6}
-        found = sorted(found, key=lambda r: order.get(r["fold"], 99))
-        ws.remember(key, found)
-        return found
-
-
-def trained_model(ws: Workspace, settings: training.ClassifierSettings | None = None) -> TrainedModel:
-    """The model for this workspace's data and settings: from memory, from
-    the model store, or trained now and saved."""
-    s = settings or training.ClassifierSettings()
-    fp = _fingerprint(ws.data_dir, s)
+            found = training.summarise_folds(training.fold_metrics(folds, replace(s, positive_weight=1.0)))
+            _write_json(ws.spark, found, path)
+        # fold numbers sort before "mean" and "std"
+        return sorted(found, key=lambda r: r["fold"])
+
+
+def trained_model(ws: Workspace, settings: TreeSettings | None = None) -> TrainedModel:
+    """The model for this workspace's data and settings: from the model store,
+    or trained now and saved."""
+    s = settings or training.deployed_settings()
     with _MODEL_LOCK:
-        cached = ws.recall(("model", fp))
-        if cached is not None:
-            return cached
-        path = _store_path(ws.spark, fp)
-        found = _load(ws.spark, path) or _train(ws, s, path)
-        ws.remember(("model", fp), found)
-        return found
+        path = _store_path(ws.spark, _fingerprint(ws, s)) + "/model"
+        return load_model(ws.spark, path) or _train(ws, s, path)
 
 
 def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,9 +141,9 @@ def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     (stage, metric), also written as the model's metrics table."""
     ws = Workspace.of(spark, data_dir)
     scoring_jobs.split_rows(ws)
-    # the final fit and the cross-validation fits are independent Spark jobs,
-    # so they run concurrently when the driver has memory for both
-    with ThreadPoolExecutor(max_workers=2 if training.concurrent_fits(spark, 6) >= 6 else 1) as pool:
+    ws.feature_store()
+    # the final fit and the cross-validation are independent Spark jobs
+    with ThreadPoolExecutor(max_workers=2) as pool:
         model_future = pool.submit(trained_model, ws)
         cv_future = pool.submit(cross_validation, ws)
         tm, folds = model_future.result(), cv_future.result()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from riskharbor.functions import risk_label, round_even
 from riskharbor.operators import features as feat
 from riskharbor.operators import ingest, training
+from riskharbor.operators.binned_trees import BinnedTrees
 from riskharbor.plans.modeling import trained_model
 from riskharbor.plans.workspace import Workspace
 from riskharbor.sources.warehouse import Warehouse
@@ -88,7 +89,7 @@ def stream_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumer.ingest_counts(_consume(Workspace.of(spark, data_dir), "stream"))
 
 
-def shipment_scorer(ws: Workspace, model: training.PipelineModel):
+def shipment_scorer(ws: Workspace, model: BinnedTrees):
     """Score new shipments with the store's fitted lookups and the model;
     groups the store lacks get the prior risk and category code -1."""
     lookups = ws.lookups()
