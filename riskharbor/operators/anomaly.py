@@ -36,6 +36,7 @@ PROFILE_FEATURES = (
 MIN_PROFILE_SHIPMENTS = 10
 CONTAMINATION = 0.05
 FOREST_TREES = 200
+FOREST_TASKS = 16
 SAMPLE_SIZE = 256
 EULER_GAMMA = 0.5772156649015329
 
@@ -204,8 +205,8 @@ def fit_isolation_forest(
             columns=["tree_id", "node_id", "feature", "threshold", "left", "right", "size"],
         )
 
-    # one partition per tree, so trees grow in parallel rather than in a few coalesced tasks
-    per_tree = samples.select("tree_id", key, *cols).repartition(trees, "tree_id")
+    # a tree takes milliseconds and their number is fixed, so a task grows a dozen or so
+    per_tree = samples.select("tree_id", key, *cols).repartition(FOREST_TASKS, "tree_id")
     forest = per_tree.groupBy("tree_id").applyInPandas(grow, NODE_SCHEMA)
     return forest, psi
 
@@ -217,6 +218,7 @@ def isolation_scores(z: DataFrame, forest: DataFrame, feature_cols: list[str], s
     ship_package(z.sparkSession)
     nodes = forest.orderBy("tree_id", "node_id").toPandas()
     trees = [g[["feature", "threshold", "left", "right", "size"]].to_numpy() for _, g in nodes.groupby("tree_id")]
+    leaf_paths = [np.array([average_path(size) for size in t[:, 4]]) for t in trees]
     norm = average_path(sample_size)
     cols = list(feature_cols)
 
@@ -224,7 +226,7 @@ def isolation_scores(z: DataFrame, forest: DataFrame, feature_cols: list[str], s
         for pdf in batches:
             x = pdf[cols].to_numpy(dtype=float)
             total = np.zeros(len(pdf))
-            for t in trees:
+            for t, leaf_path in zip(trees, leaf_paths):
                 idx = np.zeros(len(pdf), dtype=int)
                 depth = np.zeros(len(pdf))
                 for _ in range(64):
@@ -236,7 +238,7 @@ def isolation_scores(z: DataFrame, forest: DataFrame, feature_cols: list[str], s
                     go_left = x[rows, feat[rows]] < t[idx[rows], 1]
                     idx[rows] = np.where(go_left, t[idx[rows], 2], t[idx[rows], 3]).astype(int)
                     depth[rows] += 1
-                total += depth + np.array([average_path(s) for s in t[idx, 4]])
+                total += depth + leaf_path[idx]
             mean_path = total / max(len(trees), 1)
             out = pdf.copy()
             out["raw_score"] = np.power(2.0, -mean_path / norm) if norm > 0 else 0.5

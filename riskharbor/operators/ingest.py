@@ -257,13 +257,9 @@ class LoadResult:
     rejects: DataFrame
 
 
-def bulk_load(raw: DataFrame, suppliers: DataFrame) -> LoadResult:
-    """Reload shipments and demand signals from raw order lines.
-
-    A line is rejected (both its rows) when its supplier is unknown or a text
-    exceeds its stored length.  Among accepted lines sharing a shipment id the
-    smallest ``line_no`` is stored; demand keeps every accepted line.
-    """
+def checked_lines(raw: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Every order line parsed once: its shipment and demand columns and the
+    flags of ``line_checks``."""
     events = clean_events(raw)
     lines = events.select(
         "line_no",
@@ -271,7 +267,16 @@ def bulk_load(raw: DataFrame, suppliers: DataFrame) -> LoadResult:
         F.col("order_region").alias("region"),
         F.col("order_quantity").alias("demand_quantity"),
     )
-    checked = line_checks(lines, suppliers)
+    return line_checks(lines, suppliers)
+
+
+def bulk_load(checked: DataFrame) -> LoadResult:
+    """Shipments, demand signals and rejects from ``checked_lines``.
+
+    A line is rejected (both its rows) when its supplier is unknown or a text
+    exceeds its stored length.  Among accepted lines sharing a shipment id the
+    smallest ``line_no`` is stored; demand keeps every accepted line.
+    """
     accepted = checked.filter(F.col("known_supplier") & ~F.col("text_too_long"))
     shipments = first_per_key(accepted, "shipment_id", "line_no", ("line_no",) + SHIPMENT_COLUMNS).drop("line_no")
     demand = accepted.select(
@@ -316,16 +321,10 @@ def check_shipment_constraints(shipments: DataFrame, suppliers: DataFrame) -> Da
     )
 
 
-def merge_new_shipments(existing: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Existing shipments unchanged plus candidates whose id is not there yet.
-
-    ``candidates`` carries ``line_no``; the smallest line per id is the candidate.
-    """
-    first = first_per_key(candidates, "shipment_id", "line_no", ("line_no",) + SHIPMENT_COLUMNS).drop("line_no")
-    new = first.join(existing.select("shipment_id"), on="shipment_id", how="left_anti")
-    return existing.select(*SHIPMENT_COLUMNS, F.lit("existing").alias("source")).unionByName(
-        new.select(*SHIPMENT_COLUMNS, F.lit("new").alias("source"))
-    )
+def first_shipments(candidates: DataFrame) -> DataFrame:
+    """One shipment per id: that of the smallest ``line_no``."""
+    columns = ("line_no",) + SHIPMENT_COLUMNS
+    return first_per_key(candidates, "shipment_id", "line_no", columns).drop("line_no")
 
 
 def check_export_shipments(history: DataFrame, suppliers: DataFrame) -> DataFrame:

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskharbor.operators import features as feat
-from riskharbor.plans.workspace import Workspace
+from riskharbor.plans.workspace import FEATURE_STEPS, Workspace
 
 
 def build_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the 28-column feature store, one row per loaded shipment."""
-    return Workspace.of(spark, data_dir).feature_store()
+    ws = Workspace.of(spark, data_dir)
+    ws.redo(*FEATURE_STEPS)
+    return ws.feature_store()
 
 
 def enrich_shipments(spark: SparkSession, data_dir: str) -> DataFrame:

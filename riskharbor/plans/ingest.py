@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskharbor.operators import ingest
-from riskharbor.plans.workspace import Workspace
+from riskharbor.plans.workspace import LOAD_STEPS, Workspace
 from riskharbor.sources import tables
-from riskharbor.sources.warehouse import Warehouse
 
 SUPPLIER_RISK_SCORES_SCHEMA = T.StructType(
     [
@@ -44,12 +43,16 @@ def to_demand_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored suppliers table built from the export's supplying countries."""
-    return Workspace.of(spark, data_dir).suppliers().select(*ingest.SUPPLIER_COLUMNS)
+    ws = Workspace.of(spark, data_dir)
+    ws.redo("suppliers")
+    return ws.suppliers().select(*ingest.SUPPLIER_COLUMNS)
 
 
 def bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload shipments and demand; the shipments table after the load."""
-    return Workspace.of(spark, data_dir).shipments()
+    ws = Workspace.of(spark, data_dir)
+    ws.redo(*LOAD_STEPS)
+    return ws.shipments()
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,19 +86,19 @@ def merge_new_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     The stored table starts as the shipment export; the merge appends only
     absent keys, so a second run adds nothing.
     """
-    wh = Warehouse(spark)
-    history = tables.read_table(spark, data_dir, "shipment_history")
-    wh.overwrite(history.select(*ingest.SHIPMENT_COLUMNS, F.lit("existing").alias("source")), "shipments")
+    wh = Workspace.of(spark, data_dir).warehouse.within("merged")
+    if not wh.exists("shipments"):
+        history = tables.read_table(spark, data_dir, "shipment_history")
+        wh.overwrite(history.select(*ingest.SHIPMENT_COLUMNS, F.lit("existing").alias("source")), "shipments")
     events = ingest.clean_events(tables.read_order_lines(spark, data_dir))
-    merged = ingest.merge_new_shipments(history, ingest.to_shipments(events))
-    new = merged.filter(F.col("source") == "new")
-    return wh.insert_if_absent(new, "shipments", "shipment_id")
+    candidates = ingest.first_shipments(ingest.to_shipments(events)).withColumn("source", F.lit("new"))
+    return wh.insert_if_absent(candidates, "shipments", "shipment_id")
 
 
 def fast_load_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace suppliers from the registry export, then shipments from the
     shipment export, keeping rejected rows with their reasons."""
-    wh = Warehouse(spark)
+    wh = Workspace.of(spark, data_dir).warehouse.within("exports")
     suppliers = wh.overwrite(tables.read_table(spark, data_dir, "supplier_registry"), "suppliers")
     checked = ingest.check_export_shipments(tables.read_table(spark, data_dir, "shipment_history"), suppliers)
     checked = wh.overwrite(checked, "shipment_export_checked")

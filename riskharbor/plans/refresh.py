@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskharbor.operators import reports
 from riskharbor.plans import anomaly, forecast, modeling
-from riskharbor.plans.workspace import Workspace
+from riskharbor.plans.workspace import LOAD_STEPS, Workspace
 
 
 def _counts(spark: SparkSession, rows: list[tuple[str, str, DataFrame]]) -> DataFrame:
@@ -32,6 +32,7 @@ def full_refresh(spark: SparkSession, data_dir: str, run_date: dt.date | None =
     scoring, anomaly detection, demand forecasts - and report the rows of
     each refreshed table."""
     ws = Workspace.of(spark, data_dir)
+    ws.redo("suppliers", *LOAD_STEPS)
     suppliers = ws.suppliers()
     load = ws.load()
     store = ws.feature_store()

@@ -3,6 +3,8 @@ stream into shipments, demand signals, rejects and scores."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from riskharbor.operators import ingest, training
 from riskharbor.operators.binned_trees import BinnedTrees
 from riskharbor.plans.modeling import trained_model
 from riskharbor.plans.workspace import Workspace
-from riskharbor.sources.warehouse import Warehouse
+from riskharbor.sources.warehouse import Warehouse, shared_folder
 from riskharbor.streaming import events
 from riskharbor.streaming import ingest as consumer
 
@@ -54,7 +56,8 @@ def _consume(ws: Workspace, name: str, scorer=None) -> Warehouse:
     """Land the topic's messages as files and run the consumer over them once."""
 
     def build():
-        wh = Warehouse(ws.spark, f"{ws.warehouse.root}/{name}")
+        # each application reads the topic from its start, so it needs tables of its own
+        wh = Warehouse(ws.spark, f"{shared_folder(ws.spark)}/riskharbor/{name}-{uuid.uuid4().hex}")
         folder = wh.path("landing")
         consumer.land_messages(ws.table("order_messages"), folder)
         tables = consumer.StreamTables(warehouse=wh, suppliers=ws.suppliers(), scorer=scorer)

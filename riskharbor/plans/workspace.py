@@ -5,7 +5,8 @@ and derived table once, in dependency order: suppliers, then the bulk load
 (shipments, demand signals, rejects), then the feature store.  Each table is
 written to the warehouse and read back, so downstream jobs start from the
 written files and their plans stay short.  Jobs that need a table ask the
-workspace; the first ask builds it.
+workspace, which builds it only when it is not stored yet.  Jobs whose purpose
+is to load or build say so with ``redo``.
 """
 
 from __future__ import annotations
@@ -18,10 +19,16 @@ from pyspark.sql import functions as F
 from riskharbor.operators import features as feat
 from riskharbor.operators import ingest
 from riskharbor.sources import tables
-from riskharbor.sources.warehouse import Warehouse
+from riskharbor.sources.warehouse import ROOT_SETTING, Warehouse
+
+# tables derived from the loaded shipments, and those of the load itself
+FEATURE_STEPS = (
+    "lookups", "shipment_features", "feature_store", "model_splits", "supplier_profiles", "stand_in_anomaly_scores"
+)
+LOAD_STEPS = ("bulk_load", "series_features", *FEATURE_STEPS)
 
 _LOCK = threading.RLock()
-_WORKSPACES: dict[tuple[str, str], "Workspace"] = {}
+_WORKSPACES: dict[tuple, "Workspace"] = {}
 
 
 def _application_id(spark: SparkSession) -> str:
@@ -37,12 +44,13 @@ class Workspace:
         self.data_dir = data_dir
         self.warehouse = warehouse or Warehouse(spark)
         self._built: set[str] = set()
+        self._due: set[str] = set()
         self._values: dict[str, object] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> "Workspace":
         """The workspace of ``data_dir`` in this Spark application (built once)."""
-        key = (_application_id(spark), data_dir)
+        key = (_application_id(spark), data_dir, spark.conf.get(ROOT_SETTING, None))
         with _LOCK:
             ws = _WORKSPACES.get(key)
             if ws is None or ws.spark is not spark:
@@ -60,10 +68,20 @@ class Workspace:
     def table(self, name: str) -> DataFrame:
         return tables.read_table(self.spark, self.data_dir, name)
 
-    def once(self, step: str, build) -> None:
+    def redo(self, *steps: str) -> None:
+        """Build these steps again when they are next needed."""
+        with _LOCK:
+            self._built.difference_update(steps)
+            self._due.update(steps)
+
+    def once(self, step: str, build, table: str | None = None) -> None:
+        """Run ``build`` unless it ran before or its last ``table`` (named as
+        the step by default) is stored already."""
         with _LOCK:
             if step not in self._built:
-                build()
+                if step in self._due or not self.warehouse.exists(table or step):
+                    build()
+                self._due.discard(step)
                 self._built.add(step)
 
     def recall(self, key):
@@ -98,7 +116,8 @@ class Workspace:
         """Bulk load: reload shipments and demand signals, write rejects."""
 
         def build():
-            result = ingest.bulk_load(self.raw(), self.suppliers())
+            checked = self.warehouse.overwrite(ingest.checked_lines(self.raw(), self.suppliers()), "checked_lines")
+            result = ingest.bulk_load(checked)
             now = F.current_timestamp()
             self.warehouse.overwrite(result.shipments.withColumn("created_at", now), "shipments")
             demand = result.demand_signals.select(
@@ -114,7 +133,7 @@ class Workspace:
             )
             self.warehouse.overwrite(counts, "load_counts")
 
-        self.once("bulk_load", build)
+        self.once("bulk_load", build, "load_counts")
         return ingest.LoadResult(
             shipments=self.warehouse.read("shipments"),
             demand_signals=self.warehouse.read("demand_signals"),
@@ -141,7 +160,7 @@ class Workspace:
             self.warehouse.overwrite(fitted.category_codes, "category_codes")
             self._values["bulk_threshold"] = fitted.bulk_threshold
 
-        self.once("lookups", build)
+        self.once("lookups", build, "category_codes")
         if "bulk_threshold" not in self._values:
             self._values["bulk_threshold"] = feat.bulk_threshold(self.shipments())
         return feat.FeatureLookups(

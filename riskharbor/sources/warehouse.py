@@ -6,18 +6,30 @@ every upstream step.  The folder is taken from the session's
 ``spark.checkpoint.dir`` (a shared file system on a cluster); only when the
 session names none, as in a local run, a fresh local folder is made and set
 as the checkpoint folder.
+
+Tables last as long as one application unless the session setting
+``spark.riskharbor.warehouse`` names a root folder for them.  Replacing a table
+writes a new version beside the old one and then records it, so other jobs
+read either the whole old table or the whole new one.  Old versions stay until
+the owner of the folder removes them.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+ROOT_SETTING = "spark.riskharbor.warehouse"
+VERSIONS_SCHEMA = "name string, version string"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, set to a fresh local one only if unset."""
     folder = spark.conf.get("spark.checkpoint.dir", None)
@@ -38,14 +50,34 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class Warehouse:
-    """A set of named Parquet tables under one root folder."""
+    """A set of named Parquet tables under one root folder: ``root``, else the
+    one that the session names, else a fresh one.  An instance sees the
+    versions that were current when it first looked, and its own."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
+        root = root or spark.conf.get(ROOT_SETTING, None)
         self.root = (root or f"{shared_folder(spark)}/riskharbor/run-{uuid.uuid4().hex}").rstrip("/")
+        # a fresh folder holds no versions yet
+        self._versions: dict[str, str] | None = None if root else {}
+
+    def within(self, name: str) -> "Warehouse":
+        """A warehouse of its own in a folder of this one."""
+        return Warehouse(self.spark, f"{self.root}/{name}")
+
+    def _current_versions(self) -> dict[str, str]:
+        if self._versions is None:
+            log = self.spark.read.schema(VERSIONS_SCHEMA).option("recursiveFileLookup", "true")
+            try:
+                latest = log.parquet(f"{self.root}/table_versions").groupBy("name").agg(F.max("version")).collect()
+            except AnalysisException:  # no table was replaced here yet
+                latest = []
+            self._versions = dict(map(tuple, latest))
+        return self._versions
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """Folder of the table's current version."""
+        return f"{self.root}/{name}/{self._current_versions().get(name, 'first')}"
 
     def exists(self, name: str) -> bool:
         """True when the table's folder exists (it may hold no rows)."""
@@ -70,10 +102,12 @@ class Warehouse:
 
     def overwrite(self, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
         """Replace the table with ``df`` and return the stored rows."""
-        w = df.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(partition_by)
-        w.parquet(self.path(name))
+        versions = self._current_versions()
+        version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(f"{self.root}/{name}/{version}", partitionBy=partition_by)
+        entry = self.spark.createDataFrame([(name, version)], VERSIONS_SCHEMA)
+        entry.coalesce(1).write.parquet(f"{self.root}/table_versions/{version}")
+        versions[name] = version
         return self.read(name)
 
     def overwrite_partitions(self, df: DataFrame, name: str, partition_by: str) -> None:

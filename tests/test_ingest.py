@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from riskharbor.operators import ingest
 from riskharbor.sources.tables import first_lines
+from riskharbor.sources.warehouse import Warehouse
 from tests.rows import raw_lines
 
 
@@ -57,7 +58,7 @@ def test_bulk_load_rejects_and_first_line_wins(spark):
         ],
     )
     suppliers = ingest.build_suppliers(raw)
-    result = ingest.bulk_load(raw, suppliers)
+    result = ingest.bulk_load(ingest.checked_lines(raw, suppliers))
     ships = {r["shipment_id"]: r for r in result.shipments.collect()}
     assert set(ships) == {"A", "D"}
     assert ships["A"]["quantity"] == 1
@@ -87,10 +88,18 @@ def test_check_constraints_reasons_in_order(spark):
     ]
 
 
-def test_merge_inserts_only_absent_ids(spark):
-    raw = raw_lines(spark, [(1, {"order_item_id": "A", "order_item_quantity": "5"}), (2, {"order_item_id": "B"})])
+def test_merge_inserts_only_absent_ids(spark, tmp_path):
+    lines = [
+        (1, {"order_item_id": "A", "order_item_quantity": "5"}),
+        (4, {"order_item_id": "B", "order_item_quantity": "7"}),
+        (2, {"order_item_id": "B"}),
+    ]
+    candidates = ingest.first_shipments(ingest.to_shipments(ingest.clean_events(raw_lines(spark, lines))))
     existing = ingest.to_shipments(ingest.clean_events(raw_lines(spark, [(9, {"order_item_id": "A"})]))).drop("line_no")
-    merged = ingest.merge_new_shipments(existing, ingest.to_shipments(ingest.clean_events(raw)))
+    stored = Warehouse(spark, str(tmp_path / "wh"))
+    stored.overwrite(existing.withColumn("source", F.lit("existing")), "shipments")
+    for _ in range(2):
+        merged = stored.insert_if_absent(candidates.withColumn("source", F.lit("new")), "shipments", "shipment_id")
     got = sorted((r["shipment_id"], r["source"], r["quantity"]) for r in merged.collect())
     assert got == [("A", "existing", 1), ("B", "new", 1)]
 

@@ -14,7 +14,7 @@ def plan_text(df):
 
 def test_bulk_load_prunes_columns_and_pushes_filters(spark, sf0001):
     raw = tables.read_order_lines(spark, sf0001)
-    result = ingest.bulk_load(raw, ingest.build_suppliers(raw))
+    result = ingest.bulk_load(ingest.checked_lines(raw, ingest.build_suppliers(raw)))
     plan = plan_text(result.shipments)
     assert "product_image" not in plan and "customer_street" not in plan
     assert "PushedFilters: [IsNotNull(order_country)" in plan
@@ -24,7 +24,7 @@ def test_bulk_load_prunes_columns_and_pushes_filters(spark, sf0001):
 def test_feature_store_joins_lookups_without_python(spark, sf0001):
     raw = tables.read_order_lines(spark, sf0001)
     sup = ingest.build_suppliers(raw)
-    enriched = feat.enrich_shipments(ingest.bulk_load(raw, sup).shipments, sup)
+    enriched = feat.enrich_shipments(ingest.bulk_load(ingest.checked_lines(raw, sup)).shipments, sup)
     store = feat.feature_store(feat.shipment_features(enriched))
     plan = plan_text(store)
     assert "Expand" in plan  # the three group statistics share one grouping-sets aggregation
@@ -34,7 +34,7 @@ def test_feature_store_joins_lookups_without_python(spark, sf0001):
 def test_reports_read_only_needed_columns(spark, sf0001, tmp_path, capsys):
     raw = tables.read_order_lines(spark, sf0001)
     sup = ingest.build_suppliers(raw)
-    enriched = feat.enrich_shipments(ingest.bulk_load(raw, sup).shipments, sup)
+    enriched = feat.enrich_shipments(ingest.bulk_load(ingest.checked_lines(raw, sup)).shipments, sup)
     path = os.path.join(str(tmp_path), "store")
     feat.feature_store(feat.shipment_features(enriched)).write.parquet(path)
     capsys.readouterr()
