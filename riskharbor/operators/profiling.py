@@ -102,7 +102,7 @@ def histogram(spark: SparkSession, values: DataFrame, col: str, bins: int) -> Da
         (F.lit(a) + F.col("id") * F.lit(width)).alias("upper"),
     )
     return (
-        counts.join(F.broadcast(frame), on="bin", how="right")
+        counts.join(frame, on="bin", how="right")
         .select("bin", "lower", "upper", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"))
         .orderBy("bin")
     )
@@ -128,13 +128,13 @@ def reliability_histogram(spark: SparkSession, enriched: DataFrame, bins: int =
 def delay_box_stats(shipments: DataFrame, group: str = "status", col: str = "delay_days") -> DataFrame:
     """Per group: quartiles, whiskers within 1.5 IQR and the outlier count.
 
-    Two aggregations: quartiles per group, then (after joining the small
-    quartile table back) the whiskers and outliers.
+    Everything comes from the rows counted per group and value, combined
+    before the shuffle, so a group with most of the rows stays small.
     """
     d = F.col(col)
-    rows = shipments.filter(d.isNotNull()).select(group, d.alias("d"))
+    rows = shipments.filter(d.isNotNull()).groupBy(group, d.alias("d")).agg(_count().alias("rows"))
     q = rows.groupBy(group).agg(
-        _count().alias("n"), F.percentile(F.col("d").cast("double"), [0.25, 0.5, 0.75]).alias("_q")
+        F.sum("rows").alias("n"), F.percentile(F.col("d").cast("double"), [0.25, 0.5, 0.75], F.col("rows")).alias("_q")
     ).select(
         group,
         "n",
@@ -149,7 +149,7 @@ def delay_box_stats(shipments: DataFrame, group: str = "status", col: str = "del
     w = joined.groupBy(group).agg(
         F.min(F.when(inside, F.col("d"))).alias("lower_whisker"),
         F.max(F.when(inside, F.col("d"))).alias("upper_whisker"),
-        F.count_if(~inside).alias("outliers"),
+        F.sum(F.when(inside, 0).otherwise(F.col("rows"))).alias("outliers"),
     )
     return q.join(w, on=group, how="inner").select(
         group,

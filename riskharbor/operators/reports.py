@@ -230,9 +230,7 @@ def high_risk_alerts(features: DataFrame, suppliers: DataFrame, limit: int = 100
     order = [F.col("supplier_composite_risk").desc_nulls_first(), F.col("shipment_id")]
     top = ranked(flagged, order, limit)
     names = suppliers.select("supplier_id", "supplier_name")
-    # right outer join with the limited side broadcast: the build side holds
-    # at most ``limit`` rows, whatever the size of the suppliers table
-    return names.join(F.broadcast(top), on="supplier_id", how="right").select(
+    return top.join(names, on="supplier_id", how="left").select(
         "rank",
         "shipment_id",
         "supplier_id",

@@ -2,9 +2,10 @@
 reach the Parquet scan, and no row-at-a-time Python runs in the batch chain."""
 
 import os
+import re
 
 from riskharbor.operators import features as feat
-from riskharbor.operators import ingest, reports
+from riskharbor.operators import ingest, profiling, reports
 from riskharbor.sources import tables
 
 
@@ -42,3 +43,15 @@ def test_reports_read_only_needed_columns(spark, sf0001, tmp_path, capsys):
     plan = capsys.readouterr().out
     read = plan[plan.index("ReadSchema"):].split("\n")[0]
     assert "quantity_log" not in read and "country_risk_score" in read
+
+
+def test_box_stats_count_values_before_the_shuffle(spark):
+    rows = spark.range(1000).selectExpr("concat('late', id div 1000) as status", "cast(id % 5 as int) as delay_days")
+    plan = plan_text(profiling.delay_box_stats(rows))
+    # shipments are counted before they are exchanged, by status and delay together
+    lowest = plan[plan.rindex("Exchange hashpartitioning("):]
+    assert re.match(r"Exchange hashpartitioning\(\w+#\d+, \w+#\d+, ", lowest) and "partial_count" in lowest
+    assert profiling.delay_box_stats(rows).first().asDict() == {
+        "status": "late0", "n": 1000, "q1": 1.0, "median": 2.0, "q3": 3.0,
+        "lower_whisker": 0, "upper_whisker": 4, "outliers": 0,
+    }
