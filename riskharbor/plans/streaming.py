@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from riskharbor.functions import risk_label, round_even
 from riskharbor.operators import features as feat
-from riskharbor.operators import ingest, training
+from riskharbor.operators import training
 from riskharbor.operators.binned_trees import BinnedTrees
 from riskharbor.plans.modeling import trained_model
 from riskharbor.plans.workspace import Workspace
+from riskharbor.sources import tables
 from riskharbor.sources.warehouse import Warehouse, shared_folder
 from riskharbor.streaming import events
 from riskharbor.streaming import ingest as consumer
@@ -53,16 +54,14 @@ def dedupe_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _consume(ws: Workspace, name: str, scorer=None) -> Warehouse:
-    """Land the topic's messages as files and run the consumer over them once."""
+    """Run the consumer once over the messages present."""
 
     def build():
         # each application reads the topic from its start, so it needs tables of its own
         wh = Warehouse(ws.spark, f"{shared_folder(ws.spark)}/riskharbor/{name}-{uuid.uuid4().hex}")
-        folder = wh.path("landing")
-        consumer.land_messages(ws.table("order_messages"), folder)
-        tables = consumer.StreamTables(warehouse=wh, suppliers=ws.suppliers(), scorer=scorer)
-        stream = consumer.message_stream(ws.spark, folder)
-        consumer.run_consumer(stream, tables, wh.path("_checkpoint"))
+        target = consumer.StreamTables(warehouse=wh, suppliers=ws.suppliers(), scorer=scorer)
+        stream = consumer.message_stream(ws.spark, tables.table_path(ws.data_dir, "order_messages"))
+        consumer.run_consumer(stream, target, wh.path("_checkpoint"))
         ws.remember(name, wh)
 
     ws.once(name, build)
@@ -78,13 +77,13 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_demand_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand signals written by the stream consumer, one per valid message."""
     wh = _consume(Workspace.of(spark, data_dir), "stream")
-    return consumer.read_table(wh, consumer.DEMAND).select("offset", *ingest.DEMAND_COLUMNS)
+    return consumer.demand_signals(wh)
 
 
 def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dead-letter table of the stream consumer."""
     wh = _consume(Workspace.of(spark, data_dir), "stream")
-    return consumer.read_table(wh, consumer.REJECTS).select("offset", "msg_key", "msg_value", "reason")
+    return consumer.rejects(wh)
 
 
 def stream_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:

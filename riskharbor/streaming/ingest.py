@@ -1,15 +1,14 @@
 """Structured Streaming consumer: event messages to shipments, demand signals
 and a dead-letter table.
 
-Each micro-batch is decoded and validated once, then written with
-``foreachBatch`` into partitions named by the batch id, overwriting only that
-partition.  A retried batch therefore rewrites the same rows and adds
-nothing, and the checkpoint lets a restarted query resume after the last
-committed batch.  The shipments table keeps, per shipment id, the valid
-message with the smallest offset: each batch stores its own first delivery of
-an id unless an earlier batch already stored one with a smaller offset, and
-readers take the smallest stored offset per id.  (Parquet has no cross-table
-transaction, so a reader may briefly see one table a batch ahead.)
+Each micro-batch is decoded, checked and stored by a single write, into the
+partition of the accepted and rejected messages that carries its batch id.
+Shipments, demand signals and rejects are read from that one table, so what a
+message adds appears together or not at all.  A retried batch replaces its own
+partition and adds nothing, and the checkpoint lets a restarted query resume
+after the last committed batch.  A shipment id delivered more than once takes
+the fields of its valid message with the smallest offset; this is settled when
+the shipments are read, so a batch never looks at what is stored already.
 """
 
 from __future__ import annotations
@@ -35,20 +34,17 @@ MESSAGE_SCHEMA = T.StructType(
         T.StructField("broker_ts", T.TimestampType()),
     ]
 )
-SHIPMENTS = "stream_shipments"
-DEMAND = "stream_demand_signals"
-REJECTS = "stream_rejects"
+MESSAGES = "stream_messages"
 SCORES = "stream_scores"
 SCHEMAS = {
-    DEMAND: "offset bigint, product_category string, region string, demand_quantity int, signal_date date, "
-    "batch_id bigint",
-    SHIPMENTS: "offset bigint, shipment_id string, supplier_id string, origin_country string, "
-    "destination_country string, product_category string, quantity int, scheduled_date date, "
-    "actual_date date, delay_days int, status string, transport_mode string, batch_id bigint",
-    REJECTS: "offset bigint, msg_key string, msg_value string, reason string, batch_id bigint",
+    MESSAGES: "offset bigint, msg_key string, msg_value string, reason string, region string, "
+    "shipment_id string, supplier_id string, origin_country string, destination_country string, "
+    "product_category string, quantity int, scheduled_date date, actual_date date, delay_days int, "
+    "status string, transport_mode string, batch_id bigint",
     SCORES: "shipment_id string, offset bigint, late_probability double, predicted_late boolean, "
     "risk_score double, risk_label string, batch_id bigint",
 }
+BATCH_BYTES = 16 << 30
 
 
 def read_table(warehouse: Warehouse, name: str) -> DataFrame:
@@ -56,28 +52,12 @@ def read_table(warehouse: Warehouse, name: str) -> DataFrame:
     return warehouse.read(name, SCHEMAS[name])
 
 
-def land_messages(messages: DataFrame, folder: str, files: int = 4) -> str:
-    """Write messages as about ``files`` Parquet files, each holding a range
-    of offsets in offset order, as a file-based stand-in for the topic; one
-    range-partitioned write, so the messages are scanned once.  The
-    consumer's result does not depend on the order the files are read in.
-    Returns the folder."""
-    cols = [f.name for f in MESSAGE_SCHEMA.fields]
-    (
-        messages.select(*cols)
-        .repartitionByRange(files, "offset")
-        .sortWithinPartitions("offset")
-        .write.mode("overwrite")
-        .parquet(folder)
-    )
-    return folder
-
-
-def message_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1,
+def message_stream(spark: SparkSession, source: str, batch_bytes: int = BATCH_BYTES,
                    kafka_options: dict | None = None) -> DataFrame:
     """A streaming DataFrame of raw messages from the earliest position:
-    Kafka when ``kafka_options`` are given, otherwise Parquet files under
-    ``source`` with the fixed message schema."""
+    Kafka when ``kafka_options`` are given, otherwise the Parquet file or
+    folder ``source`` with the fixed message schema.  A micro-batch takes whole
+    files, one at least, up to ``batch_bytes``."""
     if kafka_options:
         raw = spark.readStream.format("kafka").options(startingOffsets="earliest", **kafka_options).load()
         return raw.select(
@@ -90,7 +70,7 @@ def message_stream(spark: SparkSession, source: str, max_files_per_trigger: int
         )
     return (
         spark.readStream.schema(MESSAGE_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxBytesPerTrigger", batch_bytes)
         .option("recursiveFileLookup", "true")
         .parquet(source)
     )
@@ -105,53 +85,25 @@ class StreamTables:
     scorer: Callable[[DataFrame], DataFrame] | None = None
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Decode, validate and write one micro-batch (idempotent per batch id)."""
-        wh = self.warehouse
-        checked = events.checked_events(events.decode_messages(batch), self.suppliers).persist()
-        try:
-            valid = checked.filter(F.col("valid"))
-            demand = valid.select(
-                "offset",
-                "product_category",
-                "region",
-                F.col("quantity").alias("demand_quantity"),
-                F.col("scheduled_date").alias("signal_date"),
-                F.lit(batch_id).cast("long").alias("batch_id"),
-            )
-            wh.overwrite_partitions(demand, DEMAND, "batch_id")
-
-            first = ingest.first_per_key(valid, "shipment_id", "offset", ("offset",) + ingest.SHIPMENT_COLUMNS)
-            # only stored rows of ids in this batch matter: the semi-join keeps the
-            # lookup proportional to the batch, not to the whole stored history
-            earlier = (
-                read_table(wh, SHIPMENTS)
-                .filter(F.col("batch_id") < batch_id)
-                .join(first.select("shipment_id"), on="shipment_id", how="left_semi")
-                .groupBy("shipment_id")
-                .agg(F.min("offset").alias("_stored"))
-            )
-            first = first.join(earlier, on="shipment_id", how="left").filter(
-                F.col("_stored").isNull() | (F.col("offset") < F.col("_stored"))
-            ).drop("_stored")
-            new = first.select("offset", *ingest.SHIPMENT_COLUMNS, F.lit(batch_id).cast("long").alias("batch_id"))
-            wh.overwrite_partitions(new, SHIPMENTS, "batch_id")
-
-            rejects = checked.filter(~F.col("valid")).select(
-                "offset", "msg_key", "msg_value", "reason", F.lit(batch_id).cast("long").alias("batch_id")
-            )
-            wh.overwrite_partitions(rejects, REJECTS, "batch_id")
-
-            if self.scorer is not None:
-                inserted = read_table(wh, SHIPMENTS).filter(F.col("batch_id") == batch_id).drop("batch_id")
-                scored = self.scorer(inserted).withColumn("batch_id", F.lit(batch_id).cast("long"))
-                wh.overwrite_partitions(scored, SCORES, "batch_id")
-        finally:
-            checked.unpersist()
+        """Decode, check and store one micro-batch (idempotent per batch id)."""
+        checked = events.checked_events(events.decode_messages(batch), self.suppliers)
+        # an accepted message is kept by its fields; its text would double the table
+        text = F.when(~F.col("valid"), F.col("msg_value")).alias("msg_value")
+        stored = checked.select(
+            "offset", "msg_key", text, "reason", "region", *ingest.SHIPMENT_COLUMNS,
+            F.lit(batch_id).cast("long").alias("batch_id"),
+        )
+        self.warehouse.overwrite_partitions(stored, MESSAGES, "batch_id")
+
+        if self.scorer is not None:
+            arrived = accepted(self.warehouse).filter(F.col("batch_id") == batch_id)
+            scored = self.scorer(first_deliveries(arrived)).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            self.warehouse.overwrite_partitions(scored, SCORES, "batch_id")
 
     def ensure(self) -> None:
         """Create the output tables empty, so readers find them before any batch."""
         spark = self.suppliers.sparkSession
-        names = [DEMAND, SHIPMENTS, REJECTS] + ([SCORES] if self.scorer is not None else [])
+        names = [MESSAGES] + ([SCORES] if self.scorer is not None else [])
         for name in names:
             ddl = SCHEMAS[name]
             if not self.warehouse.exists(name):
@@ -172,19 +124,47 @@ def run_consumer(stream: DataFrame, tables: StreamTables, checkpoint: str, avail
     return query
 
 
+def accepted(warehouse: Warehouse) -> DataFrame:
+    """The stored valid messages."""
+    return read_table(warehouse, MESSAGES).filter(F.col("reason").isNull())
+
+
+def first_deliveries(messages: DataFrame) -> DataFrame:
+    """Per shipment id, the shipment of the message with the smallest offset."""
+    return ingest.first_per_key(messages, "shipment_id", "offset", ("offset",) + ingest.SHIPMENT_COLUMNS)
+
+
 def final_shipments(warehouse: Warehouse) -> DataFrame:
-    """One row per shipment id: the stored row with the smallest offset."""
-    stored = read_table(warehouse, SHIPMENTS).drop("batch_id")
-    return ingest.first_per_key(stored, "shipment_id", "offset", ("offset",) + ingest.SHIPMENT_COLUMNS)
+    """The shipments table: one row per shipment id, from its first valid message."""
+    return first_deliveries(accepted(warehouse))
+
+
+def demand_signals(warehouse: Warehouse) -> DataFrame:
+    """The demand table: one signal per valid message, redeliveries included."""
+    return accepted(warehouse).select(
+        "offset",
+        "product_category",
+        "region",
+        F.col("quantity").alias("demand_quantity"),
+        F.col("scheduled_date").alias("signal_date"),
+    )
+
+
+def rejects(warehouse: Warehouse) -> DataFrame:
+    """The dead-letter table: each rejected message with its reason."""
+    rejected = read_table(warehouse, MESSAGES).filter(F.col("reason").isNotNull())
+    return rejected.select("offset", "msg_key", "msg_value", "reason")
 
 
 def ingest_counts(warehouse: Warehouse) -> DataFrame:
     """Processed (valid), inserted, duplicate and failed message counts."""
-    processed = read_table(warehouse, DEMAND).agg(F.count(F.lit(1)).alias("processed")).withColumn("_k", F.lit(1))
-    inserted = final_shipments(warehouse).agg(F.count(F.lit(1)).alias("shipments_inserted")).withColumn("_k", F.lit(1))
-    failed = read_table(warehouse, REJECTS).agg(F.count(F.lit(1)).alias("failed")).withColumn("_k", F.lit(1))
-    joined = processed.join(inserted, "_k").join(failed, "_k")
-    return joined.select(
+    valid = F.col("reason").isNull()
+    counts = read_table(warehouse, MESSAGES).agg(
+        F.count_if(valid).alias("processed"),
+        F.countDistinct(F.when(valid, F.col("shipment_id"))).alias("shipments_inserted"),
+        F.count_if(~valid).alias("failed"),
+    )
+    return counts.select(
         "processed",
         "shipments_inserted",
         (F.col("processed") - F.col("shipments_inserted")).alias("duplicate_shipments"),

@@ -2,6 +2,7 @@ import datetime as dt
 import json
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from riskharbor.sources.warehouse import Warehouse
@@ -60,9 +61,14 @@ def test_decode_reads_fields_by_kind(spark):
     assert got[2]["order_id"] is None
 
 
+def land(messages, folder, files):
+    """Write the messages as ``files`` files, each holding a range of offsets."""
+    messages.repartitionByRange(files, "offset").write.parquet(folder)
+
+
 def _run(spark, landing_batches, wh, checkpoint):
     for folder in landing_batches:
-        stream = consumer.message_stream(spark, folder)
+        stream = consumer.message_stream(spark, folder, batch_bytes=1)  # one file per batch
         consumer.run_consumer(stream, consumer.StreamTables(wh, suppliers(spark)), checkpoint)
 
 
@@ -71,11 +77,11 @@ def test_redelivery_malformed_and_unknown_supplier(spark):
     values = [json.dumps(EVENT), json.dumps(EVENT), '{"order_id"= "x"}', json.dumps({**EVENT, "order_item_id": "9", "order_country": "Nowhere"})]
     root = tempfile.mkdtemp(prefix="stream-test-")
     wh = Warehouse(spark, f"{root}/wh")
-    consumer.land_messages(messages(spark, values), f"{root}/landing", files=2)
+    land(messages(spark, values), f"{root}/landing", files=2)
     _run(spark, [f"{root}/landing"], wh, f"{root}/ckpt")
     assert consumer.final_shipments(wh).count() == 1
-    assert consumer.read_table(wh, consumer.DEMAND).count() == 2
-    rejects = sorted(r["reason"] for r in consumer.read_table(wh, consumer.REJECTS).collect())
+    assert consumer.demand_signals(wh).count() == 2
+    rejects = sorted(r["reason"] for r in consumer.rejects(wh).collect())
     assert rejects == ["malformed", "unknown_supplier"]
     c = consumer.ingest_counts(wh).first()
     assert (c["processed"], c["shipments_inserted"], c["duplicate_shipments"], c["failed"]) == (2, 1, 1, 2)
@@ -88,25 +94,21 @@ def test_restart_resumes_and_matches_one_run(spark):
         values.append(json.dumps(e) if i != 5 else "not json")
     msgs = messages(spark, values)
     root = tempfile.mkdtemp(prefix="stream-test-")
-    consumer.land_messages(msgs, f"{root}/all", files=4)
+    land(msgs, f"{root}/all", files=4)
 
     one = Warehouse(spark, f"{root}/one")
     _run(spark, [f"{root}/all"], one, f"{root}/ckpt-one")
 
     two = Warehouse(spark, f"{root}/two")
     landing = f"{root}/growing"
-    consumer.land_messages(msgs.filter(F.col("offset") < 6), landing + "/first", files=2)
+    land(msgs.filter(F.col("offset") < 6), landing + "/first", files=2)
     _run(spark, [landing], two, f"{root}/ckpt-two")
-    consumer.land_messages(msgs.filter(F.col("offset") >= 6), landing + "/second", files=2)
+    land(msgs.filter(F.col("offset") >= 6), landing + "/second", files=2)
     _run(spark, [landing], two, f"{root}/ckpt-two")
 
-    def rows(wh, name):
-        return sorted(tuple(r) for r in consumer.read_table(wh, name).drop("batch_id").collect())
-
-    assert sorted(tuple(r) for r in consumer.final_shipments(one).collect()) == sorted(
-        tuple(r) for r in consumer.final_shipments(two).collect())
-    assert rows(one, consumer.DEMAND) == rows(two, consumer.DEMAND)
-    assert rows(one, consumer.REJECTS) == rows(two, consumer.REJECTS)
+    for table in (consumer.final_shipments, consumer.demand_signals, consumer.rejects):
+        assert sorted(map(tuple, table(one).collect())) == sorted(map(tuple, table(two).collect()))
+    assert consumer.read_table(one, consumer.MESSAGES).select("batch_id").distinct().count() == 4
     first = {r["shipment_id"]: r["offset"] for r in consumer.final_shipments(one).collect()}
     # item 105 only arrives at offset 5, which is not JSON, so it is never stored
     assert first == {"100": 0, "101": 1, "102": 2, "103": 3, "104": 4, "106": 6}
@@ -120,7 +122,7 @@ def test_retried_batch_adds_nothing(spark):
     batch = messages(spark, [json.dumps(EVENT), json.dumps({**EVENT, "order_item_id": "2"})])
     tables.process_batch(batch, 0)
     tables.process_batch(batch, 0)
-    assert consumer.read_table(wh, consumer.DEMAND).count() == 2
+    assert consumer.demand_signals(wh).count() == 2
     assert consumer.final_shipments(wh).count() == 2
     later = messages(spark, [json.dumps(EVENT)]).withColumn("offset", F.lit(50).cast("long"))
     tables.process_batch(later, 1)
@@ -128,6 +130,26 @@ def test_retried_batch_adds_nothing(spark):
     assert consumer.ingest_counts(wh).first()["duplicate_shipments"] == 1
 
 
+def test_failed_write_leaves_no_half_stored_message(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    wh = Warehouse(spark, f"{root}/wh")
+    tables = consumer.StreamTables(wh, suppliers(spark), scorer=lambda shipments: 1 / 0)
+    tables.ensure()
+    # a made-up scorer that fails after the messages were stored
+    batch = messages(spark, [json.dumps(EVENT), "not json"])
+    with pytest.raises(ZeroDivisionError):
+        tables.process_batch(batch, 0)
+    assert (consumer.final_shipments(wh).count(), consumer.demand_signals(wh).count(), consumer.rejects(wh).count()) == (1, 1, 1)
+
+    def stop(*args):
+        raise OSError("made-up failure")
+
+    monkeypatch.setattr(Warehouse, "overwrite_partitions", stop)
+    with pytest.raises(OSError):
+        tables.process_batch(messages(spark, [json.dumps({**EVENT, "order_item_id": "2"})]), 1)
+    assert (consumer.final_shipments(wh).count(), consumer.demand_signals(wh).count(), consumer.rejects(wh).count()) == (1, 1, 1)
+
+
 def test_published_events_decode_to_the_same_values(spark):
     from riskharbor.operators import ingest
     from tests.rows import raw_lines
