@@ -30,7 +30,7 @@ from riskharbor.functions.risk import (
     risk_band,
     recommended_action,
 )
-from riskharbor.functions.calendar import week_ending_sunday, calendar_parts
+from riskharbor.functions.calendar import calendar_parts, utc_date, week_ending_sunday
 
 __all__ = [
     "is_missing",
@@ -55,4 +55,5 @@ __all__ = [
     "recommended_action",
     "week_ending_sunday",
     "calendar_parts",
+    "utc_date",
 ]

@@ -32,3 +32,8 @@ def calendar_parts(d) -> dict:
         "is_month_end": F.coalesce((F.dayofmonth(d) >= 25).cast("int"), F.lit(0)),
         "is_q4": F.coalesce((F.quarter(d) == 4).cast("int"), F.lit(0)),
     }
+
+
+def utc_date(ts) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))

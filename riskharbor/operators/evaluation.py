@@ -73,30 +73,57 @@ def classification_metrics(scored: DataFrame, score: str, label: str, threshold:
 
     Undefined precision, recall or F1 count as 0.
     """
+    counts = _ranked_scores(scored, score, label).agg(*_outcome_counts(threshold))
+    return counts.select(*_metric_columns(dp))
+
+
+def _outcome_counts(threshold: float) -> list:
+    """Confusion counts and ROC AUC as aggregates over ranked scores."""
     above = F.col("s") > threshold
 
     def total_of(count: str, where):
         return F.coalesce(F.sum(F.when(where, F.col(count))), F.lit(0)).cast("double")
 
-    counts = _ranked_scores(scored, score, label).agg(
+    return [
         total_of("pos", above).alias("tp"),
         total_of("neg", above).alias("fp"),
         total_of("neg", ~above).alias("tn"),
         total_of("pos", ~above).alias("fn"),
         _auc().alias("roc_auc"),
-    )
+    ]
+
+
+def _metric_columns(dp: int) -> list:
+    """The five metrics from the columns of ``_outcome_counts``."""
     tp, fp, tn, fn = (F.col(x) for x in ("tp", "fp", "tn", "fn"))
     precision = _ratio(tp, tp + fp)
     recall = _ratio(tp, tp + fn)
     f1 = F.when(precision + recall > 0, F.lit(2.0) * precision * recall / (precision + recall)).otherwise(0.0)
     total = tp + fp + tn + fn
-    return counts.select(
+    return [
         round_even(F.when(total > 0, (tp + tn) / total), dp).alias("accuracy"),
         round_even(precision, dp).alias("precision"),
         round_even(recall, dp).alias("recall"),
         round_even(f1, dp).alias("f1"),
         round_even(F.col("roc_auc"), dp).alias("roc_auc"),
+    ]
+
+
+def metrics_by_group(scored: DataFrame, group: str, score: str, label: str, threshold: float = 0.5, dp: int = 4) -> DataFrame:
+    """Per value of ``group``: ``rows``, ``positives`` and the metrics of
+    ``classification_metrics``.
+
+    ``score`` must have few distinct values, such as probabilities of four
+    decimals: each group's are ranked in one task, after counting their rows."""
+    per_score = scored.groupBy(group, F.col(score).cast("double").alias("s")).agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")
+    )
+    below = Window.partitionBy(group).orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = per_score.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
+    counts = ranked.groupBy(group).agg(
+        F.sum(F.col("pos") + F.col("neg")).alias("rows"), F.sum("pos").alias("positives"), *_outcome_counts(threshold)
     )
+    return counts.select(group, "rows", "positives", *_metric_columns(dp))
 
 
 def confusion_matrix(scored: DataFrame, label: str, predicted: str) -> DataFrame:

@@ -217,6 +217,20 @@ def suppliers_above_risk(summary: DataFrame, min_risk: float = 0.5) -> DataFrame
     )
 
 
+def _alerting():
+    """The rule that raises an alert for a shipment."""
+    return (F.col("supplier_composite_risk") > ALERT_COMPOSITE) | (F.col("transport_risk_score") == FIRST_CLASS_SCORE)
+
+
+def shipment_alerts(features: DataFrame) -> DataFrame:
+    """Every shipment that raises an alert, with its ``offset`` on the stream."""
+    score = _percent_half_up("supplier_composite_risk", 1)
+    return features.filter(_alerting()).select(
+        "shipment_id", "offset", "supplier_id", "transport_mode", "transport_risk_score",
+        score.alias("risk_score"), severity(score).alias("severity"),
+    )
+
+
 def high_risk_alerts(features: DataFrame, suppliers: DataFrame, limit: int = 100) -> DataFrame:
     """Shipments with composite risk above 0.65 or first-class transport,
     highest composite first; the first ``limit`` with names and route.
@@ -224,9 +238,7 @@ def high_risk_alerts(features: DataFrame, suppliers: DataFrame, limit: int = 100
     The top-k is taken before the supplier names are joined, so the join
     sees at most ``limit`` rows.
     """
-    flagged = features.filter(
-        (F.col("supplier_composite_risk") > ALERT_COMPOSITE) | (F.col("transport_risk_score") == FIRST_CLASS_SCORE)
-    )
+    flagged = features.filter(_alerting())
     order = [F.col("supplier_composite_risk").desc_nulls_first(), F.col("shipment_id")]
     top = ranked(flagged, order, limit)
     names = suppliers.select("supplier_id", "supplier_name")

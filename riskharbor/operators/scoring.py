@@ -11,7 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskharbor.functions import MODES, recommended_action, risk_label, round_even, transport_score
+from riskharbor.functions import (
+    MODES,
+    recommended_action,
+    risk_label,
+    round_even,
+    transport_score,
+    utc_date,
+    week_ending_sunday,
+)
 from riskharbor.functions.risk import mode_column
 from riskharbor.operators.features import INT_FEATURES, MODEL_FEATURES
 
@@ -34,6 +42,7 @@ FEATURE_RANGES = {
     "is_q4": (0, 1),
 }
 FLAG_FEATURES = tuple(mode_column(m) for m in MODES)
+BANDS = ("LOW", "MEDIUM", "HIGH", "CRITICAL")
 _INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
@@ -291,3 +300,21 @@ def checked_requests(requests: DataFrame, feature_names: dict[str, str] | None =
         "request_id", "shipment_id", (F.size("reasons") == 0).alias("valid"), "reasons", "has_features",
         *MODEL_FEATURES,
     )
+
+
+def score_drift(scored: DataFrame) -> DataFrame:
+    """Per UTC week of ``received_at``: scored requests, their mean late
+    probability and the share in each risk band."""
+    shares = [F.avg((F.col("risk_label") == band).cast("int")).alias(f"{band.lower()}_share") for band in BANDS]
+    return scored.groupBy(week_ending_sunday(utc_date("received_at")).alias("week_end")).agg(
+        F.count(F.lit(1)).alias("scored_requests"), F.avg("late_probability").alias("mean_late_probability"), *shares
+    )
+
+
+def supplier_scores(scored: DataFrame) -> DataFrame:
+    """Per supplier: shipments, and the mean of their late probabilities as a
+    risk score and band."""
+    means = scored.groupBy("supplier_id").agg(F.count(F.lit(1)).alias("shipments"), F.avg("late_probability").alias("p"))
+    return means.select(
+        "supplier_id", "shipments", round_even(F.col("p") * 100.0, 2).alias("risk_score"), risk_label("p").alias("risk_label")
+    )

@@ -91,3 +91,10 @@ def forecast_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return ws.warehouse.read("demand_forecasts").select(
         "product_category", "forecast_date", "predicted_qty", "lower_bound", "upper_bound"
     )
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error and band coverage of the five-week forecast from every past
+    validation week, to see how far the current one can be trusted."""
+    feats = _series_features(Workspace.of(spark, data_dir))
+    return fc.backtest_errors(fc.past_forecasts(feats), weekly_demand(spark, data_dir))

@@ -10,6 +10,7 @@ same data and settings exists is one trained.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import json
 import threading
@@ -235,3 +236,23 @@ def score_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
         "is_late",
     )
     return ws.warehouse.overwrite(out, "shipment_scores")
+
+
+def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly mean probability and band shares of the scored requests, to
+    notice when the deployed model drifts."""
+    received = Workspace.of(spark, data_dir).table("scoring_requests").select("request_id", "received_at")
+    return scoring.score_drift(score_requests(spark, data_dir).join(received, on="request_id"))
+
+
+def score_suppliers(spark: SparkSession, data_dir: str, scored_at: dt.datetime | None = None) -> DataFrame:
+    """Score every supplier by its shipments and add the scores to the
+    supplier_risk_scores table; a repeated ``scored_at`` adds nothing."""
+    ws = Workspace.of(spark, data_dir)
+    when = F.lit(scored_at or dt.datetime.now(dt.timezone.utc))
+    owners = ws.feature_store().select("shipment_id", "supplier_id")
+    scores = scoring.supplier_scores(score_feature_store(spark, data_dir).join(owners, on="shipment_id"))
+    score_id = F.concat_ws("@", "supplier_id", F.unix_micros(when).cast("string"))
+    rows = scores.select(score_id.alias("score_id"), "*", when.alias("scored_at"))
+    stored = ws.warehouse.insert_if_absent(rows, "supplier_risk_scores", "score_id")
+    return stored.filter(F.col("scored_at") == when).drop("score_id")

@@ -8,9 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskharbor.functions import risk_label, round_even
+from riskharbor.functions import risk_label, round_even, utc_date, week_ending_sunday
 from riskharbor.operators import features as feat
-from riskharbor.operators import training
+from riskharbor.operators import evaluation, reports, training
 from riskharbor.operators.binned_trees import BinnedTrees
 from riskharbor.plans.modeling import trained_model
 from riskharbor.plans.workspace import Workspace
@@ -53,13 +53,13 @@ def dedupe_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.first_deliveries(events.decode_messages(messages))
 
 
-def _consume(ws: Workspace, name: str, scorer=None) -> Warehouse:
+def _consume(ws: Workspace, name: str, derived=None) -> Warehouse:
     """Run the consumer once over the messages present."""
 
     def build():
         # each application reads the topic from its start, so it needs tables of its own
         wh = Warehouse(ws.spark, f"{shared_folder(ws.spark)}/riskharbor/{name}-{uuid.uuid4().hex}")
-        target = consumer.StreamTables(warehouse=wh, suppliers=ws.suppliers(), scorer=scorer)
+        target = consumer.StreamTables(warehouse=wh, suppliers=ws.suppliers(), derived=derived or {})
         stream = consumer.message_stream(ws.spark, tables.table_path(ws.data_dir, "order_messages"))
         consumer.run_consumer(stream, target, wh.path("_checkpoint"))
         ws.remember(name, wh)
@@ -91,15 +91,25 @@ def stream_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumer.ingest_counts(_consume(Workspace.of(spark, data_dir), "stream"))
 
 
-def shipment_scorer(ws: Workspace, model: BinnedTrees):
-    """Score new shipments with the store's fitted lookups and the model;
-    groups the store lacks get the prior risk and category code -1."""
+def shipment_features(ws: Workspace):
+    """Give new shipments their features by the store's fitted lookups; groups
+    the store lacks get the prior risk and category code -1."""
     lookups = ws.lookups()
     suppliers = ws.suppliers()
 
-    def score(shipments: DataFrame) -> DataFrame:
+    def derive(shipments: DataFrame) -> DataFrame:
         enriched = feat.enrich_shipments(shipments, suppliers)
-        applied = feat.apply_feature_lookups(feat.label_shipments(enriched), lookups, unseen_prior=feat.PRIOR)
+        return feat.apply_feature_lookups(feat.label_shipments(enriched), lookups, unseen_prior=feat.PRIOR)
+
+    return derive
+
+
+def shipment_scorer(ws: Workspace, model: BinnedTrees):
+    """Score new shipments with the model."""
+    features = shipment_features(ws)
+
+    def score(shipments: DataFrame) -> DataFrame:
+        applied = features(shipments)
         matrix = applied.select("shipment_id", "offset", *feat.fill_zero(applied, feat.MODEL_FEATURES))
         scored = training.late_probability(model, matrix)
         p = F.col("late_probability")
@@ -115,14 +125,51 @@ def shipment_scorer(ws: Workspace, model: BinnedTrees):
     return score
 
 
+def _scored_shipments(ws: Workspace) -> DataFrame:
+    """The stream's final shipments with the scores they got on arrival."""
+    model = trained_model(ws).model
+    wh = _consume(ws, "scored_stream", {consumer.SCORES: shipment_scorer(ws, model)})
+    final = consumer.final_shipments(wh, "broker_ts").select("shipment_id", "offset", "status", "broker_ts")
+    scores = consumer.read_table(wh, consumer.SCORES).drop("batch_id")
+    return final.join(scores, on=["shipment_id", "offset"], how="inner")
+
+
 def stream_score_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the stream and score each new shipment as it arrives; the
     scores of the final shipments."""
-    ws = Workspace.of(spark, data_dir)
-    model = trained_model(ws).model
-    wh = _consume(ws, "scored_stream", scorer=shipment_scorer(ws, model))
-    final = consumer.final_shipments(wh).select("shipment_id", "offset")
-    scores = consumer.read_table(wh, consumer.SCORES).drop("batch_id")
-    return final.join(scores, on=["shipment_id", "offset"], how="inner").select(
+    return _scored_shipments(Workspace.of(spark, data_dir)).select(
         "shipment_id", "late_probability", "predicted_late", "risk_score", "risk_label"
     )
+
+
+def live_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week of arrival, how well the classifier's scores of stream
+    shipments agree with their delivery outcomes."""
+    scored = _scored_shipments(Workspace.of(spark, data_dir)).select(
+        week_ending_sunday(utc_date("broker_ts")).alias("week_end"),
+        "late_probability",
+        F.coalesce(F.col("status") == feat.LATE_STATUS, F.lit(False)).cast("int").alias("late"),
+    )
+    weekly = evaluation.metrics_by_group(scored, "week_end", "late_probability", "late", PROBABILITY_THRESHOLD)
+    return weekly.withColumnsRenamed({"rows": "shipments", "positives": "late_shipments"})
+
+
+def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raise an alert for each high-risk shipment as it arrives; a redelivered
+    shipment keeps its first alert."""
+    ws = Workspace.of(spark, data_dir)
+    features = shipment_features(ws)
+    wh = _consume(ws, "alerted_stream", {consumer.ALERTS: lambda new: reports.shipment_alerts(features(new))})
+    final = consumer.final_shipments(wh).select("shipment_id", "offset")
+    alerts = consumer.read_table(wh, consumer.ALERTS).drop("batch_id")
+    return alerts.join(final, on=["shipment_id", "offset"], how="left_semi")
+
+
+def late_arrival_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each late message of the order and correction topics, and whether it
+    would have changed a shipment stored before it."""
+    ws = Workspace.of(spark, data_dir)
+    messages = ws.table("order_messages").unionByName(ws.table("order_corrections"))
+    arrivals = events.checked_arrivals(events.decode_messages(messages), ws.suppliers())
+    # stored, as it is read for the first messages and for the late ones
+    return events.late_effects(ws.warehouse.overwrite(arrivals.drop("msg_value"), "checked_arrivals"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskharbor.functions import parse_order_date, round_even, supplier_key, trim_ws
+from riskharbor.functions import parse_order_date, round_even, utc_date, supplier_key, trim_ws
 from riskharbor.operators import ingest
 
 TEXT_FIELDS = (
@@ -140,7 +140,7 @@ def checked_events(decoded: DataFrame, suppliers: DataFrame) -> DataFrame:
     e = with_defaults(decoded)
     origin = trim_ws(F.col("order_country"))
     shaped = e.select(
-        *[c for c in decoded.columns if c in MESSAGE_COLUMNS or c in ("msg_value", "decoded")],
+        *[c for c in decoded.columns if c not in EVENT_FIELDS],
         F.col("order_item_id").alias("shipment_id"),
         supplier_key(origin).alias("supplier_id"),
         origin.alias("origin_country"),
@@ -179,6 +179,14 @@ def first_deliveries(decoded: DataFrame) -> DataFrame:
 LATE_AFTER_HOURS = 1.0
 
 
+def _lag_hours() -> Column:
+    """Hours from a message's production to its arrival; null when unreadable."""
+    produced = F.col("event_timestamp")
+    zoned = F.when(produced.rlike(r"(Z|[+-][0-9]{2}:[0-9]{2})$"), produced).otherwise(F.concat(produced, F.lit("Z")))
+    readable = F.when(produced.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]"), zoned)
+    return (F.unix_micros("broker_ts") - F.unix_micros(readable.try_cast("timestamp"))) / F.lit(3_600_000_000.0)
+
+
 def arrival_lateness(decoded: DataFrame, late_after_hours: float = LATE_AFTER_HOURS) -> DataFrame:
     """Per broker arrival day (UTC): messages, decodable messages, messages
     that reached the broker more than ``late_after_hours`` after their
@@ -187,14 +195,8 @@ def arrival_lateness(decoded: DataFrame, late_after_hours: float = LATE_AFTER_HO
     Times are compared as microseconds since the epoch, so the session time
     zone plays no part; production times without a zone are UTC.
     """
-    produced = F.col("event_timestamp")
-    zoned = F.when(produced.rlike(r"(Z|[+-][0-9]{2}:[0-9]{2})$"), produced).otherwise(F.concat(produced, F.lit("Z")))
-    produced_us = F.unix_micros(zoned.try_cast("timestamp"))
-    broker_us = F.unix_micros(F.col("broker_ts"))
-    lag_hours = (broker_us - produced_us) / F.lit(3_600_000_000.0)
-    day = F.date_from_unix_date(F.floor(broker_us / F.lit(86_400_000_000)).cast("int"))
     return (
-        decoded.select(day.alias("arrival_date"), "decoded", lag_hours.alias("lag_hours"))
+        decoded.select(utc_date("broker_ts").alias("arrival_date"), "decoded", _lag_hours().alias("lag_hours"))
         .groupBy("arrival_date")
         .agg(
             F.count(F.lit(1)).alias("messages"),
@@ -210,3 +212,38 @@ def arrival_lateness(decoded: DataFrame, late_after_hours: float = LATE_AFTER_HO
             round_even(F.col("_max_lag"), 2).alias("max_lag_hours"),
         )
     )
+
+
+def checked_arrivals(decoded: DataFrame, suppliers: DataFrame, late_after_hours: float = LATE_AFTER_HOURS) -> DataFrame:
+    """``checked_events`` with ``late``: the message reached the broker more
+    than ``late_after_hours`` after its production."""
+    late = F.coalesce(_lag_hours() > late_after_hours, F.lit(False))
+    return checked_events(decoded.withColumn("late", late), suppliers)
+
+
+def late_effects(arrivals: DataFrame) -> DataFrame:
+    """What each late message does to the shipments stored before it.
+
+    The first valid message of a shipment id, by broker time, topic and offset,
+    is the stored one.  ``effect`` is ``rejected`` (not valid), ``new`` (the
+    stored message itself), ``changed`` (it disagrees in ``changed_columns``)
+    or ``unchanged``."""
+    fields = [c for c in ingest.SHIPMENT_COLUMNS if c != "shipment_id"]
+    first = arrivals.filter("valid").groupBy("shipment_id").agg(
+        F.min(F.struct("broker_ts", "topic", "offset", *fields)).alias("stored")
+    )
+    differing = F.array_compact(
+        F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"stored.{c}")), F.lit(c)) for c in fields])
+    )
+    is_stored = (F.col("topic") == F.col("stored.topic")) & (F.col("offset") == F.col("stored.offset"))
+    effect = (
+        F.when(~F.col("valid"), "rejected")
+        .when(is_stored, "new")
+        .when(F.size(differing) > 0, "changed")
+        .otherwise("unchanged")
+    )
+    none = F.array().cast("array<string>")
+    return arrivals.filter("late").join(first, on="shipment_id", how="left").select(
+        "topic", "offset", "shipment_id", effect.alias("effect"),
+        F.when(effect == "changed", differing).otherwise(none).alias("changed_columns"),
+    )

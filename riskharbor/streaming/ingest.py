@@ -13,7 +13,7 @@ the shipments are read, so a batch never looks at what is stored already.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,13 +36,16 @@ MESSAGE_SCHEMA = T.StructType(
 )
 MESSAGES = "stream_messages"
 SCORES = "stream_scores"
+ALERTS = "stream_alerts"
 SCHEMAS = {
     MESSAGES: "offset bigint, msg_key string, msg_value string, reason string, region string, "
     "shipment_id string, supplier_id string, origin_country string, destination_country string, "
     "product_category string, quantity int, scheduled_date date, actual_date date, delay_days int, "
-    "status string, transport_mode string, batch_id bigint",
+    "status string, transport_mode string, broker_ts timestamp, batch_id bigint",
     SCORES: "shipment_id string, offset bigint, late_probability double, predicted_late boolean, "
     "risk_score double, risk_label string, batch_id bigint",
+    ALERTS: "shipment_id string, offset bigint, supplier_id string, transport_mode string, "
+    "transport_risk_score int, risk_score double, severity string, batch_id bigint",
 }
 BATCH_BYTES = 16 << 30
 
@@ -78,11 +81,12 @@ def message_stream(spark: SparkSession, source: str, batch_bytes: int = BATCH_BY
 
 @dataclass
 class StreamTables:
-    """Where the consumer writes."""
+    """Where the consumer writes.  ``derived`` names further tables, each with
+    the function that computes it from the shipments of a batch."""
 
     warehouse: Warehouse
     suppliers: DataFrame
-    scorer: Callable[[DataFrame], DataFrame] | None = None
+    derived: dict[str, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Decode, check and store one micro-batch (idempotent per batch id)."""
@@ -90,21 +94,20 @@ class StreamTables:
         # an accepted message is kept by its fields; its text would double the table
         text = F.when(~F.col("valid"), F.col("msg_value")).alias("msg_value")
         stored = checked.select(
-            "offset", "msg_key", text, "reason", "region", *ingest.SHIPMENT_COLUMNS,
+            "offset", "msg_key", text, "reason", "region", *ingest.SHIPMENT_COLUMNS, "broker_ts",
             F.lit(batch_id).cast("long").alias("batch_id"),
         )
         self.warehouse.overwrite_partitions(stored, MESSAGES, "batch_id")
 
-        if self.scorer is not None:
-            arrived = accepted(self.warehouse).filter(F.col("batch_id") == batch_id)
-            scored = self.scorer(first_deliveries(arrived)).withColumn("batch_id", F.lit(batch_id).cast("long"))
-            self.warehouse.overwrite_partitions(scored, SCORES, "batch_id")
+        arrived = first_deliveries(accepted(self.warehouse).filter(F.col("batch_id") == batch_id))
+        for name, derive in self.derived.items():
+            rows = derive(arrived).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            self.warehouse.overwrite_partitions(rows, name, "batch_id")
 
     def ensure(self) -> None:
         """Create the output tables empty, so readers find them before any batch."""
         spark = self.suppliers.sparkSession
-        names = [MESSAGES] + ([SCORES] if self.scorer is not None else [])
-        for name in names:
+        for name in (MESSAGES, *self.derived):
             ddl = SCHEMAS[name]
             if not self.warehouse.exists(name):
                 spark.createDataFrame([], ddl).write.mode("ignore").partitionBy("batch_id").parquet(
@@ -129,14 +132,15 @@ def accepted(warehouse: Warehouse) -> DataFrame:
     return read_table(warehouse, MESSAGES).filter(F.col("reason").isNull())
 
 
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Per shipment id, the shipment of the message with the smallest offset."""
-    return ingest.first_per_key(messages, "shipment_id", "offset", ("offset",) + ingest.SHIPMENT_COLUMNS)
+def first_deliveries(messages: DataFrame, *more: str) -> DataFrame:
+    """Per shipment id, the shipment of the message with the smallest offset,
+    with ``more`` of that message's columns."""
+    return ingest.first_per_key(messages, "shipment_id", "offset", ("offset", *ingest.SHIPMENT_COLUMNS, *more))
 
 
-def final_shipments(warehouse: Warehouse) -> DataFrame:
+def final_shipments(warehouse: Warehouse, *more: str) -> DataFrame:
     """The shipments table: one row per shipment id, from its first valid message."""
-    return first_deliveries(accepted(warehouse))
+    return first_deliveries(accepted(warehouse), *more)
 
 
 def demand_signals(warehouse: Warehouse) -> DataFrame:

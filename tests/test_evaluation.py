@@ -75,3 +75,14 @@ def test_folds_balance_each_class(spark):
     for per_class in counts.values():
         assert set(per_class) == set(range(5))
         assert max(per_class.values()) - min(per_class.values()) <= 1
+
+
+def test_metrics_of_a_group_are_those_of_its_rows_alone(spark):
+    rows = [(g, (i * 7 % 10) / 10, int(i % 3 == 0 or g == "b")) for g in "ab" for i in range(30)]
+    scored = spark.createDataFrame(rows, "g string, p double, y int")
+    got = {r["g"]: r for r in evaluation.metrics_by_group(scored, "g", "p", "y").collect()}
+    for g in "ab":
+        alone = evaluation.classification_metrics(scored.filter(F.col("g") == g), "p", "y").first()
+        assert {k: got[g][k] for k in alone.asDict()} == alone.asDict()
+        assert (got[g]["rows"], got[g]["positives"]) == (30, 10 if g == "a" else 30)
+    assert got["b"]["roc_auc"] is None

@@ -73,3 +73,15 @@ def test_boosted_trees_fit_a_step():
     pred = model.predict(np.array([[1.0, 0, 0], [9.0, 0, 0]]))
     assert pred[0] < 1.0 and pred[1] > 9.0
     assert fit_boosted_trees(x, y, BoostingSettings(trees=5)).to_json() == fit_boosted_trees(x, y, BoostingSettings(trees=5)).to_json()
+
+
+def test_backtest_starts_where_the_following_weeks_are_known(spark):
+    w = weekly(spark, {"flat": [7] * 112, "step": [5] * 111 + [25]})
+    past = fc.past_forecasts(fc.time_split(fc.series_features(w)))
+    got = {(r["product_category"], r["start_week"]): r for r in fc.backtest_errors(past, w).collect()}
+    # of 60 rows with features the last 12 validate, and 5 of these end the series
+    starts = [dt.date(2015, 1, 4) + dt.timedelta(days=7 * i) for i in range(100, 107)]
+    assert sorted(d for c, d in got if c == "flat") == starts
+    assert all((r["weeks_compared"], r["mae"], r["weeks_in_band"]) == (5, 0.0, 5) for (c, _), r in got.items() if c == "flat")
+    assert [got["step", d]["mae"] for d in starts] == [0.0] * 6 + [4.0]
+    assert got["step", starts[-1]]["rmse"] == (400 / 5) ** 0.5 and got["step", starts[-1]]["weeks_in_band"] == 4

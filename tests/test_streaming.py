@@ -133,7 +133,7 @@ def test_retried_batch_adds_nothing(spark):
 def test_failed_write_leaves_no_half_stored_message(spark, monkeypatch):
     root = tempfile.mkdtemp(prefix="stream-test-")
     wh = Warehouse(spark, f"{root}/wh")
-    tables = consumer.StreamTables(wh, suppliers(spark), scorer=lambda shipments: 1 / 0)
+    tables = consumer.StreamTables(wh, suppliers(spark), {consumer.SCORES: lambda shipments: 1 / 0})
     tables.ensure()
     # a made-up scorer that fails after the messages were stored
     batch = messages(spark, [json.dumps(EVENT), "not json"])
@@ -175,3 +175,29 @@ def test_last_value_of_a_repeated_key_counts(spark):
     message = spark.createDataFrame([(1, '{"market": "A", "market": "B"}')], "offset long, msg_value string")
     row = events.decode_messages(message).first()
     assert row["decoded"] and row["market"] == "B"
+
+
+def test_late_messages_and_what_they_would_change(spark):
+    # made-up messages: values, and the hour they reach the broker
+    at = {**EVENT, "event_timestamp": "2018-02-01T00:00:00"}
+    rows = [
+        ("orders", 0, at, 1),  # stored first, exactly an hour old
+        ("fixes", 0, {**at, "sales": 1.0}, 2),
+        ("fixes", 1, {**at, "delay_days": 9, "market": "Elsewhere"}, 3),
+        ("fixes", 2, {**at, "order_item_id": "new"}, 3),
+        ("fixes", 3, {**at, "order_country": "Nowhere"}, 3),
+        ("fixes", 4, {**at, "event_timestamp": "soon"}, 3),
+    ]
+    df = spark.createDataFrame(
+        [(o, 0, t, "k", json.dumps(v), dt.datetime(2018, 2, 1, h, tzinfo=dt.timezone.utc)) for t, o, v, h in rows],
+        consumer.MESSAGE_SCHEMA,
+    )
+    arrivals = events.checked_arrivals(events.decode_messages(df), suppliers(spark))
+    got = {(r["topic"], r["offset"]): (r["shipment_id"], r["effect"], r["changed_columns"]) for r in events.late_effects(arrivals).collect()}
+    item = EVENT["order_item_id"]
+    assert got == {
+        ("fixes", 0): (item, "unchanged", []),
+        ("fixes", 1): (item, "changed", ["destination_country", "delay_days"]),
+        ("fixes", 2): ("new", "new", []),
+        ("fixes", 3): (item, "rejected", []),
+    }
