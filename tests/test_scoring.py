@@ -125,3 +125,20 @@ def test_number_beyond_the_integer_range_fails_only_its_request(spark, sf001):
     large = requests.filter(F.col("request_id") == good).withColumn("body", F.lit(json.dumps(body)))
     row = scoring.checked_requests(large).first()
     assert not row["valid"] and row["reasons"] == ["range:category_encoded"] and row["category_encoded"] == 0
+
+
+def test_weekly_drift_and_supplier_scores(spark):
+    import datetime as dt
+
+    utc = dt.timezone.utc
+    # the Sunday's last second and the next Monday's first lie in different weeks
+    rows = [
+        ("a", 0.2, "LOW", dt.datetime(2018, 2, 4, 23, 59, 59, tzinfo=utc)),
+        ("a", 0.9, "CRITICAL", dt.datetime(2018, 2, 5, tzinfo=utc)),
+        ("b", 0.1, "LOW", dt.datetime(2018, 2, 11, tzinfo=utc)),
+    ]
+    scored = spark.createDataFrame(rows, "supplier_id string, late_probability double, risk_label string, received_at timestamp")
+    weeks = {r["week_end"]: tuple(r)[1:] for r in scoring.score_drift(scored).collect()}
+    assert weeks == {dt.date(2018, 2, 4): (1, 0.2, 1.0, 0.0, 0.0, 0.0), dt.date(2018, 2, 11): (2, 0.5, 0.5, 0.0, 0.0, 0.5)}
+    suppliers = {r["supplier_id"]: (r["shipments"], r["risk_score"]) for r in scoring.supplier_scores(scored).collect()}
+    assert suppliers == {"a": (2, 55.0), "b": (1, 10.0)}
