@@ -82,3 +82,12 @@ def test_alerts_rank_by_composite_with_nulls_first(spark):
     got = reports.high_risk_alerts(feats, suppliers(spark), 10).orderBy("rank").collect()
     assert [r["shipment_id"] for r in got] == ["S001", "S000", "S003"]
     assert [r["risk_score"] for r in got] == [None, 70.0, 66.0]
+
+
+def test_every_shipment_over_the_rule_raises_an_alert(spark):
+    rows = [("a", 1, 0.65, 3), ("b", 2, 0.6501, 1), ("c", 3, 0.1, 4), ("d", 4, 0.75, 1), ("e", 5, None, 4)]
+    features = spark.createDataFrame(
+        rows, "shipment_id string, offset long, supplier_composite_risk double, transport_risk_score int"
+    ).selectExpr("*", "'S' AS supplier_id", "'M' AS transport_mode")
+    got = {r["shipment_id"]: (r["risk_score"], r["severity"]) for r in reports.shipment_alerts(features).collect()}
+    assert got == {"b": (65.0, "HIGH"), "c": (10.0, "MEDIUM"), "d": (75.0, "CRITICAL"), "e": (None, "MEDIUM")}
