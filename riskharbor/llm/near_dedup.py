@@ -32,8 +32,9 @@ from riskharbor.session import ship_package
 
 SHINGLE_WORDS = 5
 PERMUTATIONS = 100
-#: A pair at similarity 0.85 shares no band with a probability of about 3 in 100,000.
-BANDS, BAND_VALUES = 44, 8
+#: Bands and values in each, by the smallest similarity in hundredths that they serve.
+#: A pair at that similarity shares no band with a probability of about 6 in 100,000.
+BANDS = {85: (44, 8), 80: (60, 7)}
 #: Classes in a block; two blocks are compared at a time.
 BLOCK = 256
 #: Matrix columns that are compared at a time.
@@ -42,8 +43,11 @@ COLUMNS = 8192
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(0, 2**63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFTS = _random.integers(0, 2**63, PERMUTATIONS, dtype=np.uint64)
-_PICKS = np.stack([_random.choice(2 * PERMUTATIONS, BAND_VALUES, replace=False) for _ in range(BANDS)])
-_POSITION = _random.integers(0, 2**63, max(SHINGLE_WORDS, BAND_VALUES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_PICKS = {
+    percent: np.stack([_random.choice(2 * PERMUTATIONS, values, replace=False) for _ in range(bands)])
+    for percent, (bands, values) in BANDS.items()
+}
+_POSITION = _random.integers(0, 2**63, max(SHINGLE_WORDS, *(v for _, v in BANDS.values())), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -82,10 +86,12 @@ def min_max_signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def band_keys(signatures: np.ndarray) -> np.ndarray:
-    keys = np.empty((len(signatures), BANDS), np.uint64)
-    for band, picks in enumerate(_PICKS):
-        keys[:, band] = mix((signatures[:, picks] * _POSITION[:BAND_VALUES]).sum(axis=1, dtype=np.uint64) + np.uint64(band))
+def band_keys(signatures: np.ndarray, percent: int) -> np.ndarray:
+    """A key for each band; sets that share ``percent`` hundredths of their union almost surely share one."""
+    bands = _PICKS[max((p for p in _PICKS if p <= percent), default=min(_PICKS))]
+    keys = np.empty((len(signatures), len(bands)), np.uint64)
+    for band, picks in enumerate(bands):
+        keys[:, band] = mix((signatures[:, picks] * _POSITION[: len(picks)]).sum(axis=1, dtype=np.uint64) + np.uint64(band))
     return keys
 
 
@@ -95,25 +101,29 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix((mix(shingles ^ ranks)).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0])
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        # a few documents at a time, so that their hashes stay in the processor's cache
-        for part in (batch.slice(i, 64) for i in range(0, batch.num_rows, 64)):
-            sets = shingle_sets(text_array(part["text"]))
-            full = [s for s in sets if len(s)]
-            keys = band_keys(min_max_signatures(full)).view(np.int64) if full else np.zeros((0, BANDS), np.int64)
-            lengths = np.array([BANDS if len(s) else 0 for s in sets])
-            offsets = pa.array(np.concatenate(([0], np.cumsum(lengths))), pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [
-                    part["doc_id"],
-                    part["text_key"],
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
-                    pa.ListArray.from_arrays(offsets, pa.array(keys.ravel())),
-                ],
-                names=["doc_id", "text_key", "n_shingles", "set_id", "bands"],
-            )
+def _sign(percent: int):
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # a few documents at a time, so that their hashes stay in the processor's cache
+            for part in (batch.slice(i, 64) for i in range(0, batch.num_rows, 64)):
+                sets = shingle_sets(text_array(part["text"]))
+                full = [s for s in sets if len(s)]
+                signatures = min_max_signatures(full) if full else np.zeros((0, 2 * PERMUTATIONS), np.uint64)
+                keys = band_keys(signatures, percent).view(np.int64)
+                lengths = np.array([keys.shape[1] if len(s) else 0 for s in sets])
+                offsets = pa.array(np.concatenate(([0], np.cumsum(lengths))), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        part["doc_id"],
+                        part["text_key"],
+                        pa.array([len(s) for s in sets], pa.int64()),
+                        pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
+                        pa.ListArray.from_arrays(offsets, pa.array(keys.ravel())),
+                    ],
+                    names=["doc_id", "text_key", "n_shingles", "set_id", "bands"],
+                )
+
+    return sign
 
 
 def _pack_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,7 +212,7 @@ def find_near_copies(documents: DataFrame, percent: int = 85) -> DataFrame:
     ship_package(documents.sparkSession)
     signed = stored(
         documents.select("doc_id", "text", text_key().alias("text_key")).mapInArrow(
-            _sign, "doc_id long, text_key long, n_shingles long, set_id long, bands array<long>"
+            _sign(percent), "doc_id long, text_key long, n_shingles long, set_id long, bands array<long>"
         ),
         "signatures",
     )

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from riskharbor.llm import exact_dedup, language_id, mixing, near_dedup, packing, perplexity, preferences, top_k, url_filter
 
 WORDS = ["river", "stone", "cloud", "market", "letter", "green", "window", "paper", "salt", "north", "quiet", "engine"]
@@ -86,6 +87,24 @@ def test_near_copies(documents, nothing, texts):
     assert 0 < kept <= len(set(root)) and near_dedup.find_near_copies(nothing).count() == 0
 
 
+def test_pairs_at_the_smallest_similarity_share_a_band():
+    rng = np.random.default_rng(6)
+    missed = 0
+    for _ in range(20):
+        values = rng.integers(0, 2**63, (200, 100), dtype=np.uint64)
+        # 80 of 100 values in common
+        keys = [near_dedup.band_keys(near_dedup.min_max_signatures(list(part)), 80) for part in (values[:, :90], values[:, 10:])]
+        missed += int((~(keys[0] == keys[1]).any(axis=1)).sum())
+    assert missed <= 2
+
+
+def test_pipeline_drops_near_copies_from_four_fifths(spark):
+    words = [f"word{i}" for i in range(50)]
+    changed = [*words[:25], "other", *words[26:]]  # 41 of 51 shingles in common
+    table = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, table, "").collect()] == [1]
+
+
 def test_large_group_is_compared_in_blocks(documents, monkeypatch):
     whole = {(r.doc_id, r.component_id) for r in near_dedup.find_near_copies(documents).collect()}
     monkeypatch.setattr(near_dedup, "BLOCK", 4)
