@@ -27,7 +27,7 @@ from riskharbor.llm.words import mix, split_words, text_array, word_hashes
 from riskharbor.session import ship_package
 
 #: Longest n-gram, and the discount for each word by which a context is cut.
-ORDER, DISCOUNT = 2, 0.4
+ORDER, DISCOUNT = 3, 0.4
 #: Bytes of text in a block of documents, and n-grams in a partition of the counts, roughly.
 BLOCK_BYTES, PARTITION_GRAMS = 6_000_000, 1_500_000
 

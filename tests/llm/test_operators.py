@@ -177,23 +177,33 @@ def test_language_of_odd_rows(documents, nothing):
     assert language_id.identify(nothing, model, nothing.columns).count() == 0
 
 
-def test_document_scores(documents, nothing, texts):
+@pytest.mark.parametrize("order", [2, 3])
+def test_document_scores(documents, nothing, texts, order):
     words = [WORD.findall(t or "") for t in [*texts, texts[5]]]
-    single = Counter(w for x in words for w in x)
-    pairs = Counter(p for x in words for p in zip(x, x[1:]))
+    grams = lambda x: Counter(tuple(x[k : k + n]) for n in range(1, order + 1) for k in range(len(x) - n + 1))
+    everywhere = sum(map(grams, words), Counter())
+    total_words = sum(map(len, words))
     want = defaultdict(float)
     for i, x in enumerate(words):
-        own, own_pairs, total = Counter(x), Counter(zip(x, x[1:])), 0.0
-        for k, w in enumerate(x):
-            pair = (x[k - 1], w) if k else None
-            if k and pairs[pair] > own_pairs[pair]:
-                total += np.log((pairs[pair] - own_pairs[pair]) / (single[pair[0]] - own[pair[0]]))
-            else:
-                total += np.log(((single[w] - own[w]) or 0.5) / (sum(single.values()) - len(x))) + (np.log(0.4) if k else 0)
+        own, total = grams(x), 0.0
+        elsewhere = lambda gram: everywhere[gram] - own[gram]
+        for k in range(len(x)):
+            longest = min(k + 1, order)
+            n = next((n for n in range(longest, 1, -1) if elsewhere(tuple(x[k - n + 1 : k + 1]))), 1)
+            gram = tuple(x[k - n + 1 : k + 1])
+            share = elsewhere(gram) / elsewhere(gram[:-1]) if n > 1 else (elsewhere(gram) or 0.5) / (total_words - len(x))
+            total += np.log(share) + (longest - n) * np.log(0.4)
         want[5 if i == len(texts) else i] = total
-    rows = perplexity.score_documents(documents).collect()
+    rows = perplexity.score_documents(documents, order).collect()
     assert len(rows) == len(words) and all(r.log_score == pytest.approx(want[r.doc_id]) for r in rows)
-    assert perplexity.score_documents(nothing).count() == 0
+    assert perplexity.score_documents(nothing, order).count() == 0
+
+
+def test_scrambled_text_of_common_pairs_scores_low(spark):
+    texts = ["green river bank"] * 5 + ["old river boat"] * 5 + ["green river boat"]
+    rows = perplexity.score_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    scores = {r.doc_id: r.log_score for r in rows}
+    assert scores[10] < min(scores[0], scores[5])
 
 
 def test_highest_scores(spark):
