@@ -195,7 +195,11 @@ def identify(documents: DataFrame, model: LanguageModel, passed: list[str]) -> D
 
 
 def with_language(documents: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Rows of ``documents`` whose text is in a language that ``labelled`` teaches."""
+    """Rows of ``documents`` whose text has letters; none if ``labelled`` teaches no language.
+
+    Every text with letters counts as the nearest language of those taught, so
+    one in a language that ``labelled`` lacks stays.
+    """
     model = fit(labelled)
     return identify(documents, model, documents.columns).filter(F.col("lang_pred") != UNDETERMINED).select(*documents.columns)
 
