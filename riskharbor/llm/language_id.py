@@ -150,8 +150,10 @@ class LanguageModel:
 def fit(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, characters: int = SAMPLE_CHARACTERS) -> LanguageModel:
     """Learn from a bounded sample of rows with ``text`` and ``lang``.
 
-    About ``documents`` rows of each language are drawn by hash, and each gives
-    an equal part of the language's ``characters``.
+    About ``documents`` rows of each language are drawn by hash.  In the order of
+    their hashes each gives one passage, by default of up to 500 characters, until
+    the language has ``characters``: about 50 longer rows teach a language.
+    Copies of a text count as separate rows.
     """
     rows = labelled.filter("lang is not null and text is not null")
     counts = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}  # a row for each language
