@@ -15,22 +15,27 @@ from pyspark.sql import functions as F
 from riskharbor.sources.warehouse import shared_folder
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` to a new folder of the shared store and return the stored rows."""
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/riskharbor-llm/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def stored_in_buckets(df: DataFrame, label: str, key: str) -> DataFrame:
-    """As ``stored``, in as many buckets of ``key`` as shuffles have partitions; joins on it need not shuffle these rows."""
+def stored_in_buckets(df: DataFrame, label: str, key: str, sort: bool = False) -> DataFrame:
+    """As ``stored``, in as many buckets of ``key`` as shuffles have partitions; joins on it need not shuffle these rows.
+
+    The catalog knows the table only while it is written and opened."""
     spark = df.sparkSession
     name = f"{label}_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = f"{shared_folder(spark)}/riskharbor-llm/{name}"
-    df.write.option("path", path).option("compression", "zstd").bucketBy(buckets, key).saveAsTable(name)
-    return spark.table(name)
+    writer = df.write.option("path", path).option("compression", "zstd").bucketBy(buckets, key)
+    (writer.sortBy(key) if sort else writer).saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # its files are in a folder of its own and stay
+    return table
 
 
 def text_key(text: str = "text") -> F.Column:
