@@ -3,9 +3,9 @@
 What is known about lines is kept in levelled sorted runs: tables of line
 hashes, each sorted and in buckets of the hash.  A batch of documents is merged
 against the runs; lines that a run settles already are left out, the others
-become a run of their own.  When a level is full, its runs are merged into one
-run of the next level, so a batch meets few runs however many came before it,
-and nothing that is stored is shuffled for it.
+become a run of their own.  Two runs of a level are merged into one of the next
+level, so a batch meets few runs however many came before it, and no stored run
+is shuffled to search or to merge it.
 """
 
 from __future__ import annotations
@@ -28,8 +28,6 @@ SHORTEST = 20
 DOCUMENTS = 3
 #: The ``documents`` table is taken in so many batches.
 BATCHES = 8
-#: Runs that fill a level.
-LEVEL_RUNS = 4
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
 
@@ -70,34 +68,38 @@ class LineRuns:
 
     def __init__(self, needed: int = DOCUMENTS):
         self.needed = needed
-        self.levels: list[list[DataFrame]] = []
+        #: A level has one run or none.
+        self.levels: list[DataFrame | None] = []
+
+    def runs(self) -> list[DataFrame]:
+        return [run for run in self.levels if run is not None]
 
     def add(self, lines: DataFrame) -> None:
         """Record a batch of ``doc_id`` and ``line``; every document must be in one batch only."""
         new = lines.groupBy("line").agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("top"))
-        for run in (run for level in self.levels for run in level):
+        for run in self.runs():
             settled = run.filter(F.col("documents") >= self.needed)
             new = new.join(settled, (new["line"] == settled["line"]) & (new["top"] <= settled["top"]), "left_anti")
-        self._store(new, 0)
+        run, level = self._stored(new, 0), 0
+        while level < len(self.levels) and self.levels[level] is not None:
+            run, self.levels[level] = self._stored(self._merged(self.levels[level], run), level + 1), None
+            level += 1
+        self.levels[level : level + 1] = [run]
 
-    def _store(self, rows: DataFrame, level: int) -> None:
-        if level == len(self.levels):
-            self.levels.append([])
-        self.levels[level].append(stored_in_buckets(rows, f"lines_{level}", "line", sort=True))
-        if len(self.levels[level]) == LEVEL_RUNS:
-            merged = self._merged(self.levels[level])
-            self.levels[level] = []
-            self._store(merged, level + 1)
+    @staticmethod
+    def _stored(rows: DataFrame, level: int) -> DataFrame:
+        return stored_in_buckets(rows, f"lines_{level}", "line", sort=True)
 
     @staticmethod
-    def _merged(runs: list[DataFrame]) -> DataFrame:
-        together = reduce(DataFrame.unionByName, runs)
-        return together.groupBy("line").agg(F.sum("documents").alias("documents"), F.max("top").alias("top"))
+    def _merged(one: DataFrame, other: DataFrame) -> DataFrame:
+        # a join and no union: Spark 4.1 takes a union of bucketed tables for grouped by bucket, which it is not
+        documents = F.coalesce(one["documents"], F.lit(0)) + F.coalesce(other["documents"], F.lit(0))
+        top = F.greatest(one["top"], other["top"])  # skips nulls
+        return one.join(other, "line", "full").select("line", documents.alias("documents"), top.alias("top"))
 
     def repeated(self) -> DataFrame:
-        """``line`` and ``top`` of all lines that enough documents hold."""
-        runs = [run for level in self.levels for run in level]
-        return self._merged(runs).filter(F.col("documents") >= self.needed).select("line", "top")
+        """``line`` and ``top`` of all lines that enough documents hold; at least one batch must have come."""
+        return reduce(self._merged, self.runs()).filter(F.col("documents") >= self.needed).select("line", "top")
 
 
 def _keep_lines(shortest: int):

@@ -25,7 +25,6 @@ from riskharbor.session import ship_package
 RUN = 3
 #: Levels that a builder completes; its block has ``RUN ** LEVELS`` leaves.
 LEVELS = 6
-BLOCK = RUN**LEVELS
 PATH = "array<struct<before:string,after:string>>"
 #: Fields of a document that its leaf covers.
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -110,30 +109,39 @@ def numbered(rows: DataFrame, order: list[str]) -> DataFrame:
     return joined.withColumn("index", F.col("at") + F.col("shift")).drop("at", "part", "shift")
 
 
-def _build(key: tuple, block: pa.Table) -> pa.Table:
-    block = block.sort_by("index")
-    size = block["size"][0].as_py()
-    nodes = postorder(block["digest"].to_pylist(), height(min(size, BLOCK)) if size <= BLOCK else LEVELS)
-    return pa.table(
-        {
-            "tree": pa.array([key[0].as_py()], pa.string()),
-            "block": pa.array([key[1].as_py()], pa.int64()),
-            "size": pa.array([size], pa.int64()),
-            "leaves": pa.array([block.num_rows], pa.int64()),
-            "nodes": pa.array([nodes], pa.list_(pa.string())),
-        }
-    )
+def _block_levels(size: int, levels: int) -> int:
+    """Levels above the leaves of a block: all of a small tree's, else ``levels``."""
+    return min(height(size), levels)
+
+
+def _builder(levels: int):
+    def build(key: tuple, block: pa.Table) -> pa.Table:
+        block = block.sort_by("index")
+        size = block["size"][0].as_py()
+        return pa.table(
+            {
+                "tree": pa.array([key[0].as_py()], pa.string()),
+                "block": pa.array([key[1].as_py()], pa.int64()),
+                "size": pa.array([size], pa.int64()),
+                "leaves": pa.array([block.num_rows], pa.int64()),
+                "nodes": pa.array([postorder(block["digest"].to_pylist(), _block_levels(size, levels))], pa.list_(pa.string())),
+            }
+        )
+
+    return build
+
 
+def _prover(levels: int):
+    def prove(members: pa.Table, segment: pa.Table) -> pa.Table:
+        leaves, own = segment["leaves"][0].as_py(), _block_levels(segment["size"][0].as_py(), levels)
+        texts = sibling_texts(segment["nodes"][0].as_py(), leaves, own)
+        above, root = segment["path"][0].as_py(), segment["root"][0].as_py()
+        places = [i % RUN**levels for i in members["index"].to_pylist()]
+        paths = [[texts[k][i // RUN**k] for k in range(own)] + above for i in places]
+        kind = pa.list_(pa.struct([("before", pa.string()), ("after", pa.string())]))
+        return members.append_column("root", pa.array([root] * len(paths), pa.string())).append_column("path", pa.array(paths, kind))
 
-def _prove(members: pa.Table, segment: pa.Table) -> pa.Table:
-    leaves, size = segment["leaves"][0].as_py(), segment["size"][0].as_py()
-    levels = height(size) if size <= BLOCK else LEVELS
-    texts = sibling_texts(segment["nodes"][0].as_py(), leaves, levels)
-    above = segment["path"][0].as_py()
-    paths = [[texts[k][i % BLOCK // RUN**k] for k in range(levels)] + above for i in members["index"].to_pylist()]
-    kind = pa.list_(pa.struct([("before", pa.string()), ("after", pa.string())]))
-    root = segment["root"][0].as_py()
-    return members.append_column("root", pa.array([root] * len(paths), pa.string())).append_column("path", pa.array(paths, kind))
+    return prove
 
 
 @dataclass
@@ -141,32 +149,34 @@ class Trees:
     """Trees over ``leaves`` and their log.
 
     ``leaves`` has ``tree``, ``index``, ``size`` and ``digest``.  The log has a
-    list for each stage; a row of it holds the ``nodes`` of a ``block``.
+    table for each stage; a row of it holds the ``nodes`` of a ``block``, which
+    has ``levels`` levels above its leaves.
     """
 
     leaves: DataFrame
     log: list[DataFrame]
+    levels: int
 
     @classmethod
-    def build(cls, leaves: DataFrame) -> "Trees":
+    def build(cls, leaves: DataFrame, levels: int = LEVELS) -> "Trees":
         ship_package(leaves.sparkSession)
-        log, nodes = [], leaves.select("tree", "index", "size", "digest")
+        log, nodes, block_size = [], leaves.select("tree", "index", "size", "digest"), RUN**levels
         while True:
-            blocks = nodes.groupBy("tree", F.floor(F.col("index") / BLOCK).alias("block"))
+            blocks = nodes.groupBy("tree", F.floor(F.col("index") / block_size).alias("block"))
             kind = "tree string, block long, size long, leaves long, nodes array<string>"
-            log.append(stored(blocks.applyInArrow(_build, kind), "manifest-log"))
-            nodes = log[-1].filter(F.col("size") > BLOCK).select(
+            log.append(stored(blocks.applyInArrow(_builder(levels), kind), "manifest-log"))
+            nodes = log[-1].filter(F.col("size") > block_size).select(
                 "tree",
                 F.col("block").alias("index"),
-                F.ceil(F.col("size") / BLOCK).alias("size"),
+                F.ceil(F.col("size") / block_size).alias("size"),
                 F.element_at("nodes", -1).alias("digest"),
             )
             if nodes.isEmpty():
-                return cls(leaves, log)
+                return cls(leaves, log, levels)
 
     def roots(self) -> DataFrame:
         """``tree`` and ``root`` of each tree."""
-        last = [stage.filter(F.col("size") <= BLOCK).select("tree", F.element_at("nodes", -1).alias("root")) for stage in self.log]
+        last = [stage.filter(F.col("size") <= RUN**self.levels).select("tree", F.element_at("nodes", -1).alias("root")) for stage in self.log]
         out = last[0]
         for more in last[1:]:
             out = out.unionByName(more)
@@ -181,14 +191,14 @@ class Trees:
         """
         upper = None
         for stage in reversed(range(len(self.log))):
-            segments = self.log[stage].filter(F.col("size") <= BLOCK).join(above, "tree")
+            segments = self.log[stage].filter(F.col("size") <= RUN**self.levels).join(above, "tree")
             if upper is not None:
                 block = upper.select("tree", F.col("index").alias("block"), "root", "path")
                 segments = segments.unionByName(self.log[stage].join(block, ["tree", "block"]))
-            members = self.log[stage - 1].filter(F.col("size") > BLOCK).select("tree", F.col("block").alias("index")) if stage else self.leaves
-            by_block = members.groupBy("tree", F.floor(F.col("index") / BLOCK))
+            members = self.log[stage - 1].filter(F.col("size") > RUN**self.levels).select("tree", F.col("block").alias("index")) if stage else self.leaves
+            by_block = members.groupBy("tree", F.floor(F.col("index") / RUN**self.levels))
             kind = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in members.schema)
-            upper = by_block.cogroup(segments.groupBy("tree", "block")).applyInArrow(_prove, f"{kind}, root string, path {PATH}")
+            upper = by_block.cogroup(segments.groupBy("tree", "block")).applyInArrow(_prover(self.levels), f"{kind}, root string, path {PATH}")
         return upper
 
 
@@ -203,7 +213,7 @@ def leaf_digest(document: dict[str, F.Column]) -> F.Column:
     return F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(t), F.lit(":"), t), F.lit("-")) for t in texts]), 256)
 
 
-def prove_documents(documents: DataFrame, later: F.Column | None = None) -> DataFrame:
+def prove_documents(documents: DataFrame, later: F.Column | None = None, levels: int = LEVELS) -> DataFrame:
     """Manifest of ``documents``: a tree for each source and one over all sources.
 
     Returns for each row ``doc_id``, ``leaf``, ``subroot`` (its source's root),
@@ -221,9 +231,9 @@ def prove_documents(documents: DataFrame, later: F.Column | None = None) -> Data
         leaf_digest(fields).alias("digest"),
         leaf_digest(fields if later is None else fields | {"text": later}).alias("later_leaf"),
     )
-    sources = Trees.build(numbered(leaves, ["doc_id", "digest"]))
+    sources = Trees.build(numbered(leaves, ["doc_id", "digest"]), levels)
     subroots = sources.roots().select(F.lit("").alias("tree"), F.col("tree").alias("source"), F.col("root").alias("digest"))
-    whole = Trees.build(numbered(subroots, ["source"]))
+    whole = Trees.build(numbered(subroots, ["source"]), levels)
     top = whole.roots().withColumn("path", F.array().cast(PATH))
     root = top.first()  # a single row, or none
     # the subroot of a source is the leaf of the tree over all sources
