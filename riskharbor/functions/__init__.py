@@ -13,6 +13,7 @@ from riskharbor.functions.parsing import (
     trim_ws,
     supplier_key,
     parse_order_date,
+    parse_json,
 )
 from riskharbor.functions.rounding import (
     round_even,
@@ -41,6 +42,7 @@ __all__ = [
     "trim_ws",
     "supplier_key",
     "parse_order_date",
+    "parse_json",
     "round_even",
     "round_half_up_ratio",
     "mean_half_up",

@@ -1,6 +1,6 @@
 """Parsing of raw export cells: text defaults, numbers, country keys, dates."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A decimal number as written in the export: optional sign, digits with an
@@ -82,3 +82,11 @@ def parse_order_date(c) -> Column:
     t = trim_ws(_col(c))
     ts = F.try_to_timestamp(t, F.lit(_ORDER_DATE_FORMAT))
     return F.when(t.rlike(_ORDER_DATE_PATTERN), ts).cast("date")
+
+
+def parse_json(spark: SparkSession, c) -> Column:
+    """A JSON text as VARIANT, null when it is malformed.  Of a repeated key the
+    last value counts, as JSON readers usually have it; Spark reads that rule
+    from the session, so it is set here for everything that parses JSON."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return F.try_parse_json(_col(c))

@@ -12,7 +12,7 @@ needs no test for leaves: a row takes exactly ``depth`` steps in every tree.
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 
@@ -56,6 +56,11 @@ class BinnedTrees:
             margin += np.asarray(leaf)[_leaf_index(bins, np.asarray(feature), np.asarray(cut), self.depth)]
         return _sigmoid(margin)
 
+    def compact(self) -> "BinnedTrees":
+        """The same model with its trees as small arrays, for scoring."""
+        small = {"features": np.int16, "cuts": np.int16, "leaves": np.float64}
+        return replace(self, **{name: np.array(getattr(self, name), kind) for name, kind in small.items()})
+
     def to_json(self) -> str:
         return json.dumps(self.__dict__)
 

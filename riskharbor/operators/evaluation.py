@@ -18,24 +18,26 @@ from riskharbor.functions import round_even
 SCORE_BUCKETS = 1 << 16
 
 
-def _ranked_scores(scored: DataFrame, score: str, label: str) -> DataFrame:
-    """One row per distinct score ``s``: its positives ``pos`` and negatives
-    ``neg``, and ``neg_below``, the negatives with lower scores."""
+def _ranked_scores(scored: DataFrame, score: str, label: str, *group: str) -> DataFrame:
+    """One row per ``group`` and distinct score ``s``: its positives ``pos`` and
+    negatives ``neg``, and ``neg_below``, the group's negatives with lower scores."""
     s = F.col(score).cast("double")
-    per_score = scored.groupBy(s.alias("s")).agg(
+    per_score = scored.groupBy(*group, s.alias("s")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")
     )
     bucket = F.floor(F.least(F.greatest(F.col("s"), F.lit(0.0)), F.lit(1.0)) * F.lit(float(SCORE_BUCKETS)))
     per_score = per_score.withColumn("b", bucket)
-    per_bucket = per_score.groupBy("b").agg(F.sum("neg").alias("bneg"))
+    per_bucket = per_score.groupBy(*group, "b").agg(F.sum("neg").alias("bneg"))
+    lower = Window.partitionBy(*group).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
     before = per_bucket.select(
-        "b",
-        F.coalesce(
-            F.sum("bneg").over(Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("neg_before_bucket"),
+        *[F.col(c).alias(f"_{c}") for c in (*group, "b")],
+        F.coalesce(F.sum("bneg").over(lower), F.lit(0)).alias("neg_before_bucket"),
     )
-    within = Window.partitionBy("b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    return per_score.join(before, on="b", how="inner").withColumn(
+    same = F.col("b") == F.col("_b")
+    for c in group:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    within = Window.partitionBy(*group, "b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
+    return per_score.join(before, same).withColumn(
         "neg_below", F.col("neg_before_bucket") + F.coalesce(F.sum("neg").over(within), F.lit(0))
     )
 
@@ -111,15 +113,8 @@ def _metric_columns(dp: int) -> list:
 
 def metrics_by_group(scored: DataFrame, group: str, score: str, label: str, threshold: float = 0.5, dp: int = 4) -> DataFrame:
     """Per value of ``group``: ``rows``, ``positives`` and the metrics of
-    ``classification_metrics``.
-
-    ``score`` must have few distinct values, such as probabilities of four
-    decimals: each group's are ranked in one task, after counting their rows."""
-    per_score = scored.groupBy(group, F.col(score).cast("double").alias("s")).agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")
-    )
-    below = Window.partitionBy(group).orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_score.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
+    ``classification_metrics``."""
+    ranked = _ranked_scores(scored, score, label, group)
     counts = ranked.groupBy(group).agg(
         F.sum(F.col("pos") + F.col("neg")).alias("rows"), F.sum("pos").alias("positives"), *_outcome_counts(threshold)
     )

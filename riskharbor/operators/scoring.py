@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riskharbor.functions import (
     MODES,
+    parse_json,
     recommended_action,
     risk_label,
     round_even,
@@ -43,6 +44,10 @@ FEATURE_RANGES = {
 }
 FLAG_FEATURES = tuple(mode_column(m) for m in MODES)
 BANDS = ("LOW", "MEDIUM", "HIGH", "CRITICAL")
+# Stored scores of suppliers, one row for each supplier and scoring time.
+SUPPLIER_SCORES_SCHEMA = (
+    "score_id string, supplier_id string, shipments bigint, risk_score double, risk_label string, scored_at timestamp"
+)
 _INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
@@ -57,7 +62,7 @@ def spaced_name(feature: str) -> str:
 def parsed_requests(requests: DataFrame) -> DataFrame:
     """Requests with ``_v`` (the body as VARIANT, null when not JSON) and
     ``_f`` (its features object, null when absent or not an object)."""
-    v = F.try_parse_json(F.col("body"))
+    v = parse_json(requests.sparkSession, "body")
     f = F.try_variant_get(v, "$.features", "variant")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     f_object = F.coalesce(F.schema_of_variant(f).startswith("OBJECT"), F.lit(False))

@@ -10,7 +10,6 @@ only on the rows' keys and the seed.  Scoring and metrics cover all rows.
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -32,19 +31,21 @@ def deployed_settings() -> TreeSettings:
     return TreeSettings(positive_weight=1.5)
 
 
-def _fit_each(rows: DataFrame, fits: int, key: str, settings: TreeSettings) -> list[BinnedTrees]:
-    """Fit one model per value 0..``fits``-1 of ``fit``, each in its own task.
-    Rows with ``held`` only decide when to stop."""
+def _fit_each(rows: DataFrame, key: str, settings: list[TreeSettings]) -> list[BinnedTrees]:
+    """Fit one model for each of ``settings``, on the rows whose ``fit`` is its
+    place, each in its own task.  Rows with ``held`` only decide when to stop."""
     ship_package(rows.sparkSession)
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values([key, *MODEL_FEATURES], kind="stable")
+        place = group["fit"].iloc[0]
         model = fit_binned_trees(
-            group[list(MODEL_FEATURES)].to_numpy(dtype=float), group["label"], group["held"], settings
+            group[list(MODEL_FEATURES)].to_numpy(dtype=float), group["label"], group["held"], settings[place]
         )
-        return pd.DataFrame({"fit": [group["fit"].iloc[0]], "model": [model.to_json()]})
+        return pd.DataFrame({"fit": [place], "model": [model.to_json()]})
 
-    fitted = rows.repartitionById(fits, F.col("fit")).groupBy("fit").applyInPandas(fit, "fit int, model string")
+    dealt = rows.repartitionById(len(settings), F.col("fit"))
+    fitted = dealt.groupBy("fit").applyInPandas(fit, "fit int, model string")
     return [BinnedTrees.from_json(r["model"]) for r in sorted(fitted.collect(), key=lambda r: r["fit"])]
 
 
@@ -66,7 +67,7 @@ def fit_classifier(
     s = settings or deployed_settings()
     held = F.col(validation) if validation else F.lit(False)
     bounded = sampling.stratified_sample(rows, label, key, max_rows, s.seed)
-    return _fit_each(_inputs(bounded, label, key, held.alias("held"), F.lit(0).alias("fit")), 1, key, s)[0]
+    return _fit_each(_inputs(bounded, label, key, held.alias("held"), F.lit(0).alias("fit")), key, [s])[0]
 
 
 def late_probability(model: BinnedTrees, df: DataFrame, dp: int | None = 4) -> DataFrame:
@@ -99,16 +100,37 @@ def fold_metrics(
     """Cross-validation over the column ``fold``: for each fold, fit on the
     other folds and score all rows of the fold.  ``max_rows`` bounds the rows
     that the fits share."""
-    s = settings or TreeSettings()
-    others = F.explode(F.filter(F.sequence(F.lit(0), F.lit(k - 1)), lambda f: f != F.col("fold")))
-    bounded = sampling.stratified_sample(rows, label, key, max_rows, s.seed)
-    models = _fit_each(_inputs(bounded, label, key, F.lit(False).alias("held"), others.alias("fit")), k, key, s)
-    scored = [late_probability(m, rows.filter(F.col("fold") == i), dp=None) for i, m in enumerate(models)]
-    metrics = [
-        evaluation.classification_metrics(df, "late_probability", label).withColumn("fold", F.lit(str(i)))
-        for i, df in enumerate(scored)
-    ]
-    return [r.asDict() for r in reduce(DataFrame.unionByName, metrics).collect()]
+    return compare_settings(rows, [settings or TreeSettings()], k, label, key, max_rows)[0]
+
+
+def compare_settings(
+    rows: DataFrame,
+    settings: list[TreeSettings],
+    k: int = 5,
+    label: str = "is_late",
+    key: str = "shipment_id",
+    max_rows: int = MAX_FIT_ROWS,
+) -> list[list[dict]]:
+    """``fold_metrics`` of each of ``settings``.  All fits are tasks of one Spark
+    job, and another one scores all rows under every setting."""
+    places = F.sequence(F.lit(0), F.lit(k * len(settings) - 1))
+    others = F.explode(F.filter(places, lambda fit: fit % k != F.col("fold")))
+    bounded = sampling.stratified_sample(rows, label, key, max_rows, settings[0].seed)
+    fits = [s for s in settings for _ in range(k)]
+    models = [m.compact() for m in _fit_each(_inputs(bounded, label, key, F.lit(False).alias("held"), others.alias("fit")), key, fits)]
+
+    @F.pandas_udf("double")
+    def probability(fit: pd.Series, *columns: pd.Series) -> pd.Series:
+        x, out = np.column_stack(columns), np.zeros(len(fit))
+        for place in fit.unique():
+            own = (fit == place).to_numpy()
+            out[own] = models[place].probability(x[own])
+        return pd.Series(out)
+
+    held_out = F.explode(F.filter(places, lambda fit: fit % k == F.col("fold")))
+    scored = _inputs(rows, label, key, held_out.alias("fit")).select("fit", "label", probability("fit", *MODEL_FEATURES).alias("p"))
+    by_fit = {r["fit"]: r.asDict() for r in evaluation.metrics_by_group(scored, "fit", "p", "label").collect()}
+    return [[{"fold": str(i)} | {m: by_fit[j * k + i][m] for m in METRICS} for i in range(k)] for j in range(len(settings))]
 
 
 def summarise_folds(per_fold: list[dict]) -> list[dict]:

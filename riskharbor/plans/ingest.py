@@ -4,22 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from riskharbor.operators import ingest
+from riskharbor.operators.scoring import SUPPLIER_SCORES_SCHEMA
 from riskharbor.plans.workspace import LOAD_STEPS, Workspace
 from riskharbor.sources import tables
 
-SUPPLIER_RISK_SCORES_SCHEMA = T.StructType(
-    [
-        T.StructField("score_id", T.LongType()),
-        T.StructField("supplier_id", T.StringType()),
-        T.StructField("risk_score", T.DoubleType()),
-        T.StructField("risk_label", T.StringType()),
-        T.StructField("scored_at", T.TimestampType()),
-    ]
-)
-
 
 def read_raw_orders(spark: SparkSession, data_dir: str, max_rows: int | None = None) -> DataFrame:
     """The export's 23 used columns as stored text, optionally only its first lines."""
@@ -56,10 +46,10 @@ def bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row count of each base table after a bulk load."""
+    """Row count of each base table after a bulk load, which fills no supplier scores."""
     ws = Workspace.of(spark, data_dir)
     ws.load()
-    risk_scores = ws.warehouse.ensure("supplier_risk_scores", SUPPLIER_RISK_SCORES_SCHEMA)
+    risk_scores = ws.warehouse.ensure("supplier_risk_scores", SUPPLIER_SCORES_SCHEMA)
     return ingest.table_counts(
         {
             "suppliers": ws.suppliers(),

@@ -3,7 +3,7 @@ feature importance, and batch scoring of requests, scenarios and the
 feature store.
 
 A trained model is saved in a model store under the shared folder, keyed by
-the training data and settings, with its feature order, settings, metrics
+the stored features and settings, with its feature order, settings, metrics
 and version.  Scoring jobs load it from there; only when no model for the
 same data and settings exists is one trained.
 """
@@ -35,14 +35,19 @@ _CV_LOCK = threading.Lock()
 
 # Version of how models are split, trained and described; a change makes
 # stored models of earlier versions unused.
-MODEL_STORE_VERSION = "3"
-
-
-def _fingerprint(ws: Workspace, settings: TreeSettings) -> str:
-    """Digest of the settings and of the input's files: name, size, change time."""
-    files = ws.table("order_lines").select("_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time")
-    digest = files.distinct().agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first()
-    parts = [MODEL_STORE_VERSION, ws.data_dir, json.dumps(asdict(settings), sort_keys=True), *map(str, digest)]
+MODEL_STORE_VERSION = "4"
+# Weights of late rows that a settings search compares by default.
+TRIED_WEIGHTS = (1.0, 1.5, 3.0)
+
+
+def _fingerprint(ws: Workspace, *settings: TreeSettings) -> str:
+    """Digest of the settings and of the rows in the feature store, in any order."""
+    store = ws.feature_store()
+    version = ("features digest", ws.warehouse.path("feature_store"))
+    if ws.recall(version) is None:
+        row_hash = F.xxhash64(*store.columns).cast("decimal(38,0)")
+        ws.remember(version, tuple(store.agg(F.count(F.lit(1)), F.sum(row_hash)).first()))
+    parts = [MODEL_STORE_VERSION, json.dumps([asdict(s) for s in settings], sort_keys=True), *map(str, ws.recall(version))]
     return hashlib.sha1("|".join(parts).encode()).hexdigest()
 
 
@@ -137,6 +142,36 @@ def trained_model(ws: Workspace, settings: TreeSettings | None = None) -> Traine
         return load_model(ws.spark, path) or _train(ws, s, path)
 
 
+def settings_search(ws: Workspace, settings: list[TreeSettings]) -> list[dict]:
+    """Mean cross-validation metrics of each of ``settings``, in their order,
+    on the non-test rows; stored, and computed once per data and settings."""
+    with _CV_LOCK:
+        path = _store_path(ws.spark, _fingerprint(ws, *settings)) + "/settings_search"
+        found = _read_json(ws.spark, path)
+        if found is None:
+            rows = _splits(ws).filter(F.col("split") != "test")
+            folds = sampling.stratified_folds(rows, "is_late", "shipment_id", k=5, seed=settings[0].seed)
+            per_setting = training.compare_settings(folds, settings)
+            found = [{"place": i} | next(r for r in training.summarise_folds(m) if r["fold"] == "mean") for i, m in enumerate(per_setting)]
+            _write_json(ws.spark, found, path)
+        return sorted(found, key=lambda r: r["place"])
+
+
+def tune_risk_model(spark: SparkSession, data_dir: str, settings: list[TreeSettings] | None = None) -> DataFrame:
+    """Compare classifier settings by cross-validation and save the model fitted
+    with the best: the highest ROC AUC, on ties the highest F1, then the
+    smallest weight of late rows.  By default three such weights compete."""
+    ws = Workspace.of(spark, data_dir)
+    tried = settings or [replace(training.deployed_settings(), positive_weight=w) for w in TRIED_WEIGHTS]
+    results = settings_search(ws, tried)
+    best = min(range(len(tried)), key=lambda i: (-(results[i]["roc_auc"] or 0), -results[i]["f1"], tried[i].positive_weight))
+    trained_model(ws, tried[best])
+    rows = [(s.positive_weight, *[r[m] for m in training.METRICS], i == best) for i, (s, r) in enumerate(zip(tried, results))]
+    metrics = ", ".join(f"{m} double" for m in training.METRICS)
+    out = spark.createDataFrame(rows, f"positive_weight double, {metrics}, chosen boolean")
+    return ws.warehouse.overwrite(out, "settings_search")
+
+
 def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, cross-validate and evaluate the classifier; one row per
     (stage, metric), also written as the model's metrics table."""
@@ -247,12 +282,17 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_suppliers(spark: SparkSession, data_dir: str, scored_at: dt.datetime | None = None) -> DataFrame:
     """Score every supplier by its shipments and add the scores to the
-    supplier_risk_scores table; a repeated ``scored_at`` adds nothing."""
+    supplier_risk_scores table; a repeated ``scored_at`` adds nothing.
+
+    The history of scores is kept apart from the tables that a bulk load
+    renews."""
     ws = Workspace.of(spark, data_dir)
     when = F.lit(scored_at or dt.datetime.now(dt.timezone.utc))
     owners = ws.feature_store().select("shipment_id", "supplier_id")
     scores = scoring.supplier_scores(score_feature_store(spark, data_dir).join(owners, on="shipment_id"))
     score_id = F.concat_ws("@", "supplier_id", F.unix_micros(when).cast("string"))
     rows = scores.select(score_id.alias("score_id"), "*", when.alias("scored_at"))
-    stored = ws.warehouse.insert_if_absent(rows, "supplier_risk_scores", "score_id")
+    history = ws.warehouse.within("scored")
+    history.ensure("supplier_risk_scores", scoring.SUPPLIER_SCORES_SCHEMA)
+    stored = history.insert_if_absent(rows, "supplier_risk_scores", "score_id")
     return stored.filter(F.col("scored_at") == when).drop("score_id")

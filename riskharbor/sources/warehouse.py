@@ -94,7 +94,7 @@ class Warehouse:
             reader = reader.schema(schema)
         return reader.parquet(self.path(name))
 
-    def ensure(self, name: str, schema: T.StructType) -> DataFrame:
+    def ensure(self, name: str, schema: str | T.StructType) -> DataFrame:
         """Create an empty table with ``schema`` when it does not exist yet."""
         if not self.exists(name):
             self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(name))

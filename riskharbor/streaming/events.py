@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskharbor.functions import parse_order_date, round_even, utc_date, supplier_key, trim_ws
+from riskharbor.functions import parse_json, parse_order_date, round_even, utc_date, supplier_key, trim_ws
 from riskharbor.operators import ingest
 
 TEXT_FIELDS = (
@@ -105,9 +105,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
     The value is parsed once; each field's value and kind are extracted once,
     in their own projection, and the typed fields are read from them."""
-    # of a repeated key the last value counts, as JSON readers usually have it
-    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    v = F.try_parse_json(F.col("msg_value"))
+    v = parse_json(messages.sparkSession, "msg_value")
     decoded = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     keep = [c for c in messages.columns if c not in ("_v", "decoded")]
     parsed = messages.select(*keep, F.when(decoded, v).alias("_v"), decoded.alias("decoded"))

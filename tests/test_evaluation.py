@@ -1,4 +1,5 @@
 import itertools
+import random
 
 from pyspark.sql import functions as F
 
@@ -86,3 +87,15 @@ def test_metrics_of_a_group_are_those_of_its_rows_alone(spark):
         assert {k: got[g][k] for k in alone.asDict()} == alone.asDict()
         assert (got[g]["rows"], got[g]["positives"]) == (30, 10 if g == "a" else 30)
     assert got["b"]["roc_auc"] is None
+
+
+def test_metrics_of_groups_equal_those_of_each_alone(spark):
+    """Unrounded scores, ties, a group of one class and a null group."""
+    rng = random.Random(5)
+    rows = [(g, rng.choice([rng.random(), 0.5]), int(rng.random() < 0.4) if g else 1) for g in ("a", "b", None, "") for _ in range(60)]
+    table = spark.createDataFrame(rows, "g string, p double, y int")
+    by_group = {r["g"]: r for r in evaluation.metrics_by_group(table, "g", "p", "y").collect()}
+    assert len(by_group) == 4 and by_group[""]["roc_auc"] is None
+    for group, got in by_group.items():
+        alone = evaluation.classification_metrics(table.filter(F.col("g").eqNullSafe(F.lit(group))), "p", "y").first()
+        assert got["rows"] == 60 and all(got[m] == alone[m] for m in alone.asDict())
