@@ -191,36 +191,38 @@ class FeatureLookups:
         )
 
 
-def group_statistics(labelled: DataFrame) -> DataFrame:
-    """Row count, late count and first shipment id per supplier, origin
-    country and product category, from one grouping-sets aggregation.
-
-    Null keys form no group (their shipments get null statistics).
+def group_counts(labelled: DataFrame) -> DataFrame:
+    """What the fitted lookups need to know of a load of shipments, from one
+    grouping-sets aggregation.
+
+    One row per (``kind``, ``key``) with the row count ``n``, the ``late`` count
+    and the smallest shipment id; kinds are ``supplier``, ``country``,
+    ``category`` and ``quantity``.  Null keys form no group (their shipments get
+    null statistics).  ``sum_counts`` adds the counts of several loads.
     """
-    agg = labelled.groupingSets(
-        [["supplier_id"], ["origin_country"], ["product_category"]],
-        "supplier_id",
-        "origin_country",
-        "product_category",
-    ).agg(
+    columns = ("supplier_id", "origin_country", "product_category", "quantity")
+    agg = labelled.groupingSets([[c] for c in columns], *columns).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("is_late").alias("late"),
         F.min("shipment_id").alias("first_shipment_id"),
         F.grouping_id().alias("_gid"),
     )
-    # grouping_id bits: supplier_id (4), origin_country (2), product_category (1);
-    # a bit is 1 when that column is aggregated away.
-    kind = (
-        F.when(F.col("_gid") == 3, F.lit("supplier"))
-        .when(F.col("_gid") == 5, F.lit("country"))
-        .otherwise(F.lit("category"))
-    )
-    key = F.coalesce(F.col("supplier_id"), F.col("origin_country"), F.col("product_category"))
+    # a bit of the grouping id is 1 when its column is aggregated away
+    kinds = {0b0111: "supplier", 0b1011: "country", 0b1101: "category", 0b1110: "quantity"}
+    kind = F.element_at(F.create_map(*[F.lit(x) for pair in kinds.items() for x in pair]), F.col("_gid").cast("int"))
+    key = F.coalesce("supplier_id", "origin_country", "product_category", F.col("quantity").cast("string"))
     return agg.select(kind.alias("kind"), key.alias("key"), "n", "late", "first_shipment_id").filter(
         F.col("key").isNotNull()
     )
 
 
+def sum_counts(counts: DataFrame) -> DataFrame:
+    """The ``group_counts`` of all loads together from those of each."""
+    return counts.groupBy("kind", "key").agg(
+        F.sum("n").alias("n"), F.sum("late").alias("late"), F.min("first_shipment_id").alias("first_shipment_id")
+    )
+
+
 def category_codes(first_ids: DataFrame) -> DataFrame:
     """Zero-based category codes in order of each category's smallest shipment id.
 
@@ -232,16 +234,6 @@ def category_codes(first_ids: DataFrame) -> DataFrame:
     )
 
 
-def bulk_threshold(shipments: DataFrame, quantile: float = BULK_QUANTILE) -> float | None:
-    """Exact interpolated percentile of quantity over all shipments.
-
-    Spark's exact ``percentile`` keeps a count per distinct value, so its
-    memory follows the number of distinct quantities, not of rows.
-    """
-    row = shipments.agg(F.percentile(F.col("quantity").cast("double"), quantile).alias("t")).first()
-    return None if row is None else row["t"]
-
-
 def fit_feature_lookups(
     labelled: DataFrame, prior: float | None = PRIOR_LATE_RATE, weight: float = SMOOTHING_WEIGHT
 ) -> FeatureLookups:
@@ -251,23 +243,32 @@ def fit_feature_lookups(
     ``prior=None`` smooths toward the fitted rows' own late rate."""
     if prior is None:
         prior = labelled.agg(F.avg("is_late")).first()[0] or 0.0
-    stats = group_statistics(labelled)
-    groups = stats.select(
+    return lookups_from_counts(group_counts(labelled), prior, weight)
+
+
+def lookups_from_counts(
+    counts: DataFrame, prior: float = PRIOR_LATE_RATE, weight: float = SMOOTHING_WEIGHT, codes: DataFrame | None = None
+) -> FeatureLookups:
+    """The lookups that follow from ``group_counts``; ``codes`` are the category
+    codes, if they are known already.
+
+    The bulk threshold is the exact interpolated percentile of all quantities,
+    taken from the count of each distinct one.
+    """
+    groups = counts.filter(F.col("kind") != "quantity").select(
         "kind",
         "key",
         "n",
         "late",
         (F.col("late") / F.col("n")).alias("late_rate"),
         smoothed_rate("n", "late", weight, prior).alias("smoothed_risk"),
-        "first_shipment_id",
-    )
-    codes = category_codes(
-        stats.filter(F.col("kind") == "category").select(
-            F.col("key").alias("product_category"), "first_shipment_id"
-        )
     )
-    return FeatureLookups(groups=groups.drop("first_shipment_id"), category_codes=codes,
-                          bulk_threshold=bulk_threshold(labelled))
+    if codes is None:
+        categories = counts.filter(F.col("kind") == "category")
+        codes = category_codes(categories.select(F.col("key").alias("product_category"), "first_shipment_id"))
+    quantity = counts.filter(F.col("kind") == "quantity")
+    threshold = quantity.agg(F.percentile(F.col("key").cast("double"), BULK_QUANTILE, F.col("n"))).first()[0]
+    return FeatureLookups(groups=groups, category_codes=codes, bulk_threshold=threshold)
 
 
 def composite_risk(index_col: str = "supplier_risk_index", reliability_col: str = "reliability_score"):

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskharbor.operators import features as feat
+from riskharbor.plans import streaming
 from riskharbor.plans.workspace import FEATURE_STEPS, Workspace
+from riskharbor.sources.warehouse import Warehouse
 
 
 def build_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +18,46 @@ def build_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return ws.feature_store()
 
 
+def add_load(store: Warehouse, load: str, enriched: DataFrame) -> None:
+    """Add those of the enriched shipments that no other load has brought.
+
+    Their group counts are saved beside those of earlier loads, whose shipments
+    are not counted again; only their ids are compared.  The same load taken
+    in again replaces itself.
+    """
+    labelled = feat.label_shipments(enriched).withColumn("load", F.lit(load))
+    if store.exists("shipments"):
+        others = store.read("shipments").filter(F.col("load") != load).select("shipment_id")
+        labelled = labelled.join(others, "shipment_id", "left_anti")
+    store.overwrite_partitions(labelled, "shipments", "load")
+    added = store.read("shipments", labelled.schema).filter(F.col("load") == load)
+    store.overwrite_partitions(feat.group_counts(added).withColumn("load", F.lit(load)), "load_counts", "load")
+
+
+def renew_features(store: Warehouse) -> DataFrame:
+    """Features of the shipments of all loads, with lookups from the saved counts."""
+    counts = store.overwrite(feat.sum_counts(store.read("load_counts")), "group_counts")
+    lookups = feat.lookups_from_counts(counts)
+    lookups.category_codes = store.overwrite(lookups.category_codes, "category_codes")
+    features = feat.apply_feature_lookups(store.read("shipments"), lookups)
+    return store.overwrite(feat.feature_store(features), "feature_store")
+
+
+def update_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature store after the shipments of the event stream have joined those of the export.
+
+    It is kept apart from the store of the export, from which it starts; after
+    another bulk load it starts anew."""
+    ws = Workspace.of(spark, data_dir)
+    exported = ws.enriched()
+    store = ws.warehouse.within("growing").within(ws.warehouse.path("shipments").split("/")[-1])
+    if not store.exists("load_counts"):
+        add_load(store, "export", exported)
+    arrived = streaming.stream_ingest(spark, data_dir).drop("offset")
+    add_load(store, "stream", feat.enrich_shipments(arrived, ws.suppliers()))
+    return renew_features(store)
+
+
 def enrich_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded shipments with their supplier's reliability and country."""
     return Workspace.of(spark, data_dir).enriched()

@@ -3,7 +3,7 @@ stream into shipments, demand signals, rejects and scores."""
 
 from __future__ import annotations
 
-import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from riskharbor.operators.binned_trees import BinnedTrees
 from riskharbor.plans.modeling import trained_model
 from riskharbor.plans.workspace import Workspace
 from riskharbor.sources import tables
-from riskharbor.sources.warehouse import Warehouse, shared_folder
+from riskharbor.sources.warehouse import Warehouse
 from riskharbor.streaming import events
 from riskharbor.streaming import ingest as consumer
 
@@ -53,15 +53,17 @@ def dedupe_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.first_deliveries(events.decode_messages(messages))
 
 
-def _consume(ws: Workspace, name: str, derived=None) -> Warehouse:
-    """Run the consumer once over the messages present."""
+def _consume(ws: Workspace, name: str, derived=None, rule=consumer.FIRST, topics=("order_messages",)) -> Warehouse:
+    """Take in the messages that came since the last run, once per application.
+
+    Tables and checkpoint lie in the workspace's folder.  If that is a lasting
+    one, an application goes on where the one before it stopped."""
+    wh = ws.warehouse.within(name)
 
     def build():
-        # each application reads the topic from its start, so it needs tables of its own
-        wh = Warehouse(ws.spark, f"{shared_folder(ws.spark)}/riskharbor/{name}-{uuid.uuid4().hex}")
-        target = consumer.StreamTables(warehouse=wh, suppliers=ws.suppliers(), derived=derived or {})
-        stream = consumer.message_stream(ws.spark, tables.table_path(ws.data_dir, "order_messages"))
-        consumer.run_consumer(stream, target, wh.path("_checkpoint"))
+        target = consumer.StreamTables(warehouse=wh, suppliers=ws.suppliers(), derived=derived or {}, rule=rule)
+        streams = [consumer.message_stream(ws.spark, tables.table_path(ws.data_dir, topic)) for topic in topics]
+        consumer.run_consumer(reduce(DataFrame.unionByName, streams), target, f"{wh.root}/checkpoint")
         ws.remember(name, wh)
 
     ws.once(name, build)
@@ -74,6 +76,14 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumer.final_shipments(wh)
 
 
+def current_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipments kept up to date from orders and later corrections: one row per
+    shipment id, as its newest valid message gives it."""
+    topics = ("order_messages", "order_corrections")
+    wh = _consume(Workspace.of(spark, data_dir), "current_stream", rule=consumer.NEWEST, topics=topics)
+    return consumer.current_shipments(wh)
+
+
 def stream_demand_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand signals written by the stream consumer, one per valid message."""
     wh = _consume(Workspace.of(spark, data_dir), "stream")

@@ -23,7 +23,7 @@ from riskharbor.sources.warehouse import ROOT_SETTING, Warehouse
 
 # tables derived from the loaded shipments, and those of the load itself
 FEATURE_STEPS = (
-    "lookups", "shipment_features", "feature_store", "model_splits", "supplier_profiles", "stand_in_anomaly_scores"
+    "lookups", "feature_store", "model_splits", "supplier_profiles", "stand_in_anomaly_scores"
 )
 LOAD_STEPS = ("bulk_load", "series_features", *FEATURE_STEPS)
 
@@ -154,37 +154,28 @@ class Workspace:
         """Fitted feature lookups, stored so scoring reuses them."""
 
         def build():
-            labelled = feat.label_shipments(self.enriched())
-            fitted = feat.fit_feature_lookups(labelled)
-            self.warehouse.overwrite(fitted.groups, "feature_groups")
+            counts = self.warehouse.overwrite(feat.group_counts(feat.label_shipments(self.enriched())), "group_counts")
+            fitted = feat.lookups_from_counts(counts)
             self.warehouse.overwrite(fitted.category_codes, "category_codes")
-            self._values["bulk_threshold"] = fitted.bulk_threshold
+            self._values.pop("lookups", None)
 
         self.once("lookups", build, "category_codes")
-        if "bulk_threshold" not in self._values:
-            self._values["bulk_threshold"] = feat.bulk_threshold(self.shipments())
-        return feat.FeatureLookups(
-            groups=self.warehouse.read("feature_groups"),
-            category_codes=self.warehouse.read("category_codes"),
-            bulk_threshold=self._values["bulk_threshold"],
-        )
+        if "lookups" not in self._values:
+            codes = self.warehouse.read("category_codes")
+            self._values["lookups"] = feat.lookups_from_counts(self.warehouse.read("group_counts"), codes=codes)
+        return self._values["lookups"]
 
     def features(self) -> DataFrame:
-        """Feature store columns plus shipment details (for reports)."""
+        """The stored features (replaced on each build) plus shipment details for reports."""
 
         def build():
-            wide = feat.shipment_features(self.enriched(), self.lookups())
-            self.warehouse.overwrite(wide, "shipment_features")
+            self.warehouse.overwrite(feat.shipment_features(self.enriched(), self.lookups()), "feature_store")
 
-        return self.table_once("shipment_features", build)
+        return self.table_once("feature_store", build)
 
     def feature_store(self) -> DataFrame:
-        """The stored 28-column feature store (replaced on each build)."""
-
-        def build():
-            self.warehouse.overwrite(feat.feature_store(self.features()), "feature_store")
-
-        return self.table_once("feature_store", build)
+        """The 28 columns of the feature store."""
+        return feat.feature_store(self.features())
 
     def training_matrix(self) -> DataFrame:
         return feat.training_matrix(self.feature_store())

@@ -177,12 +177,18 @@ def first_deliveries(decoded: DataFrame) -> DataFrame:
 LATE_AFTER_HOURS = 1.0
 
 
-def _lag_hours() -> Column:
-    """Hours from a message's production to its arrival; null when unreadable."""
+def produced_micros() -> Column:
+    """Production time of a message in microseconds since the epoch; null when
+    unreadable.  A time without a zone is UTC."""
     produced = F.col("event_timestamp")
     zoned = F.when(produced.rlike(r"(Z|[+-][0-9]{2}:[0-9]{2})$"), produced).otherwise(F.concat(produced, F.lit("Z")))
     readable = F.when(produced.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]"), zoned)
-    return (F.unix_micros("broker_ts") - F.unix_micros(readable.try_cast("timestamp"))) / F.lit(3_600_000_000.0)
+    return F.unix_micros(readable.try_cast("timestamp"))
+
+
+def _lag_hours() -> Column:
+    """Hours from a message's production to its arrival; null when unreadable."""
+    return (F.unix_micros("broker_ts") - produced_micros()) / F.lit(3_600_000_000.0)
 
 
 def arrival_lateness(decoded: DataFrame, late_after_hours: float = LATE_AFTER_HOURS) -> DataFrame:

@@ -3,12 +3,18 @@ and a dead-letter table.
 
 Each micro-batch is decoded, checked and stored by a single write, into the
 partition of the accepted and rejected messages that carries its batch id.
-Shipments, demand signals and rejects are read from that one table, so what a
-message adds appears together or not at all.  A retried batch replaces its own
+Demand signals and rejects are read from that one table, so what a message
+adds appears together or not at all.  A retried batch replaces its own
 partition and adds nothing, and the checkpoint lets a restarted query resume
-after the last committed batch.  A shipment id delivered more than once takes
-the fields of its valid message with the smallest offset; this is settled when
-the shipments are read, so a batch never looks at what is stored already.
+after the last committed batch.
+
+Of a shipment id that is delivered more than once, one message counts: the first
+or the newest one, as the consumer's ``ShipmentRule`` says.  The counting
+messages are a table of their own that is brought up to date as messages come.
+Because a rule depends on the messages alone, taking a message in again changes
+nothing, whenever it comes.  The table is renewed when as many messages wait as
+it has rows, so the total work stays in proportion to the messages, and once
+more when the consumer stops.  A reader adds what still waits.
 """
 
 from __future__ import annotations
@@ -16,7 +22,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,13 +41,15 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 MESSAGES = "stream_messages"
+COUNTS = "stream_counts"
 SCORES = "stream_scores"
 ALERTS = "stream_alerts"
 SCHEMAS = {
     MESSAGES: "offset bigint, msg_key string, msg_value string, reason string, region string, "
     "shipment_id string, supplier_id string, origin_country string, destination_country string, "
     "product_category string, quantity int, scheduled_date date, actual_date date, delay_days int, "
-    "status string, transport_mode string, broker_ts timestamp, batch_id bigint",
+    "status string, transport_mode string, topic string, broker_ts timestamp, produced_at bigint, batch_id bigint",
+    COUNTS: "processed bigint, failed bigint, batch_id bigint",
     SCORES: "shipment_id string, offset bigint, late_probability double, predicted_late boolean, "
     "risk_score double, risk_label string, batch_id bigint",
     ALERTS: "shipment_id string, offset bigint, supplier_id string, transport_mode string, "
@@ -79,6 +87,47 @@ def message_stream(spark: SparkSession, source: str, batch_bytes: int = BATCH_BY
     )
 
 
+@dataclass(frozen=True)
+class ShipmentRule:
+    """Which valid message of a shipment id counts: the smallest by ``order``, a
+    list of SQL expressions.  The counting messages are kept in ``table``."""
+
+    table: str
+    order: tuple[str, ...]
+
+    def counting(self, messages: DataFrame) -> DataFrame:
+        """One row of ``messages`` for each shipment id."""
+        rank, row = F.struct(*map(F.expr, self.order)).alias("rank"), F.struct(*messages.columns).alias("row")
+        best = messages.groupBy("shipment_id").agg(F.min(F.struct(rank, row)).alias("best"))
+        return best.select("best.row.*")
+
+
+FIRST = ShipmentRule("first_shipments", ("offset",))
+# messages without a readable production time come last; among equals the first to arrive counts
+NEWEST = ShipmentRule("current_shipments", ("produced_at IS NULL", "-produced_at", "broker_ts", "topic", "offset"))
+SHIPMENT_MESSAGE = ("topic", "offset", "broker_ts", "produced_at", *ingest.SHIPMENT_COLUMNS)
+
+
+def _kept(warehouse: Warehouse, rule: ShipmentRule) -> tuple[DataFrame | None, int]:
+    """The table of a rule and the last batch that it covers."""
+    if not warehouse.exists(rule.table):
+        return None, -1
+    table = warehouse.read(rule.table)
+    covered = table.agg(F.max("through")).first()[0]
+    return table.drop("through"), -1 if covered is None else covered
+
+
+def shipment_messages(warehouse: Warehouse, rule: ShipmentRule) -> DataFrame:
+    """The counting message of each shipment id: one scan of the stored table,
+    unless later batches wait."""
+    table, covered = _kept(warehouse, rule)
+    latest = read_table(warehouse, COUNTS).agg(F.max("batch_id")).first()[0]
+    if table is not None and (latest is None or latest <= covered):
+        return table
+    waiting = accepted(warehouse).filter(F.col("batch_id") > covered).select(*SHIPMENT_MESSAGE)
+    return rule.counting(waiting if table is None else table.unionByName(waiting))
+
+
 @dataclass
 class StreamTables:
     """Where the consumer writes.  ``derived`` names further tables, each with
@@ -87,27 +136,49 @@ class StreamTables:
     warehouse: Warehouse
     suppliers: DataFrame
     derived: dict[str, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
+    rule: ShipmentRule = FIRST
+    _waiting: int = 0
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Decode, check and store one micro-batch (idempotent per batch id)."""
-        checked = events.checked_events(events.decode_messages(batch), self.suppliers)
+        decoded = events.decode_messages(batch).withColumn("produced_at", events.produced_micros())
+        checked = events.checked_events(decoded, self.suppliers)
         # an accepted message is kept by its fields; its text would double the table
         text = F.when(~F.col("valid"), F.col("msg_value")).alias("msg_value")
         stored = checked.select(
-            "offset", "msg_key", text, "reason", "region", *ingest.SHIPMENT_COLUMNS, "broker_ts",
+            "offset", "msg_key", text, "reason", "region", *ingest.SHIPMENT_COLUMNS, "topic", "broker_ts", "produced_at",
             F.lit(batch_id).cast("long").alias("batch_id"),
         )
-        self.warehouse.overwrite_partitions(stored, MESSAGES, "batch_id")
+        seen = Observation()
+        valid = F.col("reason").isNull()
+        counted = stored.observe(seen, F.count_if(valid).alias("processed"), F.count_if(~valid).alias("failed"))
+        self.warehouse.overwrite_partitions(counted, MESSAGES, "batch_id")
+        counts = seen.get
+        row = (counts["processed"], counts["failed"], batch_id)
+        self.warehouse.overwrite_partitions(batch.sparkSession.createDataFrame([row], SCHEMAS[COUNTS]).coalesce(1), COUNTS, "batch_id")
+
+        if self.derived:
+            arrived = first_deliveries(accepted(self.warehouse).filter(F.col("batch_id") == batch_id))
+            for name, derive in self.derived.items():
+                rows = derive(arrived).withColumn("batch_id", F.lit(batch_id).cast("long"))
+                self.warehouse.overwrite_partitions(rows, name, "batch_id")
 
-        arrived = first_deliveries(accepted(self.warehouse).filter(F.col("batch_id") == batch_id))
-        for name, derive in self.derived.items():
-            rows = derive(arrived).withColumn("batch_id", F.lit(batch_id).cast("long"))
-            self.warehouse.overwrite_partitions(rows, name, "batch_id")
+        self._waiting += counts["processed"]
+        if self._waiting >= _rows(_kept(self.warehouse, self.rule)[0]):
+            self.renew(batch_id)
+
+    def renew(self, batch_id: int | None = None) -> None:
+        """Bring the table of shipments up to date with the stored batches."""
+        last = batch_id if batch_id is not None else read_table(self.warehouse, COUNTS).agg(F.max("batch_id")).first()[0]
+        if last is not None and last > _kept(self.warehouse, self.rule)[1]:
+            rows = shipment_messages(self.warehouse, self.rule).withColumn("through", F.lit(last).cast("long"))
+            self.warehouse.overwrite(rows, self.rule.table)
+        self._waiting = 0
 
     def ensure(self) -> None:
         """Create the output tables empty, so readers find them before any batch."""
         spark = self.suppliers.sparkSession
-        for name in (MESSAGES, *self.derived):
+        for name in (MESSAGES, COUNTS, *self.derived):
             ddl = SCHEMAS[name]
             if not self.warehouse.exists(name):
                 spark.createDataFrame([], ddl).write.mode("ignore").partitionBy("batch_id").parquet(
@@ -115,6 +186,10 @@ class StreamTables:
                 )
 
 
+def _rows(table: DataFrame | None) -> int:
+    return 0 if table is None else table.count()
+
+
 def run_consumer(stream: DataFrame, tables: StreamTables, checkpoint: str, available_now: bool = True):
     """Start the consumer; with ``available_now`` it processes everything
     present and stops.  Returns the finished (or running) query."""
@@ -124,6 +199,7 @@ def run_consumer(stream: DataFrame, tables: StreamTables, checkpoint: str, avail
     query = writer.start()
     if available_now:
         query.awaitTermination()
+        tables.renew()
     return query
 
 
@@ -140,7 +216,13 @@ def first_deliveries(messages: DataFrame, *more: str) -> DataFrame:
 
 def final_shipments(warehouse: Warehouse, *more: str) -> DataFrame:
     """The shipments table: one row per shipment id, from its first valid message."""
-    return first_deliveries(accepted(warehouse), *more)
+    return shipment_messages(warehouse, FIRST).select("offset", *ingest.SHIPMENT_COLUMNS, *more)
+
+
+def current_shipments(warehouse: Warehouse) -> DataFrame:
+    """One row per shipment id, from its newest valid message."""
+    rows = shipment_messages(warehouse, NEWEST)
+    return rows.select("shipment_id", "topic", "offset", *[c for c in ingest.SHIPMENT_COLUMNS if c != "shipment_id"])
 
 
 def demand_signals(warehouse: Warehouse) -> DataFrame:
@@ -161,16 +243,16 @@ def rejects(warehouse: Warehouse) -> DataFrame:
 
 
 def ingest_counts(warehouse: Warehouse) -> DataFrame:
-    """Processed (valid), inserted, duplicate and failed message counts."""
-    valid = F.col("reason").isNull()
-    counts = read_table(warehouse, MESSAGES).agg(
-        F.count_if(valid).alias("processed"),
-        F.countDistinct(F.when(valid, F.col("shipment_id"))).alias("shipments_inserted"),
-        F.count_if(~valid).alias("failed"),
+    """Processed (valid), inserted, duplicate and failed message counts.
+
+    Every batch counts its messages while it stores them, so none is read again."""
+    counts = read_table(warehouse, COUNTS).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("processed", "failed")]
     )
+    inserted = F.lit(shipment_messages(warehouse, FIRST).count())
     return counts.select(
         "processed",
-        "shipments_inserted",
-        (F.col("processed") - F.col("shipments_inserted")).alias("duplicate_shipments"),
+        inserted.cast("long").alias("shipments_inserted"),
+        (F.col("processed") - inserted).cast("long").alias("duplicate_shipments"),
         "failed",
     )

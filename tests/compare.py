@@ -11,6 +11,7 @@ import duckdb
 TABLES = (
     "order_lines",
     "order_messages",
+    "order_corrections",
     "shipment_history",
     "supplier_registry",
     "scoring_requests",

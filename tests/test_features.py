@@ -67,7 +67,7 @@ def test_unknown_modes_score_two_with_no_flags(spark):
 def test_bulk_threshold_is_interpolated_and_strict(spark):
     ships = shipments(spark, [{"quantity": q} for q in (1, 2, 3, 10)])
     sups = suppliers(spark, [("SUP_A", "A Supply Node", "A", "Global", "Mixed", 0.5)])
-    assert feat.bulk_threshold(ships) == 4.75
+    assert feat.fit_feature_lookups(feat.label_shipments(feat.enrich_shipments(ships, sups))).bulk_threshold == 4.75
     got = {r["quantity_log"]: r["is_bulk_order"] for r in
            feat.shipment_features(feat.enrich_shipments(ships, sups)).collect()}
     assert sorted(got.values()) == [0, 0, 0, 1]

@@ -201,3 +201,61 @@ def test_late_messages_and_what_they_would_change(spark):
         ("fixes", 2): ("new", "new", []),
         ("fixes", 3): (item, "rejected", []),
     }
+
+
+def test_newest_message_counts_however_it_arrives(spark):
+    """Made-up messages: outdated ones that come late, repeats, and times that are equal or unreadable."""
+    times = ["2018-02-01T05:00:00", "2018-02-01T07:00:00.5", "2018-02-01T06:00:00", None, "soon", "2018-02-01T07:00:00.500"]
+    values = [
+        json.dumps({**EVENT, "order_item_id": str(i % 3), "order_quantity": i, "event_timestamp": times[(i * 5) % 6 if i % 3 else 3 + i % 2]})
+        for i in range(30)
+    ] + ["broken"]
+    msgs = messages(spark, values).withColumn("topic", F.when(F.col("offset") % 2 == 0, "a").otherwise("b"))
+    readable = lambda t: dt.datetime.fromisoformat(t) if t and t != "soon" else None
+    want = {}
+    for r in sorted(msgs.collect(), key=lambda r: (r["broker_ts"], r["topic"], r["offset"])):
+        if r["msg_value"] != "broken":
+            e = json.loads(r["msg_value"])
+            t, best = readable(e["event_timestamp"]), want.get(e["order_item_id"])
+            if best is None or (t and (best[0] is None or t > best[0])):
+                want[e["order_item_id"]] = (t, r["topic"], r["offset"], e["order_quantity"])
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    for files, order in ((1, "offset"), (5, "offset"), (5, "-offset")):
+        wh, folder = Warehouse(spark, f"{root}/wh{files}{order}"), f"{root}/{files}{order}"
+        for part in range(files):
+            msgs.filter(F.expr(f"pmod({order}, 31) div 7 = {part}") if files > 1 else F.lit(True)).coalesce(1).write.mode("append").parquet(folder)
+        tables = consumer.StreamTables(wh, suppliers(spark), rule=consumer.NEWEST)
+        consumer.run_consumer(consumer.message_stream(spark, folder, batch_bytes=1), tables, f"{folder}-checkpoint")
+        got = {r["shipment_id"]: (r["topic"], r["offset"], r["quantity"]) for r in consumer.current_shipments(wh).collect()}
+        assert got == {k: v[1:] for k, v in want.items()}
+        # the table is up to date, so that reading it groups nothing
+        plan = consumer.current_shipments(wh)._jdf.queryExecution().toString()
+        assert "Aggregate" not in plan and wh.read("current_shipments").count() == 3
+
+
+def test_next_application_reads_only_new_messages(spark, sf0001, tmp_path):
+    from riskharbor.plans import streaming
+    from riskharbor.plans.workspace import Workspace
+    from riskharbor.sources import tables
+    from riskharbor.sources.warehouse import ROOT_SETTING
+
+    data = str(tmp_path / "exports")
+    tables.read_order_lines(spark, sf0001).write.parquet(f"{data}/order_lines.parquet")
+    topic = tables.read_table(spark, sf0001, "order_messages")
+    middle = topic.approxQuantile("offset", [0.5], 0)[0]
+    batches = []
+    try:
+        spark.conf.set(ROOT_SETTING, str(tmp_path / "lasting"))
+        for part in (topic.filter(F.col("offset") <= middle), topic.filter(F.col("offset") > middle)):
+            part.coalesce(1).write.mode("append").parquet(f"{data}/order_messages.parquet")
+            Workspace.forget_all()  # as in a new application
+            rows = streaming.stream_ingest(spark, data).collect()
+            counts = Workspace.of(spark, data).warehouse.within("stream").read("stream_counts")
+            batches.append([tuple(r) for r in counts.orderBy("batch_id").collect()])
+            totals = streaming.stream_ingest_counts(spark, data).first()
+    finally:
+        spark.conf.unset(ROOT_SETTING)
+        Workspace.forget_all()
+    assert len(batches[0]) == 1 and len(batches[1]) == 2 and batches[1][0] == batches[0][0]
+    assert totals["processed"] + totals["failed"] == topic.count() and totals["shipments_inserted"] == len(rows)
+    assert sorted(map(tuple, rows)) == sorted(map(tuple, streaming.stream_ingest(spark, sf0001).collect()))
