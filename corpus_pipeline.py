@@ -14,7 +14,7 @@ from riskharbor.llm.storage import stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters, which are in no language."""
+    """Fill missing languages; drop documents without letters, which are in no language."""
     return language_id.with_language(docs, docs)
 
 

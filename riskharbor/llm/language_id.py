@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskharbor.llm.words import text_array
 from riskharbor.session import ship_package
@@ -174,12 +175,8 @@ def fit(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, characters: int
     return LanguageModel(samples)
 
 
-def identify(documents: DataFrame, model: LanguageModel, passed: list[str]) -> DataFrame:
-    """Columns ``passed`` of every row, with ``lang_pred`` and ``score``.
-
-    Whole texts are parsed.  Texts that are null or have no letter are ``und``
-    with score 0, and so is everything if the model knows no language.
-    """
+def _identified(documents: DataFrame, model: LanguageModel, passed: list[str]) -> DataFrame:
+    """The struct ``row`` with the columns ``passed``, ``lang_pred`` and ``score``."""
     ship_package(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -187,23 +184,38 @@ def identify(documents: DataFrame, model: LanguageModel, passed: list[str]) -> D
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
-                language, score = shared.value.predict(text_array(part["_text"]).to_pylist())
-                columns = [part["_row"], pa.array(language, pa.string()), pa.array(score, pa.float64())]
-                yield pa.RecordBatch.from_arrays(columns, names=["_row", "lang_pred", "score"])
+                language, score = shared.value.predict(text_array(part["text"]).to_pylist())
+                columns = [part["row"], pa.array(language, pa.string()), pa.array(score, pa.float64())]
+                yield pa.RecordBatch.from_arrays(columns, names=["row", "lang_pred", "score"])
 
-    rows = documents.select(F.struct(*[documents[c] for c in passed]).alias("_row"), F.col("text").alias("_text"))
-    kind = rows.schema["_row"].dataType.simpleString()
-    return rows.mapInArrow(predict, f"_row {kind}, lang_pred string, score double").select("_row.*", "lang_pred", "score")
+    rows = documents.select(F.struct(*[documents[f"`{c}`"] for c in passed]).alias("row"), F.col("text"))
+    schema = T.StructType([rows.schema["row"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    return rows.mapInArrow(predict, schema)
+
+
+def identify(documents: DataFrame, model: LanguageModel, passed: list[str]) -> DataFrame:
+    """Columns ``passed`` of every row, with ``lang_pred`` and ``score``.
+
+    Whole texts are parsed.  Texts that are null or have no letter are ``und``
+    with score 0, and so is everything if the model knows no language.
+    """
+    return _identified(documents, model, passed).select("row.*", "lang_pred", "score")
 
 
 def with_language(documents: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Rows of ``documents`` whose text has letters; none if ``labelled`` teaches no language.
+    """Rows of ``documents`` whose text has letters, a missing ``lang`` filled with the language found.
 
-    Every text with letters counts as the nearest language of those taught, so
-    one in a language that ``labelled`` lacks stays.
+    ``labelled`` teaches the languages; if it teaches none, a missing ``lang``
+    stays missing.  Every text with letters counts as the nearest language of
+    those taught, so one in a language that ``labelled`` lacks stays.  All other
+    columns, whatever their names, pass unchanged.  An empty table gives no rows.
     """
     model = fit(labelled)
-    return identify(documents, model, documents.columns).filter(F.col("lang_pred") != UNDETERMINED).select(*documents.columns)
+    rows = _identified(documents.filter(F.col("text").rlike(r"\p{L}")), model, documents.columns)
+    found = F.when(F.col("lang_pred") != UNDETERMINED, F.col("lang_pred"))
+    return rows.select(
+        *[F.coalesce(F.col("row.lang"), found).alias("lang") if c == "lang" else F.col("row")[c].alias(c) for c in documents.columns]
+    )
 
 
 #: One document in so many is held out.

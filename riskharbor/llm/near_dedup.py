@@ -209,6 +209,8 @@ def find_near_copies(documents: DataFrame, percent: int = 85) -> DataFrame:
     come before all others, so a group with one has a null ``component_id``
     and keeps that row.  An empty table gives no rows; other columns play no part.
     """
+    if percent < min(BANDS):
+        raise ValueError(f"there are no bands for similarities below {min(BANDS)} hundredths")
     ship_package(documents.sparkSession)
     signed = stored(
         documents.select("doc_id", "text", text_key().alias("text_key")).mapInArrow(
@@ -239,7 +241,8 @@ def without_near_copies(documents: DataFrame, percent: int = 85) -> DataFrame:
     """``documents`` with one row for each group of near copies, all columns kept.
 
     Of rows that share the kept id, the one with the smallest text key stays;
-    empty texts stay once for each id.
+    empty texts stay once for each id.  A row that the table repeats as a whole
+    stays as often; ``exact_dedup.without_copies`` drops such rows.
     """
     kept = (
         find_near_copies(documents, percent)

@@ -80,10 +80,13 @@ class WordEncoder:
         self.ids = np.concatenate((self.ids, ids, np.array([i for a in alone for i in a], np.uint32)))
 
     def _divided(self, word: str) -> tuple[str, str]:
-        """The word and its closing marks, in lower case where that is beyond doubt."""
+        """The word and its closing marks, in lower case where that is beyond doubt.
+
+        Some letters end in a combining mark when they are made small, as İ
+        does; the tokenizer joins that to the marks after it."""
         word = word.lower() if word.isascii() else word
         stem = word.rstrip(self.MARKS)
-        return (stem, word[len(stem) :]) if stem and stem[-1].isalpha() else (word, "")
+        return (stem, word[len(stem) :]) if stem and stem[-1].lower()[-1].isalpha() else (word, "")
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         offsets, codes, words = split_words(texts)

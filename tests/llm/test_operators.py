@@ -148,6 +148,17 @@ def test_packing(documents, nothing, texts):
     assert sorted(len(s.ids) for s in sequences) == sorted(ends.values())
 
 
+def test_token_ids_in_several_scripts():
+    """Random made-up words of letters that change their length in lower case, marks and digits."""
+    rng = random.Random(11)
+    letters = ["İ", "I", "ı", "ß", "ẞ", "é", "E\u0301", "Σ", "ς", "Ж", "й", "अ", "ि", "中", "ﬁ", "a", "B", "ǅ"]
+    words = ["".join(rng.choice(letters) for _ in range(rng.randrange(1, 6))) + rng.choice(["", ",", ".", "!?", "'s", "7", "…"]) for _ in range(3000)]
+    texts = ["BELEDİYESİ, ve İ."] + [" ".join(words[i : i + 5]) for i in range(0, len(words), 5)]
+    encoder = packing.WordEncoder(packing.tokenizer_path())
+    for text, ids in zip(texts, encoder.encode(packing.text_array(packing.pa.array(texts)))):
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_plan_places_every_piece_once():
     rng = random.Random(5)
     counts = Counter(rng.randint(1, 100) for _ in range(5000))
@@ -177,6 +188,16 @@ def test_language_of_odd_rows(documents, nothing):
     assert language_id.identify(nothing, model, nothing.columns).count() == 0
 
 
+def test_missing_languages_are_filled(spark):
+    texts = [("river stone cloud", "xx"), ("agua piedra nube", "yy"), ("stone river", None), ("nube piedra", None), ("12 34 !", None), (None, "xx"), ("river", "yy")]
+    table = spark.createDataFrame([(i, *t, 0.5, 1, 2) for i, t in enumerate(texts)], "doc_id long, text string, lang string, score double, `my col` int, `a-b` int")
+    rows = language_id.with_language(table, table)
+    assert rows.columns == table.columns
+    assert {r.doc_id: r.lang for r in rows.collect()} == {0: "xx", 1: "yy", 2: "xx", 3: "yy", 6: "yy"}
+    unlabelled = language_id.with_language(table, table.limit(0)).collect()
+    assert {r.doc_id: r.lang for r in unlabelled} == {0: "xx", 1: "yy", 2: None, 3: None, 6: "yy"}
+
+
 @pytest.mark.parametrize("order", [2, 3])
 def test_document_scores(documents, nothing, texts, order):
     words = [WORD.findall(t or "") for t in [*texts, texts[5]]]
