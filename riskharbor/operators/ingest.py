@@ -266,10 +266,23 @@ def checked_lines(raw: DataFrame, suppliers: DataFrame) -> DataFrame:
         *shipment_columns(events),
         F.col("order_region").alias("region"),
         F.col("order_quantity").alias("demand_quantity"),
+        "order_id",
+        F.col("late_delivery_risk").alias("late_flag"),
     )
     return line_checks(lines, suppliers)
 
 
+def accepted_lines(checked: DataFrame) -> DataFrame:
+    """The lines of ``checked_lines`` that a load takes in."""
+    return checked.filter(F.col("known_supplier") & ~F.col("text_too_long"))
+
+
+def stored_lines(checked: DataFrame) -> DataFrame:
+    """Shipments with the ``order_id`` and ``late_flag`` of the line each came from."""
+    columns = ("line_no", *SHIPMENT_COLUMNS, "order_id", "late_flag")
+    return first_per_key(accepted_lines(checked), "shipment_id", "line_no", columns).drop("line_no")
+
+
 def bulk_load(checked: DataFrame) -> LoadResult:
     """Shipments, demand signals and rejects from ``checked_lines``.
 
@@ -277,7 +290,7 @@ def bulk_load(checked: DataFrame) -> LoadResult:
     exceeds its stored length.  Among accepted lines sharing a shipment id the
     smallest ``line_no`` is stored; demand keeps every accepted line.
     """
-    accepted = checked.filter(F.col("known_supplier") & ~F.col("text_too_long"))
+    accepted = accepted_lines(checked)
     shipments = first_per_key(accepted, "shipment_id", "line_no", ("line_no",) + SHIPMENT_COLUMNS).drop("line_no")
     demand = accepted.select(
         "line_no",

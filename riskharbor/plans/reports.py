@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskharbor.operators import reports
+from riskharbor.operators import history, reports
 from riskharbor.plans.workspace import Workspace
 
 
@@ -85,3 +85,8 @@ def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked suppliers with their risk band and share of delayed shipments."""
     ws = Workspace.of(spark, data_dir)
     return reports.supplier_scorecard(supplier_risk_summary(spark, data_dir), ws.shipments(), ws.suppliers())
+
+
+def supplier_risk_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per supplier and month, whether orders were late significantly more often than before."""
+    return history.risk_shifts(Workspace.of(spark, data_dir).stored_lines())

@@ -143,6 +143,11 @@ class Workspace:
     def shipments(self) -> DataFrame:
         return self.load().shipments.select(*ingest.SHIPMENT_COLUMNS)
 
+    def stored_lines(self) -> DataFrame:
+        """Loaded shipments with further cells of their order lines, and their late label."""
+        self.load()
+        return feat.late_label_features(ingest.stored_lines(self.warehouse.read("checked_lines")))
+
     def demand_signals(self) -> DataFrame:
         return self.load().demand_signals
 
