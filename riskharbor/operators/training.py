@@ -10,9 +10,11 @@ only on the rows' keys and the seed.  Scoring and metrics cover all rows.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,6 +91,78 @@ def importance_table(spark, model: BinnedTrees, top: int = 10) -> DataFrame:
     return spark.createDataFrame(rows, "rank int, feature string, importance double")
 
 
+def _metrics_by_fit(models: list[BinnedTrees], rows: DataFrame) -> dict[int, dict]:
+    """Metrics of each model on the rows whose ``fit`` is its place, by place."""
+    small = [m.compact() for m in models]
+
+    @F.pandas_udf("double")
+    def probability(fit: pd.Series, *columns: pd.Series) -> pd.Series:
+        x, out = np.column_stack(columns), np.zeros(len(fit))
+        for place in fit.unique():
+            own = (fit == place).to_numpy()
+            out[own] = small[place].probability(x[own])
+        return pd.Series(out)
+
+    scored = rows.select("fit", "label", probability("fit", *MODEL_FEATURES).alias("p"))
+    return {r["fit"]: r.asDict() for r in evaluation.metrics_by_group(scored, "fit", "p", "label").collect()}
+
+
+def backtest(
+    rows: DataFrame,
+    settings: TreeSettings | None = None,
+    label: str = "is_late",
+    key: str = "shipment_id",
+    max_rows: int = MAX_FIT_ROWS,
+) -> list[dict]:
+    """Train on the past and test on each calendar year of ``scheduled_date``.
+
+    A year's model learns from the rows whose ``scheduled_date`` and
+    ``actual_date`` lie before the year, a tenth of them held out to stop the
+    fit.  All years are fitted side by side.  Years whose past lacks one of the
+    outcomes have no result."""
+    s = settings or deployed_settings()
+    year = F.year("scheduled_date")
+    known_from = F.greatest(year, F.year("actual_date")) + 1  # first year that may learn from the row
+    dated = rows.withColumns({"_year": year, "_known_from": F.when(F.col("actual_date").isNotNull(), known_from)}).filter("_year is not null")
+    years, train_counts, parts = [], [], []
+    for (test_year,) in sorted(map(tuple, dated.select("_year").distinct().collect())):
+        past = dated.filter(F.col("_known_from") <= test_year)
+        sizes = sampling.class_sizes(past, label)
+        if len(sizes) == 2:
+            bounded = sampling.stratified_sample(past, label, key, max_rows, s.seed)
+            held = F.pmod(F.xxhash64(F.col(key), F.lit(s.seed)), F.lit(10)) == 0
+            parts.append(_inputs(bounded, label, key, held.alias("held"), F.lit(len(years)).alias("fit")))
+            years.append(test_year)
+            train_counts.append(sum(sizes.values()))
+    if not years:
+        return []
+    models = _fit_each(reduce(DataFrame.unionByName, parts), key, [s] * len(years))
+    place = F.array_position(F.array(*map(F.lit, years)), F.col("_year")).cast("int") - 1
+    tested = _inputs(dated.filter(F.col("_year").isin(years)), label, key, place.alias("fit"))
+    results = _metrics_by_fit(models, tested)
+    return [{"test_year": y, "train_shipments": n} | results[i] for i, (y, n) in enumerate(zip(years, train_counts))]
+
+
+def fit_calibration(scored: DataFrame, score: str = "late_probability", label: str = "is_late") -> tuple[list[float], list[float]]:
+    """The never-decreasing function of the score that is nearest to the labels in
+    squares, as the points between which it runs linearly.
+
+    Rows of the same score are averaged before the fit."""
+    points = scored.groupBy(F.col(score).alias("score")).agg(F.avg(label).alias("label"), F.count(F.lit(1)).cast("double").alias("n"))
+    model = IsotonicRegression(featuresCol="score", labelCol="label", weightCol="n").fit(points)
+    return model.boundaries.toArray().tolist(), model.predictions.toArray().tolist()
+
+
+def calibrated(scores: DataFrame, calibration: tuple[list[float], list[float]], score: str = "late_probability") -> DataFrame:
+    """Add ``calibrated_probability``; beyond the first and last point it stays constant."""
+
+    @F.pandas_udf("double")
+    def apply(values: pd.Series) -> pd.Series:
+        return pd.Series(np.interp(values, *calibration))
+
+    return scores.withColumn("calibrated_probability", apply(score))
+
+
 def fold_metrics(
     rows: DataFrame,
     settings: TreeSettings | None = None,
@@ -117,19 +191,10 @@ def compare_settings(
     others = F.explode(F.filter(places, lambda fit: fit % k != F.col("fold")))
     bounded = sampling.stratified_sample(rows, label, key, max_rows, settings[0].seed)
     fits = [s for s in settings for _ in range(k)]
-    models = [m.compact() for m in _fit_each(_inputs(bounded, label, key, F.lit(False).alias("held"), others.alias("fit")), key, fits)]
-
-    @F.pandas_udf("double")
-    def probability(fit: pd.Series, *columns: pd.Series) -> pd.Series:
-        x, out = np.column_stack(columns), np.zeros(len(fit))
-        for place in fit.unique():
-            own = (fit == place).to_numpy()
-            out[own] = models[place].probability(x[own])
-        return pd.Series(out)
+    models = _fit_each(_inputs(bounded, label, key, F.lit(False).alias("held"), others.alias("fit")), key, fits)
 
     held_out = F.explode(F.filter(places, lambda fit: fit % k == F.col("fold")))
-    scored = _inputs(rows, label, key, held_out.alias("fit")).select("fit", "label", probability("fit", *MODEL_FEATURES).alias("p"))
-    by_fit = {r["fit"]: r.asDict() for r in evaluation.metrics_by_group(scored, "fit", "p", "label").collect()}
+    by_fit = _metrics_by_fit(models, _inputs(rows, label, key, held_out.alias("fit")))
     return [[{"fold": str(i)} | {m: by_fit[j * k + i][m] for m in METRICS} for i in range(k)] for j in range(len(settings))]
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskharbor.operators import features as feat
-from riskharbor.operators import history
 from riskharbor.plans import streaming
 from riskharbor.plans.workspace import FEATURE_STEPS, Workspace
 from riskharbor.sources.warehouse import Warehouse
@@ -61,9 +60,7 @@ def update_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model features that use only what was known when each shipment was ordered."""
-    ws = Workspace.of(spark, data_dir)
-    lines = ws.stored_lines().select("shipment_id", "actual_date", "late_flag")
-    known = history.point_in_time_risks(ws.features().join(lines, "shipment_id"))
+    known = Workspace.of(spark, data_dir).features_when_ordered()
     return known.select("shipment_id", "scheduled_date", *feat.MODEL_FEATURES, "is_late")
 
 

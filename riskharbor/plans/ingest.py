@@ -79,7 +79,7 @@ def merge_new_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Workspace.of(spark, data_dir).warehouse.within("merged")
     if not wh.exists("shipments"):
         history = tables.read_table(spark, data_dir, "shipment_history")
-        wh.overwrite(history.select(*ingest.SHIPMENT_COLUMNS, F.lit("existing").alias("source")), "shipments")
+        wh.overwrite(history.select(*ingest.SHIPMENT_COLUMNS, F.lit("existing").alias("source")), "shipments", bucket_by="shipment_id")
     events = ingest.clean_events(tables.read_order_lines(spark, data_dir))
     candidates = ingest.first_shipments(ingest.to_shipments(events)).withColumn("source", F.lit("new"))
     return wh.insert_if_absent(candidates, "shipments", "shipment_id")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from riskharbor.functions import risk_label, round_even
 from riskharbor.operators import evaluation, sampling, scoring, training
+from riskharbor.operators import features as feat
 from riskharbor.operators.binned_trees import BinnedTrees, TreeSettings
 from riskharbor.operators.features import MODEL_FEATURES
 from riskharbor.plans import scoring as scoring_jobs
@@ -296,3 +297,28 @@ def score_suppliers(spark: SparkSession, data_dir: str, scored_at: dt.datetime |
     history.ensure("supplier_risk_scores", scoring.SUPPLIER_SCORES_SCHEMA)
     stored = history.insert_if_absent(rows, "supplier_risk_scores", "score_id")
     return stored.filter(F.col("scored_at") == when).drop("score_id")
+
+
+def backtest_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the classifier predicts each year from the years before it."""
+    ws = Workspace.of(spark, data_dir)
+    known = ws.features_when_ordered()
+    rows = known.select("shipment_id", "scheduled_date", "actual_date", *feat.fill_zero(known, MODEL_FEATURES), "is_late")
+    # stored, as every year reads it
+    results = training.backtest(ws.warehouse.overwrite(rows, "features_when_ordered"))
+    columns = ("test_year", "train_shipments", "rows", "positives", *training.METRICS)
+    metrics = ", ".join(f"{m} double" for m in training.METRICS)
+    schema = f"test_year int, train_shipments bigint, test_shipments bigint, late_shipments bigint, {metrics}"
+    return spark.createDataFrame([tuple(r[c] for c in columns) for r in results], schema)
+
+
+def calibrate_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out shipments with the classifier's probability and a corrected one,
+    learned on the validation rows and saved with the model."""
+    ws = Workspace.of(spark, data_dir)
+    tm = trained_model(ws)
+    held_out = training.late_probability(tm.model, _splits(ws).filter(F.col("split") != "train"), dp=None)
+    scored = ws.warehouse.overwrite(held_out.select("shipment_id", "split", "is_late", "late_probability"), "held_out_scores")
+    calibration = training.fit_calibration(scored.filter(F.col("split") == "validation"))
+    _write_json(spark, [calibration], _store_path(spark, _fingerprint(ws, training.deployed_settings())) + "/calibration")
+    return training.calibrated(scored, calibration)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskharbor.operators import features as feat
-from riskharbor.operators import ingest
+from riskharbor.operators import history, ingest
 from riskharbor.sources import tables
 from riskharbor.sources.warehouse import ROOT_SETTING, Warehouse
 
@@ -178,6 +178,11 @@ class Workspace:
 
         return self.table_once("feature_store", build)
 
+    def features_when_ordered(self) -> DataFrame:
+        """The features with group statistics as they were known when each shipment was ordered."""
+        lines = self.stored_lines().select("shipment_id", "actual_date", "late_flag")
+        return history.point_in_time_risks(self.features().join(lines, "shipment_id"))
+
     def feature_store(self) -> DataFrame:
         """The 28 columns of the feature store."""
         return feat.feature_store(self.features())

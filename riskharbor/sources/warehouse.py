@@ -17,8 +17,11 @@ the owner of the folder removes them.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +52,11 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def absent(new: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Rows of ``new`` whose ``key`` is not in ``stored``."""
+    return new.join(stored.select(key), on=key, how="left_anti").select(*new.columns)
+
+
 class Warehouse:
     """A set of named Parquet tables under one root folder: ``root``, else the
     one that the session names, else a fresh one.  An instance sees the
@@ -100,11 +108,19 @@ class Warehouse:
             self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(name))
         return self.read(name)
 
-    def overwrite(self, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
-        """Replace the table with ``df`` and return the stored rows."""
+    def overwrite(self, df: DataFrame, name: str, partition_by: str | None = None, bucket_by: str | None = None) -> DataFrame:
+        """Replace the table with ``df`` and return the stored rows.
+
+        A table ``bucket_by`` a key takes in new keys without a shuffle of its
+        rows; it has as many buckets as shuffles have partitions now."""
         versions = self._current_versions()
         version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        df.write.parquet(f"{self.root}/{name}/{version}", partitionBy=partition_by)
+        if bucket_by:
+            version += f"-b{self.spark.conf.get('spark.sql.shuffle.partitions')}"
+            with self._opened(f"{self.root}/{name}/{version}", df.schema, bucket_by) as table:
+                df.select(*self.spark.table(table).columns).write.insertInto(table)
+        else:
+            df.write.parquet(f"{self.root}/{name}/{version}", partitionBy=partition_by)
         entry = self.spark.createDataFrame([(name, version)], VERSIONS_SCHEMA)
         entry.coalesce(1).write.parquet(f"{self.root}/table_versions/{version}")
         versions[name] = version
@@ -123,15 +139,29 @@ class Warehouse:
         df.write.mode("append").parquet(self.path(name))
         return self.read(name)
 
+    @contextmanager
+    def _opened(self, path: str, schema: T.StructType, key: str) -> Iterator[str]:
+        """Name of a table over the buckets in ``path``, which the catalog knows only meanwhile."""
+        table, buckets = f"opened_{uuid.uuid4().hex}", path.rpartition("-b")[2]
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet CLUSTERED BY (`{key}`) INTO {buckets} BUCKETS LOCATION '{path}'")
+        try:
+            yield table
+        finally:
+            self.spark.sql(f"DROP TABLE {table}")  # the files stay, as they have a location of their own
+
     def insert_if_absent(self, new: DataFrame, name: str, key: str) -> DataFrame:
         """Append the rows of ``new`` whose ``key`` is not stored yet.
 
         ``new`` must hold one row per key.  Running it again with the same
         input adds nothing.
         """
+        if re.search(r"-b\d+$", self.path(name)):
+            with self._opened(self.path(name), self.read(name).schema, key) as table:
+                absent(new, self.spark.table(table), key).write.insertInto(table)
+            return self.read(name)
         if self.exists(name):
-            stored_keys = self.read(name).select(key)
-            new = new.join(stored_keys, on=key, how="left_anti")
+            new = absent(new, self.read(name), key)
         return self.append(new, name)
 
     def ensure_base_tables(self, schemas: dict[str, T.StructType]) -> None:
