@@ -22,7 +22,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from typing import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -149,11 +149,13 @@ class StreamTables:
             "offset", "msg_key", text, "reason", "region", *ingest.SHIPMENT_COLUMNS, "topic", "broker_ts", "produced_at",
             F.lit(batch_id).cast("long").alias("batch_id"),
         )
-        seen = Observation()
+        self.warehouse.overwrite_partitions(stored, MESSAGES, "batch_id")
+        # counted in the batch's own files: Spark's observed metrics leave an object
+        # in the session that later jobs of Spark ML fail to serialise
         valid = F.col("reason").isNull()
-        counted = stored.observe(seen, F.count_if(valid).alias("processed"), F.count_if(~valid).alias("failed"))
-        self.warehouse.overwrite_partitions(counted, MESSAGES, "batch_id")
-        counts = seen.get
+        counts = read_table(self.warehouse, MESSAGES).filter(F.col("batch_id") == batch_id).agg(
+            F.count_if(valid).alias("processed"), F.count_if(~valid).alias("failed")
+        ).first()
         row = (counts["processed"], counts["failed"], batch_id)
         self.warehouse.overwrite_partitions(batch.sparkSession.createDataFrame([row], SCHEMAS[COUNTS]).coalesce(1), COUNTS, "batch_id")
 
@@ -245,7 +247,7 @@ def rejects(warehouse: Warehouse) -> DataFrame:
 def ingest_counts(warehouse: Warehouse) -> DataFrame:
     """Processed (valid), inserted, duplicate and failed message counts.
 
-    Every batch counts its messages while it stores them, so none is read again."""
+    Every batch is counted once, when it is stored, so its messages are not read again."""
     counts = read_table(warehouse, COUNTS).agg(
         *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("processed", "failed")]
     )

@@ -17,13 +17,13 @@ def test_search_finds_the_setting_that_can_learn(spark):
 
 
 def test_best_setting_is_saved(spark, sf0001):
-    settings = [TreeSettings(trees=t, depth=3, learning_rate=0.3, positive_weight=w) for t, w in ((1, 1.0), (15, 3.0), (15, 1.0))]
-    rows = modeling.tune_risk_model(spark, sf0001, settings).collect()
-    best = max(rows, key=lambda r: (r["roc_auc"], r["f1"], -r["positive_weight"]))
-    assert [r for r in rows if r["chosen"]] == [best] and best["roc_auc"] > 0.6
-    assert rows[1]["recall"] >= rows[2]["recall"]
+    tried = {w: TreeSettings(trees=t, depth=3, learning_rate=0.3, positive_weight=w) for t, w in ((1, 1.0), (15, 3.0), (15, 1.5))}
+    rows = {r["positive_weight"]: r for r in modeling.tune_risk_model(spark, sf0001, list(tried.values())).collect()}
+    best = max(rows.values(), key=lambda r: (r["roc_auc"], r["f1"], -r["positive_weight"]))
+    assert [r for r in rows.values() if r["chosen"]] == [best] and best["roc_auc"] > 0.6
+    assert rows[3.0]["recall"] >= rows[1.5]["recall"]
     ws = Workspace.of(spark, sf0001)
-    path = modeling._store_path(spark, modeling._fingerprint(ws, settings[rows.index(best)])) + "/model"
+    path = modeling._store_path(spark, modeling._fingerprint(ws, tried[best["positive_weight"]])) + "/model"
     stored = modeling.load_model(spark, path)
     assert stored.meta["settings"]["positive_weight"] == best["positive_weight"]
 
