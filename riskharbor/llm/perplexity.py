@@ -30,6 +30,8 @@ from riskharbor.session import ship_package
 ORDER, DISCOUNT = 3, 0.4
 #: Bytes of text in a block of documents, and n-grams in a partition of the counts, roughly.
 BLOCK_BYTES, PARTITION_GRAMS = 6_000_000, 1_500_000
+#: Bits of an n-gram's hash beyond those that number all n-grams: about one n-gram in 2**20 shares its hash.
+SPARE_BITS = 20
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,9 +55,10 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Block:
-    """N-grams of a stored block; those of n words are numbered by where they end."""
+    """N-grams of a stored block, hashed to ``bits``; those of n words are numbered by where they end."""
 
-    def __init__(self, row: dict[str, pa.ListScalar]):
+    def __init__(self, row: dict[str, pa.ListScalar], bits: int):
+        self.unused_bits = np.uint64(64 - bits)
         values = lambda name: row[name].values.to_numpy(zero_copy_only=False)
         self.sizes = values("sizes").astype(np.int64)
         self.hashes = values("words").view(np.uint64)[values("codes")]
@@ -68,7 +71,7 @@ class Block:
         total = np.full(len(ends), n, np.uint64)
         for back in range(n - 1, -1, -1):
             total = mix(total + self.hashes[ends - back])
-        return ends, total
+        return ends, total >> self.unused_bits
 
     def distinct(self, order: int) -> tuple[np.ndarray, np.ndarray]:
         """All distinct n-grams up to ``order`` in the order of their hashes, and their counts."""
@@ -84,12 +87,11 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
-def _count(partitions: int, order: int):
-    edges = (np.arange(1, partitions, dtype=np.float64) * (2.0**64 / partitions)).astype(np.uint64)
-
+def _count(partitions: int, order: int, bits: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        edges = (np.arange(1, partitions, dtype=np.float64) * (2.0**bits / partitions)).astype(np.uint64)
         for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
-            block = Block({name: row[name][0] for name in ("sizes", "codes", "words")})
+            block = Block({name: row[name][0] for name in ("sizes", "codes", "words")}, bits)
             grams, counts = block.distinct(order)
             cuts = [0, *np.searchsorted(grams, edges).tolist(), len(grams)]
             parts = [(i, a, b) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
@@ -114,7 +116,7 @@ def _sum_up(table: pa.Table) -> pa.Table:
     return pa.table({"block": table["block"], "partition": table["partition"], "others": answers})
 
 
-def _score(total_words: int, order: int, discount: float):
+def _score(total_words: int, order: int, discount: float, bits: int):
     def counts_elsewhere(block: Block, n: int, known: np.ndarray, others: np.ndarray) -> np.ndarray:
         """Uses of the n-gram that ends at each word in all other documents; 0 where none ends."""
         ends, grams = block.grams(n)
@@ -130,7 +132,7 @@ def _score(total_words: int, order: int, discount: float):
 
     def score(blocks: pa.Table, answers: pa.Table) -> pa.Table:
         row = {name: blocks[name][0] for name in ("doc_ids", "text_keys", "sizes", "codes", "words")}
-        block = Block(row)
+        block = Block(row, bits)
         known, _ = block.distinct(order)
         answered = [unpacked(x.as_py()) for x in answers.sort_by("partition")["others"]]
         others = np.concatenate([*answered, np.zeros(0, np.uint64)]).astype(np.int64)
@@ -173,15 +175,17 @@ def score_documents(documents: DataFrame, order: int = ORDER, discount: float =
     blocks = stored_in_buckets(numbered, "blocks", "block")  # the answers come to the blocks, which stay where they are
     words = blocks.agg(F.sum(F.size("codes").cast("long"))).first()[0] or 0
     partitions = -(-words * order // PARTITION_GRAMS) or 1
+    bits = min(64, (words * order).bit_length() + SPARE_BITS)
     counts = blocks.select("block", "sizes", "codes", "words").mapInArrow(
-        _count(partitions, order), "partition int, block long, grams binary, counts binary"
+        _count(partitions, order, bits), "partition int, block long, grams binary, counts binary"
     )
     answers = counts.groupBy("partition").applyInArrow(_sum_up, "block long, partition int, others binary")
     return (
         blocks.groupBy("block")
         .cogroup(answers.groupBy("block"))
         .applyInArrow(
-            _score(words, order, discount), "doc_id long, text_key long, n_words long, log_score double, word_score double"
+            _score(words, order, discount, bits),
+            "doc_id long, text_key long, n_words long, log_score double, word_score double",
         )
     )
 
