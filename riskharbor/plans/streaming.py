@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskharbor.functions import risk_label, round_even, utc_date, week_ending_sunday
 from riskharbor.operators import features as feat
-from riskharbor.operators import evaluation, reports, training
+from riskharbor.operators import alternatives, evaluation, reports, training
 from riskharbor.operators.binned_trees import BinnedTrees
 from riskharbor.plans.modeling import trained_model
 from riskharbor.plans.workspace import Workspace
@@ -139,7 +139,7 @@ def _scored_shipments(ws: Workspace) -> DataFrame:
     """The stream's final shipments with the scores they got on arrival."""
     model = trained_model(ws).model
     wh = _consume(ws, "scored_stream", {consumer.SCORES: shipment_scorer(ws, model)})
-    final = consumer.final_shipments(wh, "broker_ts").select("shipment_id", "offset", "status", "broker_ts")
+    final = consumer.final_shipments(wh, "broker_ts")
     scores = consumer.read_table(wh, consumer.SCORES).drop("batch_id")
     return final.join(scores, on=["shipment_id", "offset"], how="inner")
 
@@ -152,6 +152,17 @@ def stream_score_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def alternative_suppliers(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Contingency plans: for each high-risk shipment of the stream, the ``k``
+    suppliers of its category that would lower its late probability most."""
+    ws = Workspace.of(spark, data_dir)
+    risky = _scored_shipments(ws).filter(F.col("risk_label").isin("HIGH", "CRITICAL"))
+    # stored, as it is read for the distinct situations and for the shipments
+    risky = ws.warehouse.overwrite(shipment_features(ws)(risky), "risky_shipments")
+    offers = alternatives.supplier_offers(ws.features())
+    return alternatives.alternative_suppliers(risky, offers, trained_model(ws).model, k)
+
+
 def live_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per week of arrival, how well the classifier's scores of stream
     shipments agree with their delivery outcomes."""
