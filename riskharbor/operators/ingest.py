@@ -87,7 +87,6 @@ SHIPMENT_COLUMNS = (
     "status",
     "transport_mode",
 )
-DEMAND_COLUMNS = ("product_category", "region", "demand_quantity", "signal_date")
 SUPPLIER_COLUMNS = ("supplier_id", "supplier_name", "country", "region", "category", "reliability_score")
 
 # Maximum text lengths of the stored tables.
@@ -288,12 +287,15 @@ def bulk_load(checked: DataFrame) -> LoadResult:
 
     A line is rejected (both its rows) when its supplier is unknown or a text
     exceeds its stored length.  Among accepted lines sharing a shipment id the
-    smallest ``line_no`` is stored; demand keeps every accepted line.
+    smallest ``line_no`` is stored; demand keeps every accepted line, with its
+    ``signal_id`` and load time once the lines have been stored.
     """
     accepted = accepted_lines(checked)
     shipments = first_per_key(accepted, "shipment_id", "line_no", ("line_no",) + SHIPMENT_COLUMNS).drop("line_no")
+    stamp = [c for c in ("signal_id", "created_at") if c in checked.columns]
     demand = accepted.select(
         "line_no",
+        *stamp,
         F.col("product_category"),
         F.col("region"),
         F.col("demand_quantity"),

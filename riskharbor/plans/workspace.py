@@ -12,6 +12,7 @@ is to load or build say so with ``redo``.
 from __future__ import annotations
 
 import threading
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,32 +114,34 @@ class Workspace:
         return self.table_once("suppliers", build)
 
     def load(self) -> ingest.LoadResult:
-        """Bulk load: reload shipments and demand signals, write rejects."""
+        """Bulk load: reload shipments and the checked lines, which hold demand signals and rejects.
+
+        Both are stored by date within each file, so a filter on the date skips
+        most of a file."""
+
+        def loaded() -> ingest.LoadResult:
+            lines = ingest.bulk_load(self.warehouse.read("checked_lines"))
+            return replace(lines, shipments=self.warehouse.read("shipments"))
 
         def build():
-            checked = self.warehouse.overwrite(ingest.checked_lines(self.raw(), self.suppliers()), "checked_lines")
-            result = ingest.bulk_load(checked)
-            now = F.current_timestamp()
-            self.warehouse.overwrite(result.shipments.withColumn("created_at", now), "shipments")
-            demand = result.demand_signals.select(
-                F.monotonically_increasing_id().alias("signal_id"),
-                *ingest.DEMAND_COLUMNS,
-                now.alias("created_at"),
-                "line_no",
-            )
-            self.warehouse.overwrite(demand, "demand_signals")
-            self.warehouse.overwrite(result.rejects, "load_rejects")
+            stamp = {"signal_id": F.monotonically_increasing_id(), "created_at": F.current_timestamp()}
+            lines = ingest.checked_lines(self.raw(), self.suppliers()).withColumns(stamp)
+            checked = self.warehouse.overwrite(lines.sortWithinPartitions("scheduled_date"), "checked_lines")
+            shipments = ingest.bulk_load(checked).shipments.withColumn("created_at", F.current_timestamp())
+            self.warehouse.overwrite(shipments.sortWithinPartitions("scheduled_date"), "shipments")
+            result = loaded()
             counts = ingest.table_counts(
-                {name: self.warehouse.read(name) for name in ("suppliers", "shipments", "demand_signals", "load_rejects")}
+                {
+                    "suppliers": self.suppliers(),
+                    "shipments": result.shipments,
+                    "demand_signals": result.demand_signals,
+                    "load_rejects": result.rejects,
+                }
             )
             self.warehouse.overwrite(counts, "load_counts")
 
         self.once("bulk_load", build, "load_counts")
-        return ingest.LoadResult(
-            shipments=self.warehouse.read("shipments"),
-            demand_signals=self.warehouse.read("demand_signals"),
-            rejects=self.warehouse.read("load_rejects"),
-        )
+        return loaded()
 
     def shipments(self) -> DataFrame:
         return self.load().shipments.select(*ingest.SHIPMENT_COLUMNS)

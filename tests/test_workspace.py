@@ -1,7 +1,9 @@
 """Stored tables that outlive one application."""
 
 import datetime as dt
+import glob
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,3 +64,23 @@ def test_tables_outlive_an_application(spark, sf0001, tmp_path, lasting_root):
     grown = ingest.merge_new_shipments(spark, data).count()
     assert grown >= merged
     assert ingest.merge_new_shipments(spark, data).count() == grown
+
+
+def test_a_date_filter_skips_most_of_the_stored_rows(spark, sf001):
+    """Row groups are made small here; each spans few dates, as rows are stored by date."""
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    settings.setInt("parquet.block.size", 20_000)
+    try:
+        ws = Workspace(spark, sf001)
+        ws.load()
+    finally:
+        settings.unset("parquet.block.size")
+    first, last = dt.date(2016, 5, 1), dt.date(2016, 5, 31)
+    for table in ("shipments", "checked_lines"):
+        needed = []
+        for file in glob.glob(f"{ws.warehouse.path(table)}/*.parquet"):
+            stored = pq.ParquetFile(file).metadata
+            for group in (stored.row_group(i) for i in range(stored.num_row_groups)):
+                dates = next(c for c in map(group.column, range(group.num_columns)) if c.path_in_schema == "scheduled_date")
+                needed.append(dates.statistics.has_min_max and dates.statistics.min <= last and dates.statistics.max >= first)
+        assert len(needed) > 8 and 0 < sum(needed) < len(needed) / 3
