@@ -26,8 +26,10 @@ from riskharbor.session import ship_package
 
 #: Bounds of the training sample: documents and characters of each language.
 SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 400, 25_000
-#: Symbols of the automata: 0 for everything outside letters, 1 for rare letters, then the sample's most frequent letters.
+#: Symbols of the automata: 0 for everything outside letters, 1 before a rare letter, 2 for letters that no sample has,
+#: then the most frequent letters.  A rare letter is spelled by its code point in three digits, so large alphabets fit.
 SYMBOLS = 64
+DIGITS = SYMBOLS - 3
 #: Texts are parsed in stretches of so many characters, each begun afresh.
 STRETCH = 512
 UNDETERMINED = "und"
@@ -82,12 +84,13 @@ class LanguageModel:
         self.languages = sorted(samples)
         texts = [_letters()[code_points(samples[x])] for x in self.languages]
         letters, counts = np.unique(np.concatenate([t[t > 0] for t in texts] or [np.zeros(0, np.int32)]), return_counts=True)
-        frequent = letters[np.lexsort((letters, -counts))][: SYMBOLS - 2]
-        of_letter = np.ones(sys.maxunicode + 1, np.uint8)
+        frequent = letters[np.lexsort((letters, -counts))][:DIGITS]
+        of_letter = np.full(sys.maxunicode + 1, 2, np.uint8)
         of_letter[0] = 0
-        of_letter[frequent] = np.arange(2, 2 + len(frequent))
+        of_letter[letters] = 1
+        of_letter[frequent] = np.arange(3, 3 + len(frequent))
         self.symbols = of_letter[_letters()]
-        tables = [suffix_automaton(self._joined(self.symbols[code_points(samples[x])])) for x in self.languages]
+        tables = [suffix_automaton(self._coded(samples[x])) for x in self.languages]
         self.roots = np.cumsum([0] + [len(t) for t in tables])[:-1].astype(np.int32)
         # a missing transition is stored as the phrase's end: the root's own transition, negated
         shifted = []
@@ -96,14 +99,22 @@ class LanguageModel:
             shifted.append(np.where(table >= 0, table + root, -1 - restart))
         self.table = np.concatenate(shifted).astype(np.int32).ravel() if shifted else np.zeros(0, np.int32)
 
-    @staticmethod
-    def _joined(symbols: np.ndarray) -> np.ndarray:
-        """Each stretch outside letters as a single symbol."""
+    def _coded(self, text: str) -> np.ndarray:
+        """Symbols of a text; each stretch outside letters is a single one."""
+        points = code_points(text)
+        symbols = self.symbols[points]
+        rare = np.flatnonzero(symbols == 1)
+        if len(rare):
+            letters = _letters()[points[rare]]
+            symbols = np.repeat(symbols, np.where(symbols == 1, 4, 1))
+            start = rare + 3 * np.arange(len(rare))
+            for place, worth in enumerate((DIGITS**2, DIGITS, 1), start=1):
+                symbols[start + place] = 3 + letters // worth % DIGITS
         return symbols[(symbols > 0) | (np.concatenate(([1], symbols[:-1])) > 0)]
 
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Phrases that each text needs in each language, and its length; 0 for texts without letters."""
-        coded = [self._joined(self.symbols[code_points(t)]) for t in texts]
+        coded = [self._coded(t) for t in texts]
         lengths = np.array([len(c) if c.any() else 0 for c in coded])
         stretches = -(-lengths // STRETCH)
         owner = np.repeat(np.arange(len(texts)), stretches)
@@ -149,24 +160,25 @@ class LanguageModel:
 
 
 def fit(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, characters: int = SAMPLE_CHARACTERS) -> LanguageModel:
-    """Learn from a bounded sample of rows with ``text`` and ``lang``.
+    """Learn from a bounded sample of the rows with ``text`` and ``lang``.
 
-    About ``documents`` rows of each language are drawn by hash.  In the order of
-    their hashes each gives one passage, by default of up to 500 characters, until
-    the language has ``characters``: about 50 longer rows teach a language.
-    Copies of a text count as separate rows.
+    Of each language about ``documents`` different texts are drawn by hash, and
+    whole texts are taken in the order of their hashes until they hold
+    ``characters``.  Only texts of up to a 25th of that are drawn; a language
+    that has none learns from its shortest.  Texts without letters teach nothing.
     """
-    rows = labelled.filter("lang is not null and text is not null")
-    counts = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}  # a row for each language
-    if not counts:
-        return LanguageModel({})
-    part = characters // documents + 1
-    spread = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(2.0**53)
-    chance = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, documents / n))])
-    start = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - part, F.lit(1))).cast("int") + 1
-    drawn = rows.filter(spread <= F.element_at(chance, F.col("lang"))).select(
-        "lang", F.xxhash64("text").alias("order"), F.substring("text", start, F.lit(max(part, characters // 50))).alias("text")
+    rows = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
+        "lang", "text", F.xxhash64("text").alias("order"), F.length("text").alias("size")
     )
+    short = F.when(F.col("size") <= characters // 25, F.col("order"))
+    known = rows.groupBy("lang").agg(F.approx_count_distinct(short).alias("texts"), F.min("size").alias("shortest")).collect()
+    if not known:  # otherwise a row for each language
+        return LanguageModel({})
+    of_language = lambda values: F.element_at(F.create_map(*[F.lit(x) for pair in values for x in pair]), F.col("lang"))
+    chance = of_language([(row["lang"], min(1.0, documents / max(row["texts"], 1))) for row in known])
+    longest = of_language([(row["lang"], characters // 25 if row["texts"] else row["shortest"]) for row in known])
+    spread = F.shiftrightunsigned("order", 11) / F.lit(2.0**53)
+    drawn = rows.filter((F.col("size") <= longest) & (spread <= chance)).select("lang", "order", "text").distinct()
     samples: dict[str, str] = {}
     for row in drawn.orderBy("lang", "order").toLocalIterator():
         so_far = samples.get(row["lang"], "")
