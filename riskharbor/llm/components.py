@@ -11,6 +11,7 @@ from riskharbor.llm.storage import stored
 def _to_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
     """Link the neighbours of each ``a`` to the smallest of them (``a`` included)."""
     smallest = edges.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+    smallest = stored(smallest, "smallest")  # so that the join can split a node with very many neighbours
     joined = edges.join(smallest, "a")
     if larger_only:
         return joined.filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))

@@ -3,13 +3,14 @@
 The components of the vectors are divided into a few slices, and a score is
 the sum of one partial score for each slice.
 
-1. Every block of candidates takes the best partial scores of each slice and
-   adds up the full scores of those rows.  The k-th best of them is reached by
-   k rows, so the largest such score over all blocks is a safe cutoff.
-2. A row that reaches the cutoff must reach an equal part of it in some slice.
-   With its cutoff at hand, each query collects only such rows.
-3. Their full scores decide: what stays below the cutoff goes, and each block
-   passes on k rows at most, ties by the smaller id.
+1. The longest vectors, a fixed share of all, list their scores with each
+   query.  The k-th best of a list is reached by k rows, so the largest such
+   score over all blocks is a safe cutoff.
+2. A row that reaches the cutoff must reach an equal part of it in some slice,
+   and no partial score exceeds the product of both slices' lengths.  With the
+   cutoffs at hand, rows that fall short by their lengths are not scored at all.
+3. The scores of the others decide: what stays below the cutoff goes, and each
+   block passes on k rows at most, ties by the smaller id.
 
 Queries and candidates meet in blocks of bounded size, each pair of blocks in
 a task of its own.
@@ -30,6 +31,8 @@ from riskharbor.session import ship_package
 SLICES = 4
 #: Rows in a block of queries and of candidates, and queries that are scored at a time.
 QUERY_BLOCK, CANDIDATE_BLOCK, AT_ONCE = 1024, 8192, 128
+#: Share of all rows, the longest ones, whose scores give the cutoffs.
+LISTED = 1 / 16
 EXACT = 2**53
 
 
@@ -44,48 +47,53 @@ def _matrix(vectors: pa.ChunkedArray, width: int, scale: int) -> np.ndarray:
     return out
 
 
+def _slices(width: int) -> list[slice]:
+    edges = np.linspace(0, width, SLICES + 1).astype(int)
+    return [slice(a, b) for a, b in zip(edges[:-1], edges[1:])]
+
+
 def _partial_scores(queries: np.ndarray, candidates: np.ndarray) -> list[np.ndarray]:
     """Exact integer inner products of each slice."""
     width = queries.shape[1]
     if width * max(1.0, np.abs(queries).max(initial=0)) * max(1.0, np.abs(candidates).max(initial=0)) >= EXACT:
         whole = np.frompyfunc(int, 1, 1)  # too large for doubles to be exact
         queries, candidates = whole(queries), whole(candidates)
-    edges = np.linspace(0, width, SLICES + 1).astype(int)
-    return [queries[:, a:b] @ candidates[:, a:b].T for a, b in zip(edges[:-1], edges[1:])]
+    return [queries[:, part] @ candidates[:, part].T for part in _slices(width)]
+
+
+def within_reach(queries: np.ndarray, candidates: np.ndarray, limit: np.ndarray) -> np.ndarray:
+    """Positions of the candidates long enough, in some slice, for an equal part of some query's ``limit``."""
+    needed = np.zeros(len(candidates), bool)
+    for part in _slices(queries.shape[1]):
+        lengths = [np.linalg.norm(m[:, part], axis=1) for m in (queries, candidates)]
+        most = lengths[0][:, None] * lengths[1][None, :] * (1 + 1e-9)  # lengths are rounded
+        needed |= ~(most * SLICES < limit).all(axis=0)
+    return np.flatnonzero(needed)
 
 
 def _blocks(queries: pa.Table, candidates: pa.Table, scale: int):
-    """For some queries at a time: their rows, their own candidates' positions, partial scores and candidate ids."""
+    """For some queries at a time: their rows and components, and the candidates' ids and components."""
     candidates = candidates.sort_by("vec_id")
-    ids = candidates["vec_id"].to_numpy()
-    width = max(
-        (max(t["vector"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False), default=0) for t in (queries, candidates)),
-        default=0,
-    )
-    matrix = _matrix(candidates["vector"], int(width), scale)
+    lengths = [t["vector"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False) for t in (queries, candidates)]
+    width = int(max(x.max(initial=0) for x in lengths))
+    ids, matrix = candidates["vec_id"].to_numpy(), _matrix(candidates["vector"], width, scale)
     for first in range(0, queries.num_rows, AT_ONCE):
         part = queries.slice(first, AT_ONCE)
-        own = part["vec_id"].to_numpy()[:, None] == ids[None, :]
-        yield part, own, _partial_scores(_matrix(part["vector"], int(width), scale), matrix), ids
+        yield part, _matrix(part["vector"], width, scale), ids, matrix
 
 
 def _local_cutoff(k: int, scale: int):
     def find(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         found, cutoffs = [], []
-        if candidates.num_rows > k:
-            for part, own, scores, _ in _blocks(queries, candidates, scale):
-                listed = [np.argpartition(-s, k, axis=1)[:, : k + 1] for s in scores]  # one more, for the query itself
-                rows = np.arange(part.num_rows)[:, None]
-                full = sum(scores)
-                chosen = np.zeros(full.shape, bool)
-                for columns in listed:
-                    chosen[rows, columns] = True
-                chosen &= ~own
-                for row, query in enumerate(part["vec_id"].to_numpy()):
-                    best = np.sort(full[row, chosen[row]])
-                    if len(best) >= k:
+        for part, asked, ids, matrix in _blocks(queries, candidates, scale):
+            scores = sum(_partial_scores(asked, matrix))
+            for query, row in zip(part["vec_id"].to_numpy(), scores):
+                others = row[ids != query]
+                if len(others) >= k:
+                    best = np.partition(others, -k)[-k]
+                    if best >= -(2**63):  # a lower one excludes nothing
                         found.append(query)
-                        cutoffs.append(_bounded(best[-k]))
+                        cutoffs.append(_bounded(best))
         return pa.table({"vec_id": pa.array(found, pa.int64()), "cutoff": pa.array(cutoffs, pa.int64())})
 
     return find
@@ -99,14 +107,14 @@ def _bounded(score) -> int:
 def _collect(k: int, scale: int):
     def collect(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         out = []
-        for part, own, scores, ids in _blocks(queries, candidates, scale):
+        for part, asked, ids, matrix in _blocks(queries, candidates, scale):
             cutoff = part["cutoff"].to_numpy(zero_copy_only=False)
             limit = np.where(np.isnan(cutoff), -np.inf, cutoff)[:, None] if cutoff.dtype == float else cutoff[:, None]
-            reaching = np.zeros(own.shape, bool)
-            for partial in scores:
-                reaching |= (partial * SLICES >= limit).astype(bool)
-            full = sum(scores)
-            rows, columns = np.nonzero(reaching & ~own & (full >= limit).astype(bool))
+            near = within_reach(asked, matrix, limit)
+            ids = ids[near]
+            own = part["vec_id"].to_numpy()[:, None] == ids[None, :]
+            full = sum(_partial_scores(asked, matrix[near]))
+            rows, columns = np.nonzero(~own & (full >= limit).astype(bool))
             values = full[rows, columns]
             order = np.lexsort((columns, -values, rows))  # candidates are in the order of their ids
             rows, columns, values = rows[order], columns[order], values[order]
@@ -155,10 +163,17 @@ def highest_scores(vectors: DataFrame, is_query: Column, k: int, scale: int = 64
         .agg(F.min("embedding").alias("vector"))
     )
     usable = stored(usable, "vectors")
-    rows, asked = usable.agg(F.count(F.lit(1)), F.count_if(is_query)).first()
-    blocks = max(1, -(-asked // QUERY_BLOCK)), max(1, -(-rows // CANDIDATE_BLOCK))
-    queries = usable.filter(is_query)
-    local = _meet(queries, usable, blocks, _local_cutoff(k, scale), "vec_id long, cutoff long")
+    # lengths differ by up to a thousandth more, so that equally long vectors are not all listed
+    spread = 1 + F.pmod(F.xxhash64("vec_id"), F.lit(1009)) / 1_009_000
+    length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x) * spread
+    rows, asked, long = usable.agg(
+        F.count(F.lit(1)), F.count_if(is_query), F.percentile_approx(length, 1 - LISTED)
+    ).first()
+    of_size = lambda n, size: max(1, -(-int(n) // size))
+    blocks = of_size(asked, QUERY_BLOCK), of_size(rows, CANDIDATE_BLOCK)
+    queries, listed = usable.filter(is_query), usable.filter(length >= F.lit(long))
+    few = blocks[0], of_size(rows * LISTED, CANDIDATE_BLOCK)
+    local = _meet(queries, listed, few, _local_cutoff(k, scale), "vec_id long, cutoff long")
     cutoffs = local.groupBy("vec_id").agg(F.max("cutoff").alias("cutoff"))
     with_cutoff = queries.join(cutoffs, "vec_id", "left")
     found = _meet(with_cutoff, usable, blocks, _collect(k, scale), "query_id long, vec_id long, score long")

@@ -245,6 +245,26 @@ def test_highest_scores(spark):
     assert [r.rank for r in few] == [1, 2]
 
 
+def test_few_rows_are_scored_where_lengths_differ(spark):
+    """Every row that reaches a cutoff is scored, and few others are; scores beyond 2**53 stay exact."""
+    rng = np.random.default_rng(6)
+    vectors = np.floor(rng.normal(size=(4000, 32)) * 64 * (1 + rng.pareto(1, size=(4000, 1))))
+    scores = vectors[:40] @ vectors.T
+    limit = np.sort(scores, axis=1)[:, [-20]]
+    near = top_k.within_reach(vectors[:40], vectors, limit)
+    assert set(np.nonzero(scores >= limit)[1]) <= set(near.tolist()) and len(near) < 1000
+
+    large = [(i, (v * 2.0**10).tolist()) for i, v in enumerate(vectors[:400])]
+    table = spark.createDataFrame(large, "vec_id long, embedding array<double>")
+    got = top_k.highest_scores(table, F.col("vec_id") < 3, 4, scale=1).collect()
+    whole = [[int(x) for x in v] for _, v in large]
+    want = []
+    for q in range(3):
+        found = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in enumerate(whole) if i != q)
+        want += [(q, n + 1, i, -score) for n, (score, i) in enumerate(found[:4])]
+    assert sorted(map(tuple, got)) == want
+
+
 def test_url_rules(spark):
     urls = {
         "http://A.Example.NET/en/1": ("a.example.net", "/en/1", "example.net/en/", "allow"),
