@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from riskharbor.functions import mean_half_up, round_even, round_half_up_ratio
+from riskharbor.operators.percentiles import exact_percentiles
 from riskharbor.session import ship_package
 
 PROFILE_FEATURES = (
@@ -94,13 +95,11 @@ def flag_anomalies(scores: DataFrame, raw: str = "raw_score", contamination: flo
     """``is_anomaly`` when the raw score is strictly above its (1 - contamination)
     percentile; ``anomaly_score`` = min-max scaled raw score (1 most unusual),
     4 decimals, 0 for all when every score is equal."""
-    stats = scores.agg(
-        F.percentile(F.col(raw), 1.0 - contamination).alias("t"), F.min(raw).alias("lo"), F.max(raw).alias("hi")
-    ).first()
-    t, lo, hi = stats["t"], stats["lo"], stats["hi"]
-    if t is None:
+    stats = exact_percentiles(scores, raw, [1.0 - contamination, 0.0, 1.0]).first()
+    if stats is None:
         return scores.withColumns({"anomaly_score": F.lit(None).cast("double"), "is_anomaly": F.lit(0)})
-    spread = (hi - lo) if hi is not None and lo is not None else 0.0
+    t, lo, hi = stats["percentiles"]
+    spread = hi - lo
     scaled = F.lit(0.0) if spread <= 0 else round_even((F.col(raw) - F.lit(lo)) / F.lit(spread), 4)
     return scores.withColumns(
         {"anomaly_score": scaled, "is_anomaly": (F.col(raw) > F.lit(t)).cast("int")}

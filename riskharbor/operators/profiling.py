@@ -2,9 +2,10 @@
 histograms, box statistics, delay profiles per group, reliability and
 correlations.
 
-Quantiles use Spark's exact ``percentile`` (linear interpolation between
-order statistics); it keeps one counter per distinct value, and delays and
-quantities have few distinct values, so it stays small at any row count.
+Quantiles are exact (linear interpolation between order statistics).  Those of
+delays and quantities use Spark's ``percentile``: it keeps one counter per
+distinct value, of which these columns have few.  Continuous columns use
+``exact_percentiles``, which stays small with any number of distinct values.
 Histogram edges come from a one-row aggregate read as two scalars.
 """
 
@@ -16,6 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from riskharbor.functions import round_even
+from riskharbor.operators.percentiles import exact_percentiles
 
 LATE_STATUS = "Late delivery"
 
@@ -163,6 +165,29 @@ def delay_box_stats(shipments: DataFrame, group: str = "status", col: str = "del
     )
 
 
+def box_stats(df: DataFrame, group: str, col: str) -> DataFrame:
+    """Quartiles, whiskers within 1.5 IQR and the outlier count of a continuous column per group.
+
+    Null values do not count; a null group is a group.  Only the values near the
+    quartiles are shuffled.
+    """
+    quartiles = exact_percentiles(df, col, [0.25, 0.5, 0.75], group).select(
+        F.col(group).alias("_group"), "n", *[F.col("percentiles")[i].alias(q) for i, q in enumerate(("q1", "median", "q3"))]
+    )
+    values = df.select(F.col(group), F.col(col).cast("double").alias("_v")).filter("_v is not null")
+    reach = F.lit(1.5) * (F.col("q3") - F.col("q1"))
+    inside = (F.col("_v") >= F.col("q1") - reach) & (F.col("_v") <= F.col("q3") + reach)
+    return (
+        values.join(quartiles, F.col(group).eqNullSafe(F.col("_group")))
+        .groupBy(group, "n", "q1", "median", "q3")
+        .agg(
+            F.min(F.when(inside, F.col("_v"))).alias("lower_whisker"),
+            F.max(F.when(inside, F.col("_v"))).alias("upper_whisker"),
+            F.count_if(~inside).alias("outliers"),
+        )
+    )
+
+
 def delay_profile(shipments: DataFrame, key: str, min_rows: int = 0, extra: dict | None = None) -> DataFrame:
     """Per group: shipments, delayed (delay > 0), mean delay and delayed
     percent (2 decimals, halves to even), plus ``extra`` aggregates."""

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskharbor.functions.parsing import decimal_number, text_or
 from riskharbor.operators import profiling
+from riskharbor.operators.ingest import UNKNOWN
 from riskharbor.plans.workspace import Workspace
 
 
@@ -33,6 +35,16 @@ def delay_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.delay_box_stats(Workspace.of(spark, data_dir).shipments())
 
 
+def sales_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics of an order line's sales per product category.
+
+    Lines without a readable amount do not count; a line that arrived twice counts once."""
+    raw = Workspace.of(spark, data_dir).raw()
+    category = text_or("category_name", UNKNOWN).alias("product_category")
+    sales = raw.select("line_no", category, decimal_number("sales").alias("sales")).distinct()
+    return profiling.box_stats(sales, "product_category", "sales")
+
+
 def delay_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen origin countries most often delayed."""
     return profiling.delay_by_country(Workspace.of(spark, data_dir).shipments())
