@@ -1,6 +1,7 @@
 import itertools
 import random
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from riskharbor.operators import evaluation, sampling
@@ -99,3 +100,16 @@ def test_metrics_of_groups_equal_those_of_each_alone(spark):
     for group, got in by_group.items():
         alone = evaluation.classification_metrics(table.filter(F.col("g").eqNullSafe(F.lit(group))), "p", "y").first()
         assert got["rows"] == 60 and all(got[m] == alone[m] for m in alone.asDict())
+
+
+def test_metrics_compute_each_prediction_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.pandas_udf("double")
+    def predict(x: pd.Series) -> pd.Series:
+        computed.add(len(x))
+        return x / 1000
+
+    scored = spark.range(1000).select((F.col("id") % 2).alias("y"), (F.col("id") % 3).alias("g"), predict(F.col("id").cast("double")).alias("p"))
+    assert len(evaluation.metrics_by_group(scored, "g", "p", "y").collect()) == 3
+    assert computed.value == 1000

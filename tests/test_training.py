@@ -5,7 +5,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from riskharbor.operators import evaluation, sampling, training
-from riskharbor.operators.binned_trees import BinnedTrees, TreeSettings, fit_binned_trees
+from riskharbor.operators.binned_trees import BinnedTrees, TreeSettings, fit_binned_trees, to_bins
 from riskharbor.operators.features import MODEL_FEATURES
 
 
@@ -52,6 +52,24 @@ def test_fit_stops_early_and_keeps_the_best_number_of_trees():
     assert (constant.probability(np.array([[np.nan, 7.0]])) > 0.99).all()
 
 
+def test_rows_reach_the_leaf_that_single_steps_reach():
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(203, 4))
+    x[rng.random(x.shape) < 0.1] = np.nan
+    x[:, 2] = 1.0  # never split
+    model = fit_binned_trees(x, np.nan_to_num(x[:, 0]) > 0.3, None, TreeSettings(trees=6, depth=5, feature_sample=1.0))
+    bins, margin = to_bins(x, model.edges), np.full(len(x), model.base)
+    for feature, cut, leaf in zip(model.features, model.cuts, model.leaves):
+        for row in range(len(x)):
+            node = 0
+            while node < len(feature):
+                node = 2 * node + 1 + int(bins[feature[node], row] > cut[node])
+            margin[row] += leaf[node - len(feature)]
+    assert (model.probability(x) == 1 / (1 + np.exp(-margin))).all()
+    assert (model.compact().probability(x[:3]) == model.probability(x)[:3]).all()
+    assert len(model.probability(x[:0])) == 0
+
+
 def test_classifier_beats_chance_and_round_trips(spark):
     data = planted(spark).withColumn("held", F.col("shipment_id") >= "S5")
     s = TreeSettings(trees=12, depth=3, patience=3, learning_rate=0.3)
