@@ -115,3 +115,15 @@ def test_lookups_fitted_on_a_subset_and_a_data_prior(spark):
     assert risk == 0.75  # 4 rows, 3 late, smoothed toward their own rate 0.75
     part = feat.fit_feature_lookups(labelled.filter(labelled.shipment_id != "S000"))
     assert part.kind("supplier").first()["n"] == 3
+
+
+def test_group_counts_repeat_only_combinations_of_keys(spark):
+    """Each kind of group sees the shipments once they are combined, not all of them."""
+    rows = [(f"S{i}", "A" if i % 2 else None, "Oz", f"c{i % 3}", i % 5, i % 2) for i in range(60)]
+    columns = "shipment_id string, supplier_id string, origin_country string, product_category string, quantity int, is_late int"
+    counts = feat.group_counts(spark.createDataFrame(rows, columns))
+    found = {(r["kind"], r["key"]): (r["n"], r["late"], r["first_shipment_id"]) for r in counts.collect()}
+    assert found["supplier", "A"] == (30, 30, "S1") and ("supplier", None) not in found
+    assert found["country", "Oz"] == (60, 30, "S0") and found["category", "c2"] == (20, 10, "S11")
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan.split("Expand")[1]
