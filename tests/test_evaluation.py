@@ -113,3 +113,11 @@ def test_metrics_compute_each_prediction_once(spark):
     scored = spark.range(1000).select((F.col("id") % 2).alias("y"), (F.col("id") % 3).alias("g"), predict(F.col("id").cast("double")).alias("p"))
     assert len(evaluation.metrics_by_group(scored, "g", "p", "y").collect()) == 3
     assert computed.value == 1000
+
+
+def test_split_is_found_again_without_the_other_rows(spark):
+    df = spark.range(1003).select(F.concat(F.lit("id"), "id").alias("shipment_id"), (F.col("id") % 3 == 0).cast("int").alias("is_late"))
+    splits = sampling.stratified_split(df, "is_late", "shipment_id", seed=7)
+    again = sampling.split_again(df, splits, "is_late", "shipment_id", seed=7)
+    assert sorted(again.select("shipment_id", "split").collect()) == sorted(splits.select("shipment_id", "split").collect())
+    assert "Exchange" not in again._jdf.queryExecution().executedPlan().toString()
