@@ -121,3 +121,12 @@ def test_split_is_found_again_without_the_other_rows(spark):
     again = sampling.split_again(df, splits, "is_late", "shipment_id", seed=7)
     assert sorted(again.select("shipment_id", "split").collect()) == sorted(splits.select("shipment_id", "split").collect())
     assert "Exchange" not in again._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sample_orders_only_the_buckets_it_needs(spark):
+    df = spark.range(5000).select(F.col("id").cast("string").alias("k"), (F.col("id") % 4 == 0).cast("int").alias("y"))
+    everything = sampling.stratified_rank(df, "y", "k", 1, rows=5000)
+    first = sampling.stratified_rank(df, "y", "k", 1, rows=5000, first={0: 75, 1: 25})
+    wanted = "_rank < if(y = 1, 25, 75)"
+    assert first.count() < 300
+    assert sorted(first.filter(wanted).collect()) == sorted(everything.filter(wanted).collect())
