@@ -1,5 +1,6 @@
 import json
 import math
+import random
 
 from riskharbor.operators import scoring
 from riskharbor.operators.features import MODEL_FEATURES
@@ -142,3 +143,20 @@ def test_weekly_drift_and_supplier_scores(spark):
     assert weeks == {dt.date(2018, 2, 4): (1, 0.2, 1.0, 0.0, 0.0, 0.0), dt.date(2018, 2, 11): (2, 0.5, 0.5, 0.0, 0.0, 0.5)}
     suppliers = {r["supplier_id"]: (r["shipments"], r["risk_score"]) for r in scoring.supplier_scores(scored).collect()}
     assert suppliers == {"a": (2, 55.0), "b": (1, 10.0)}
+
+
+def test_top_factors_are_sorted_without_a_lambda_and_match_plain_python(spark):
+    """Made-up features with ties, nulls and a zero weight."""
+    rng = random.Random(4)
+    cells = [[rng.choice([None, 0.0, -1.0, 1.0, 2.5, 0.12345]) for _ in MODEL_FEATURES] for _ in range(40)]
+    weights = {f: (i % 4) / 8 for i, f in enumerate(MODEL_FEATURES)}
+    df = spark.createDataFrame([(i, *c) for i, c in enumerate(cells)], "id int, " + ", ".join(f"{f} double" for f in MODEL_FEATURES))
+    ranked = df.select("id", scoring.top_factor_structs(weights, 5).alias("top"))
+    assert "lambda" not in ranked._jdf.queryExecution().optimizedPlan().toString()
+    for row in ranked.collect():
+        all_factors = []
+        for place, (f, v) in enumerate(zip(MODEL_FEATURES, cells[row["id"]])):
+            share = None if v is None else round(weights[f] * abs(v), 4)
+            order = (0, 0, place) if v is None else (1, -share, place)  # missing values come first
+            all_factors.append((order, (f, None if v is None else round(v, 4), weights[f], share)))
+        assert [tuple(t) for t in row["top"]] == [x for _, x in sorted(all_factors)[:5]]
