@@ -2,6 +2,7 @@ import json
 from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from riskharbor.operators import evaluation, sampling, training
@@ -156,3 +157,17 @@ def test_scores_agree_with_their_probability(spark):
     banded = scoring.risk_bands(scored).collect()
     for r in banded:
         assert r["risk_score"] == round(r["late_probability"] * 100, 2)
+
+
+def test_small_batches_are_scored_together_in_their_order():
+    values, asked = np.arange(11.0), []
+
+    def score(x):
+        asked.append(len(x))
+        return x[:, 0] * 10 + x[:, 1]
+
+    batches = ((pd.Series(part), pd.Series(-part)) for part in np.split(values, [3, 6, 9]))
+    scores = list(training._in_large_batches(score, batches, 5))
+    assert asked == [6, 5]
+    assert np.concatenate(scores).tolist() == (values * 9).tolist()
+    assert list(training._in_large_batches(score, iter([]), 5)) == []
